@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension side, in rows, that is broadcast to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+
+    The check stops counting at ``max_rows + 1``. A larger side is returned unhinted, so
+    the join shuffles both sides (and adaptive execution may still pick a strategy).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
