@@ -71,6 +71,44 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return version
 
+    def read_before(self, name: str, version: int) -> DataFrame | None:
+        """The newest committed version older than ``version``, or None."""
+        older = [v for v in self._committed(name) if v < version]
+        return self.read(name, max(older)) if older else None
+
+    # -- append-only tables: one committed part per batch number
+    def _parts(self, name: str) -> dict[int, str]:
+        folder = f"{self.root}/{name}"
+        fs = self._fs(folder)
+        if not fs.exists(self._path(folder)):
+            return {}
+        found: dict[int, str] = {}
+        for status in fs.listStatus(self._path(folder)):
+            child = status.getPath().getName()
+            if not (status.isDirectory() and child.startswith("p")):
+                continue
+            batch = int(child[1:].split(".", 1)[0])
+            full = f"{folder}/{child}"
+            if fs.exists(self._path(f"{full}/_SUCCESS")) and (batch not in found or full < found[batch]):
+                found[batch] = full
+        return found
+
+    def append(self, name: str, df: DataFrame, batch: int) -> bool:
+        """Append ``df`` as the part of batch ``batch``; a batch already committed is skipped.
+        Returns whether a part was written."""
+        if batch in self._parts(name):
+            return False
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/p{batch:012d}.{uuid.uuid4().hex[:12]}")
+        return True
+
+    def read_parts(self, name: str, schema=None) -> DataFrame | None:
+        """Every committed part of an append-only table, or None when there is none yet."""
+        parts = self._parts(name)
+        if not parts:
+            return None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*[parts[b] for b in sorted(parts)])
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         committed = self._committed(name)
         if not committed:
