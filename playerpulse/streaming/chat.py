@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.operators import chat
 from playerpulse.sources.store import TableStore
-from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, run_to_end
+from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, materialise, run_to_end
 
 VERTICES, EDGES, REJECTS = "streaming_chat_vertices", "streaming_chat_edges", "streaming_chat_rejects"
 VERTEX_KEYS = ["label", "id"]
@@ -27,7 +27,7 @@ def _new_only(store: TableStore, name: str, rows: DataFrame, keys: list[str]) ->
 
 
 def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    rows = batch.persist()
+    rows = materialise(batch)
     create = rows.where(F.col("source") == "chat_create").select("user_id", "team_id", "chat_session_id", "ts")
     join = rows.where(F.col("source") == "chat_join").select("user_id", "chat_session_id", "ts")
     leave = rows.where(F.col("source") == "chat_leave").select("user_id", "chat_session_id", "ts")

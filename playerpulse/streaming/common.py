@@ -27,3 +27,14 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def materialise(batch: DataFrame) -> DataFrame:
+    """Cache a micro-batch and run it exactly once.
+
+    Running it commits the stateful operators' state for the batch, also when the sink then
+    finds the batch already written (a replay) and skips it; later uses read the cache.
+    """
+    cached = batch.persist()
+    cached.count()
+    return cached

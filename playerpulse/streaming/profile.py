@@ -20,7 +20,7 @@ from playerpulse.plans.profile import PROFILE_COLUMNS, assemble_profile
 from playerpulse.plans.teams import build_team_click_totals
 from playerpulse.sources.store import TableStore
 from playerpulse.sources.tables import load_game_tables
-from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, run_to_end
+from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, materialise, run_to_end
 
 LOGS = ("buy_clicks", "game_clicks", "ad_clicks")
 PROFILE_TABLE = "streaming_user_profile"
@@ -60,6 +60,12 @@ class ProfileStream:
 
     def apply(self, measures: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        measures = materialise(measures)
+        if version in self.store.versions(PROFILE_TABLE) and (
+            not self.team_totals or version in self.store.versions(TEAMS_TABLE)
+        ):
+            measures.unpersist()
+            return
         touched = rollups.measures_to_rollups(measures).persist()
         keys = touched.select("user_id")
         activity = self.first.join(keys, "user_id", "right").join(touched, "user_id")
@@ -83,6 +89,7 @@ class ProfileStream:
             self.store.write(PROFILE_TABLE, kept.unionByName(fresh.select(*PROFILE_COLUMNS)), version)
         fresh.unpersist()
         touched.unpersist()
+        measures.unpersist()
 
     def run(self, source_folders: dict[str, str], checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         self.initialise()

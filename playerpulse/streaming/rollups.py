@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.operators import rollups
 from playerpulse.sources.store import TableStore
-from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, run_to_end
+from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, materialise, run_to_end
 
 ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "buy_clicks": rollups.purchase_rollup,
@@ -26,11 +26,12 @@ ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def upsert(store: TableStore, table: str, updates: DataFrame, batch_id: int, key: str = "user_id") -> None:
     """Replace the rows of the keys in ``updates`` and add new keys, as version batch_id + 1."""
     version = batch_id + 1
-    if version in store.versions(table):
-        return
-    previous = store.read_before(table, version)
-    merged = updates if previous is None else previous.join(updates.select(key), key, "left_anti").unionByName(updates)
-    store.write(table, merged, version)
+    updates = materialise(updates)
+    if version not in store.versions(table):
+        previous = store.read_before(table, version)
+        merged = updates if previous is None else previous.join(updates.select(key), key, "left_anti").unionByName(updates)
+        store.write(table, merged, version)
+    updates.unpersist()
 
 
 def stream_rollup(
