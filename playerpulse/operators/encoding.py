@@ -7,10 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playerpulse.operators.joins import broadcast_if_small
-
-# Categories above this many distinct values are joined by shuffle rather than broadcast.
-MAX_BROADCAST_CODES = 1_000_000
 
 
 def category_codes(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -33,11 +29,15 @@ def category_codes(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add one code column per ``{source_column: code_column}`` by joining the code table."""
+    """Add one code column per ``{source_column: code_column}`` by joining the code table.
+
+    The code table has one row per category; adaptive execution sees its size after the
+    distinct aggregate and broadcasts it when it is under the broadcast threshold.
+    """
     out = df
     for source, target in columns.items():
         lookup = codes.where(F.col("column_name") == source).select(
             F.col("value").alias(source), F.col("code").alias(target)
         )
-        out = out.join(broadcast_if_small(lookup, MAX_BROADCAST_CODES), source, "left")
+        out = out.join(lookup, source, "left")
     return out

@@ -54,34 +54,38 @@ def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, each pair over the rows where
     both are present; null with fewer than two such rows or a constant column.
 
-    One aggregate pass computes the co-moment sums of every unordered pair; the ordered
-    pairs are then spelled out from that single row.
+    Each row is spread into one (pair, x, y) entry per unordered pair and the co-moments are
+    aggregated per pair. The spreading happens inside the scan's pipeline and the grouped
+    aggregate combines each partition before the shuffle, so only pairs x partitions rows
+    move; the final aggregate runs in one task per pair. Central co-moments (``regr_sxx`` and
+    kin) keep large ids and small rates numerically stable.
     """
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    cast = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
-    aggs = []
-    for i, j in pairs:
-        a, b = F.col(f"c{i}"), F.col(f"c{j}")
-        aggs += [
-            F.regr_sxy(b, a).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(b, a).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(b, a).alias(f"syy_{i}_{j}"),
-        ]
-    moments = cast.agg(*aggs)
-
-    def corr(i: int, j: int):
-        lo, hi = min(i, j), max(i, j)
-        sxy, sxx, syy = (F.col(f"{s}_{lo}_{hi}") for s in ("sxy", "sxx", "syy"))
-        if i == j:
-            return F.when(sxx > 0, F.lit(1.0))
-        raw = F.try_divide(sxy, F.sqrt(sxx * syy))
-        return F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-
-    cells = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), corr(i, j).alias("corr"))
-        for i, a in enumerate(columns) for j, b in enumerate(columns)
-    ]
-    return moments.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
+    cast = [F.col(c).cast("double") for c in columns]
+    entries = F.array(*[
+        F.struct(F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"), cast[i].alias("x"), cast[j].alias("y"))
+        for i, j in pairs
+    ])
+    moments = (
+        df.select(F.explode(entries).alias("e"))
+        .groupBy("e.a", "e.b")
+        .agg(F.regr_sxy("e.y", "e.x").alias("sxy"), F.regr_sxx("e.y", "e.x").alias("sxx"),
+             F.regr_syy("e.y", "e.x").alias("syy"))
+    )
+    corr = F.when(
+        (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+            F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))))
+        ),
+    )
+    upper = moments.select(F.col("a").alias("column_a"), F.col("b").alias("column_b"), corr.alias("corr"))
+    lower = upper.where(F.col("column_a") != F.col("column_b")).select(
+        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "corr"
+    )
+    grid = df.sparkSession.createDataFrame(
+        [(a, b) for a in columns for b in columns], "column_a string, column_b string"
+    )
+    return grid.join(upper.unionByName(lower), ["column_a", "column_b"], "left")
 
 
 def box_stats(df: DataFrame, group: str, metrics: list[str], approx: bool = False) -> DataFrame:

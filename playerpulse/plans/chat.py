@@ -23,7 +23,7 @@ def chat_rejects_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat rows with a malformed id or no time, written to quarantine table ``chat_rejects``."""
-    store = default_store(spark)
+    store = default_store(spark, data_dir)
     store.write("chat_rejects", chat_rejects_frame(spark, data_dir))
     return store.read("chat_rejects")
 
@@ -55,13 +55,13 @@ def load_graph(spark: SparkSession, tables: ChatTables, store: TableStore) -> tu
 
 def chat_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the chat logs into the stored graph and return its vertices."""
-    v, _ = load_graph(spark, load_chat_tables(spark, data_dir), default_store(spark))
+    v, _ = load_graph(spark, load_chat_tables(spark, data_dir), default_store(spark, data_dir))
     return v
 
 
 def chat_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the chat logs into the stored graph and return its edges."""
-    _, e = load_graph(spark, load_chat_tables(spark, data_dir), default_store(spark))
+    _, e = load_graph(spark, load_chat_tables(spark, data_dir), default_store(spark, data_dir))
     return e
 
 

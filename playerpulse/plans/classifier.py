@@ -54,7 +54,7 @@ def classify(modelling: DataFrame, features: tuple[str, ...] = FEATURES, seed: i
 
 def _classifier(spark: SparkSession, data_dir: str, features: tuple[str, ...], model_table: str) -> DataFrame:
     result = classify(modelling_frame(spark, data_dir), features)
-    default_store(spark).write(model_table, result.model.params(spark))
+    default_store(spark, data_dir).write(model_table, result.model.params(spark))
     return result.predictions
 
 
@@ -94,7 +94,7 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameters of the classifier fitted on every modelling row, stored as table
     ``naive_bayes_model``."""
     model = bayes.fit(modelling_frame(spark, data_dir), list(FEATURES), LABEL)
-    store = default_store(spark)
+    store = default_store(spark, data_dir)
     store.write("naive_bayes_model", model.params(spark))
     return store.read("naive_bayes_model")
 

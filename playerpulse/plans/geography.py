@@ -1,7 +1,7 @@
 """Where players are: profile countries matched to a gazetteer of country points.
 
-The gazetteer has one row per country code, so it is broadcast (after a size check) and
-matched by exact text; no per-player network lookup is made.
+The gazetteer has one row per country code. Spark broadcasts it under its size-checked
+broadcast threshold, and the match is by exact text; no per-player network lookup is made.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.operators.joins import broadcast_if_small
 from playerpulse.operators.stats import with_share
 from playerpulse.plans.profile import profile_of
 from playerpulse.sources.tables import load_gazetteer
@@ -19,7 +18,7 @@ CELL_DEGREES = 10.0
 
 def locate(profile: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Profile rows whose country text equals a gazetteer country, with its point."""
-    points = broadcast_if_small(gazetteer.select("country", "latitude", "longitude"))
+    points = gazetteer.select("country", "latitude", "longitude")
     return profile.where(F.col("country").isNotNull()).join(points, "country", "inner")
 
 

@@ -76,7 +76,7 @@ def clean(profile: DataFrame, approx: bool = False) -> Modelling:
     """Run the cleaning steps. The fences are two numbers read back to the driver so the
     outlier filter is a plain literal comparison; the rows they filter are persisted first
     so the profile plan is not computed twice."""
-    filled = fill_profile(profile)
+    filled = fill_profile(profile).persist(StorageLevel.MEMORY_AND_DISK)
     codes = category_codes(filled, list(CATEGORY_COLUMNS))
     encoded = apply_codes(filled, codes, CATEGORY_COLUMNS)
     active = encoded.where(~inactive(encoded)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -99,7 +99,7 @@ def modelling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modelling_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the modelling set, store it as table ``modelling_set`` and return it."""
-    store = default_store(spark)
+    store = default_store(spark, data_dir)
     store.write("modelling_set", modelling_frame(spark, data_dir))
     return store.read("modelling_set")
 

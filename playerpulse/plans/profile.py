@@ -1,9 +1,10 @@
 """Player profiles: one engagement row per player from registrations, sessions, teams and logs.
 
 The profile is the base of every statistic, model and ranking. Its plan has one grouped
-shuffle over the sessions and the three click logs (``player_activity``), a broadcast join
-to the team list when that list is provably small, and one full outer join with the
-registrations, for which only the registrations are shuffled.
+shuffle over the three click logs and one over the sessions (``player_activity``), a join to
+the team list, and one full outer join with the registrations. The team list is a dimension
+table: Spark broadcasts it when its size estimate, or at run time its measured size, is under
+the broadcast threshold, and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from playerpulse.functions.expressions import (
     total_clicks,
 )
 from playerpulse.operators import rollups
-from playerpulse.operators.joins import broadcast_if_small
 from playerpulse.sources.store import default_store
 from playerpulse.sources.tables import GameTables, load_game_tables
 
@@ -74,8 +74,7 @@ def assemble_profile(
     ``platform_type`` and the log rollups. A player gets one row per combination of
     registration copies and matching team rows (one null row where there are none).
     """
-    strength = broadcast_if_small(team_strength(teams))
-    with_team = activity.join(strength, "team_id", "left")
+    with_team = activity.join(team_strength(teams), "team_id", "left")
     joined = registrations(users, as_of_year).join(with_team, "user_id", "full")
     return add_engagement_columns(joined, threshold).select(*PROFILE_COLUMNS)
 
@@ -94,7 +93,7 @@ def profile_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the profile, store it as table ``user_profile`` (replaced whole) and return it."""
-    store = default_store(spark)
+    store = default_store(spark, data_dir)
     store.write("user_profile", profile_of(spark, data_dir))
     return store.read("user_profile")
 

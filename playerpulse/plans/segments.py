@@ -43,7 +43,7 @@ def centres_frame(spark: SparkSession, centres: kmeans.Centres) -> DataFrame:
 def _segmented(spark: SparkSession, data_dir: str):
     modelling = modelling_frame(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     centres = fit_segments(modelling)
-    default_store(spark).write("player_segment_centres", centres_frame(spark, centres))
+    default_store(spark, data_dir).write("player_segment_centres", centres_frame(spark, centres))
     return modelling, centres
 
 

@@ -10,6 +10,7 @@ skipped. Nothing is ever deleted; pruning old versions is left to housekeeping.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,7 +118,13 @@ class TableStore:
         return self.spark.read.parquet(committed[chosen])
 
 
-def default_store(spark: SparkSession, subfolder: str = "playerpulse") -> TableStore:
-    """The store under the cluster's shared checkpoint folder, else under the warehouse."""
+def default_store(spark: SparkSession, data_dir: str | None = None, subfolder: str = "playerpulse") -> TableStore:
+    """The store for outputs derived from ``data_dir``, under the cluster's shared checkpoint
+    folder (else under the warehouse). Each input folder gets its own store, so merging a
+    source twice is idempotent and two sources never mix."""
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return TableStore(spark, f"{base.rstrip('/')}/{subfolder}")
+    root = f"{base.rstrip('/')}/{subfolder}"
+    if data_dir:
+        name = data_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
+        root = f"{root}/{name}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:10]}"
+    return TableStore(spark, root)

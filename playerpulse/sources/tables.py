@@ -43,15 +43,29 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles})
 
 
+_checked: set[tuple[str, str, int, int]] = set()
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Modification time and length of a file or folder, through the Hadoop file system."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return status.getModificationTime(), status.getLen()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input with its declared schema after checking the stored schema against it.
 
-    Only the file footers are consulted for the check; the scan itself reads just the
+    Only the file footers are consulted for the check, and a path already checked in this
+    application is not checked again until it changes. The scan itself reads just the
     columns a plan uses, with filters pushed into the Parquet reader.
     """
     declared = SCHEMAS[name]
     path = table_path(data_dir, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
+    key = (spark.sparkContext.applicationId, path, *_stamp(spark, path))
+    if key not in _checked:
+        check_schema(spark.read.parquet(path).schema, declared, name)
+        _checked.add(key)
     return nan_to_null(spark.read.schema(declared).parquet(path))
 
 
