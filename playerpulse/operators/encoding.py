@@ -28,12 +28,30 @@ def category_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+# Code tables up to this many entries are applied as literal maps; larger ones by a join.
+MAX_LITERAL_CODES = 10_000
+
+
 def apply_codes(df: DataFrame, codes: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add one code column per ``{source_column: code_column}`` by joining the code table.
+    """Add one code column per ``{source_column: code_column}``.
 
-    The code table has one row per category; adaptive execution sees its size after the
-    distinct aggregate and broadcasts it when it is under the broadcast threshold.
+    A code table has one row per category, so it is read back (after checking it has at most
+    ``MAX_LITERAL_CODES`` rows) and applied as a literal map inside the projection, with no
+    join. A larger table is joined instead, and adaptive execution broadcasts it when its
+    measured size allows.
     """
+    wanted = codes.where(F.col("column_name").isin(list(columns)))
+    rows = wanted.limit(MAX_LITERAL_CODES + 1).collect()
+    if len(rows) <= MAX_LITERAL_CODES:
+        out = df
+        for source, target in columns.items():
+            pairs = [(r["value"], r["code"]) for r in rows if r["column_name"] == source]
+            if not pairs:
+                out = out.withColumn(target, F.lit(None).cast("int"))
+                continue
+            lookup = F.create_map(*[x for v, c in pairs for x in (F.lit(v), F.lit(c))])
+            out = out.withColumn(target, F.try_element_at(lookup, F.col(source).cast("string")).cast("int"))
+        return out
     out = df
     for source, target in columns.items():
         lookup = codes.where(F.col("column_name") == source).select(

@@ -1,7 +1,8 @@
 """Seeded, exact-size row selection that does not depend on partitioning or row order.
 
-Rows are ordered by a seeded 64-bit hash of their key and of their copy number among rows
-sharing that key, and the first ``count`` are selected. The global ranking is done without
+Rows are ordered by a seeded 64-bit hash of their key, and rows sharing a key by a hash of
+their whole content, and the first ``count`` are selected. Copies of a row are identical, so
+which copy is taken never shows. The global ranking is done without
 a global sort: the hash's top 12 bits cut the rows into 4,096 ordered buckets, the bucket
 sizes (a 4,096-row table) give each bucket's starting offset, and rows are ranked only
 within their bucket. Buckets are uniform in size, so no task receives a hot range.
@@ -15,15 +16,8 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 12
 
 
-def _copy_number(df: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Number the rows sharing a key 1, 2, ... by their full content, so copies are
-    numbered the same way whatever the input order."""
-    order = [F.col(c).asc_nulls_first() for c in df.columns]
-    return df.withColumn("_copy", F.row_number().over(Window.partitionBy(*key_cols).orderBy(*order)))
-
-
 def seeded_hash(seed: int, key_cols: list[str]) -> Column:
-    return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in key_cols], F.col("_copy"))
+    return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in key_cols])
 
 
 def first_by_hash(
@@ -37,8 +31,8 @@ def first_by_hash(
 
     ``_rank`` is the row's 1-based position in seeded-hash order.
     """
-    base = _copy_number(df, key_cols)
-    hashed = base.withColumn("_h", seeded_hash(seed, key_cols)).withColumn(
+    content = F.xxhash64(*[F.col(c) for c in df.columns])
+    hashed = df.withColumns({"_h": seeded_hash(seed, key_cols), "_content": content}).withColumn(
         "_bucket", F.shiftright(F.col("_h"), 64 - BUCKET_BITS)
     )
     sizes = hashed.groupBy("_bucket").agg(F.count("*").alias("_size"))
@@ -53,10 +47,10 @@ def first_by_hash(
         target = F.ceil(F.col("_n") * F.lit(float(fraction)))
     else:
         target = F.lit(int(count))
-    within = Window.partitionBy("_bucket").orderBy("_h", *key_cols, "_copy")
+    within = Window.partitionBy("_bucket").orderBy("_h", *key_cols, "_content")
     ranked = hashed.join(F.broadcast(offsets), "_bucket").withColumn(
         "_rank", F.col("_start") + F.row_number().over(within)
     )
     return ranked.withColumn("selected", F.col("_rank") <= target).drop(
-        "_copy", "_h", "_bucket", "_start", "_n"
+        "_h", "_content", "_bucket", "_start", "_n"
     )

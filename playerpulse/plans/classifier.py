@@ -26,7 +26,7 @@ NO_LEAK_FEATURES = (
 
 def split(modelling: DataFrame, seed: int = SPLIT_SEED, test_size: float = TEST_SIZE) -> DataFrame:
     """Add ``is_test``: exactly ``ceil(test_size * n)`` rows, chosen by a seeded hash of the
-    player id (and copy number), so the choice is the same on every run and partitioning."""
+    player id, so the choice is the same on every run and partitioning."""
     return (
         first_by_hash(modelling, None, seed, ["user_id"], fraction=test_size)
         .withColumnRenamed("selected", "is_test")
