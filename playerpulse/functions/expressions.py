@@ -21,6 +21,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_date(text: str | Column, fmt: str | None = None) -> Column:
+    """Text to date; a missing text stays missing and, under ANSI mode, malformed text fails."""
+    return F.to_date(_col(text), fmt) if fmt else F.to_date(_col(text))
+
+
 def age_in_years(dob: str | Column, as_of_year: int = AS_OF_YEAR) -> Column:
     """Calendar age: the year minus the birth year, ignoring the birthday; null without a date."""
     return (F.lit(as_of_year) - F.year(_col(dob))).cast("int")
@@ -36,9 +41,13 @@ def ranking_class(rate: str | Column, threshold: float = HIT_RATE_THRESHOLD) ->
     return F.when(_col(rate) > F.lit(threshold), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def total_clicks(buy: str | Column, ad: str | Column, game: str | Column) -> Column:
-    """Sum of the three click counts; null when any of them is missing."""
-    return _col(buy) + _col(ad) + _col(game)
+def total_clicks(buy: str | Column, ad: str | Column, game: str | Column, missing_as_zero: bool = False) -> Column:
+    """Sum of the three click counts; null when any of them is missing, unless
+    ``missing_as_zero`` counts a missing log as no clicks."""
+    parts = [_col(c) for c in (buy, ad, game)]
+    if missing_as_zero:
+        parts = [F.coalesce(c, F.lit(0)) for c in parts]
+    return parts[0] + parts[1] + parts[2]
 
 
 def is_id_text(text: str | Column) -> Column:
@@ -61,3 +70,13 @@ def squared_distance(x: Column, y: Column, cx: float, cy: float) -> Column:
     """Squared Euclidean distance from (x, y) to a fixed point."""
     dx, dy = x - F.lit(float(cx)), y - F.lit(float(cy))
     return dx * dx + dy * dy
+
+
+def format_label(template: str, *cols: str | Column) -> Column:
+    """Label text from a printf-style template, such as ``actual:%d`` or a map marker's text."""
+    return F.format_string(template, *[_col(c) for c in cols])
+
+
+def feature_vector(*cols: str | Column) -> Column:
+    """The given numeric columns packed into one array of doubles (a point)."""
+    return F.array(*[_col(c).cast("double") for c in cols])

@@ -33,6 +33,20 @@ def fit_segments(modelling: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SE
     return kmeans.order_centres(models[best])
 
 
+def fit_segments_mllib(modelling: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SEED,
+                       max_rounds: int = MAX_ROUNDS, init_mode: str = "k-means||") -> kmeans.Centres:
+    """The same segmentation with Spark ML's k-means on weighted distinct points. Its
+    starting points depend on partitioning (``init_mode="random"`` also on luck), so the
+    seeded Lloyd steps above are the default."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    points = kmeans.weighted_points(modelling, X, Y)
+    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
+    model = KMeans(k=k, maxIter=max_rounds, initMode=init_mode, seed=seed, weightCol="w").fit(vectors)
+    return kmeans.order_centres([(float(c[0]), float(c[1])) for c in model.clusterCenters()])
+
+
 def centres_frame(spark: SparkSession, centres: kmeans.Centres) -> DataFrame:
     return spark.createDataFrame(
         [(j, float(c[0]), float(c[1])) for j, c in enumerate(centres)],

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerpulse.operators.ranking import global_row_number
 from playerpulse.plans.profile import build_team_user_count, profile_of
 from playerpulse.sources.tables import load_game_tables
 
@@ -23,13 +24,12 @@ def build_team_click_totals(profile: DataFrame) -> DataFrame:
 def rank_teams(totals: DataFrame) -> DataFrame:
     """0-based rank by total clicks descending, ties by team id; the placeholder team is left out.
 
-    The ranking window runs over the per-team totals, one row per team, so its single
-    ordered partition holds as many rows as there are teams, not players or clicks.
+    The ranking is distributed (range partitions plus per-partition offsets), so it holds
+    however many teams there are.
     """
-    order = Window.orderBy(F.col("total_clicks").desc(), F.col("team_id").asc())
-    return totals.where(F.col("team_id") != PLACEHOLDER_TEAM).select(
-        (F.row_number().over(order) - 1).cast("int").alias("rank"), "team_id", "total_clicks"
-    )
+    order = [F.col("total_clicks").desc(), F.col("team_id").asc()]
+    ranked = global_row_number(totals.where(F.col("team_id") != PLACEHOLDER_TEAM), order, name="rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "team_id", "total_clicks")
 
 
 def build_most_active_teams(profile: DataFrame) -> DataFrame:

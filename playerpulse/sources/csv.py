@@ -7,7 +7,7 @@ fails the job). Headerless exports, such as the chat logs, are read positionally
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,11 +27,25 @@ def trim_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
+def file_order() -> Column:
+    """A sortable position of each row in its export: file, byte offset of the split, and the
+    row's increasing id within the split."""
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
 def read_csv_table(
-    spark: SparkSession, path: str, schema: T.StructType, null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS
+    spark: SparkSession, path: str, schema: T.StructType, null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
+    order_col: str | None = None,
 ) -> DataFrame:
-    """Read a headed CSV export into the declared schema."""
+    """Read a headed CSV export into the declared schema. With ``order_col``, add a column
+    that sorts rows in export order (for "first row" semantics such as first sessions)."""
     raw = trim_headers(spark.read.option("header", True).option("inferSchema", False).csv(path))
+    if order_col:
+        raw = raw.withColumn(order_col, file_order())
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise SchemaMismatch(f"{path}: missing column(s) {', '.join(missing)}")
@@ -42,6 +56,8 @@ def read_csv_table(
         if tokens:
             c = F.when(c.isin(*tokens), F.lit(None)).otherwise(c)
         cols.append(c.cast(f.dataType).alias(f.name))
+    if order_col:
+        cols.append(F.col(order_col))
     return raw.select(*cols)
 
 

@@ -80,3 +80,15 @@ def test_shares_sum_to_100(spark):
     df = spark.createDataFrame([("a", 3), ("b", 1)], "k string, c long")
     rows = stats.with_share(df, "c").collect()
     assert sum(r["share_pct"] for r in rows) == pytest.approx(100.0)
+
+
+def test_global_row_number_matches_sorting(spark):
+    import random as _r
+    from pyspark.sql import functions as F
+    from playerpulse.operators.ranking import global_row_number
+    rng = _r.Random(4)
+    rows = [(i, rng.randint(0, 50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(7)
+    got = global_row_number(df, [F.col("v").desc(), F.col("k").asc()], partitions=5).collect()
+    expected = {k: i for i, (k, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert {r["k"]: r["row_number"] for r in got} == expected
