@@ -124,3 +124,31 @@ def repeated_sessions(create: DataFrame) -> DataFrame:
     return ok.select("chat_session_id", "user_id", "team_id", "ts").distinct().groupBy("chat_session_id").agg(
         F.count("*").alias("rows")
     ).where(F.col("rows") > 1)
+
+
+def team_activity(create: DataFrame, join: DataFrame, leave: DataFrame) -> DataFrame:
+    """Per team owning a chat session: sessions, distinct creators, and join and leave edges
+    into its sessions.
+
+    Join and leave edges are first counted per chat session (partial aggregation, so a session
+    drawing most of the joins is one row per partition), then the per-session counts meet the
+    session -> team ownership pairs, which have one row per session and team.
+    """
+    c = accepted(create, "chat_create")
+    owned = c.select("chat_session_id", "team_id").distinct()
+
+    def per_session(df: DataFrame, source: str, name: str) -> DataFrame:
+        return accepted(df, source).select("user_id", "chat_session_id", "ts").distinct().groupBy(
+            "chat_session_id"
+        ).agg(F.count("*").alias(name))
+
+    counts = per_session(join, "chat_join", "joins").join(per_session(leave, "chat_leave", "leaves"), "chat_session_id", "full")
+    sessions = owned.join(counts, "chat_session_id", "left").groupBy("team_id").agg(
+        F.count("*").alias("chat_sessions"),
+        F.coalesce(F.sum("joins"), F.lit(0)).cast("long").alias("joins"),
+        F.coalesce(F.sum("leaves"), F.lit(0)).cast("long").alias("leaves"),
+    )
+    creators = c.select("team_id", "user_id").distinct().groupBy("team_id").agg(F.count("*").alias("creators"))
+    return sessions.join(creators, "team_id", "left").select(
+        "team_id", "chat_sessions", F.coalesce("creators", F.lit(0)).cast("long").alias("creators"), "joins", "leaves"
+    )

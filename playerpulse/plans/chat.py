@@ -96,3 +96,12 @@ def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("chat_session").alias("entity"), F.col("chat_session_id").alias("id"), "rows"
     )
     return repeated(t.users, "user_id", "user").unionByName(repeated(t.teams, "team_id", "team")).unionByName(sessions)
+
+
+def team_chat_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team owning chat sessions: sessions, distinct creators, join and leave edges into
+    them, beside the team's rank in the click ranking (null when unranked)."""
+    c = load_chat_tables(spark, data_dir)
+    activity = chat.team_activity(c.chat_create, c.chat_join, c.chat_leave)
+    ranks = build_most_active_teams(profile_of(spark, data_dir)).select("team_id", F.col("rank").alias("click_rank"))
+    return activity.join(ranks, "team_id", "left")

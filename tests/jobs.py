@@ -29,6 +29,8 @@ JOBS = {
     "profile_correlations": statistics.profile_correlations,
     "platform_box_stats": statistics.platform_box_stats,
     "profile_null_audit": statistics.profile_null_audit,
+    "raw_null_audit": statistics.raw_null_audit,
+    "hit_rate_threshold": modelling.hit_rate_threshold,
     "team_click_totals": teams.team_click_totals,
     "most_active_teams": teams.most_active_teams,
     "team_engagement_summary": teams.team_engagement_summary,
@@ -42,4 +44,5 @@ JOBS = {
     "top_team_chat_paths": chat.top_team_chat_paths,
     "unique_key_violations": chat.unique_key_violations,
     "engagement_refresh": refresh.engagement_refresh,
+    "team_chat_activity": chat.team_chat_activity,
 }
