@@ -1,15 +1,19 @@
 """Quantiles and interquartile fences.
 
-Exact quantiles use Spark's ``percentile``, which interpolates linearly between order
-statistics (1, 2, 4, 10 give 1.75 and 5.5 for the quartiles). It keeps a map of distinct
-values to counts per group, which suits counts, ages and rates whose distinct values are
-bounded. For columns with very many distinct values use ``approx=True``: it switches to
-``percentile_approx``, a bounded-memory sketch whose rank error is at most ``n / accuracy``.
+Exact quantiles interpolate linearly between order statistics (1, 2, 4, 10 give 1.75 and
+5.5 for the quartiles). ``exact_quantiles`` computes them as a distributed job that never
+holds a group's values in one task: values are counted per distinct value, range-partitioned
+in (group, value) order, given global cumulative counts through per-partition offsets, and
+the order statistics each quantile needs are picked out by an equi-join on the group with a
+small table of target ranks. ``quantiles`` is the aggregate-expression form: exact through
+Spark's ``percentile`` (a map of distinct values per group, for bounded domains) or, with
+``approx=True``, ``percentile_approx``, a bounded-memory sketch whose rank error is at most
+``n / accuracy``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 APPROX_ACCURACY = 10_000
@@ -45,3 +49,86 @@ def outside(col: str | Column, lower: float | None, upper: float | None) -> Colu
     if lower is None or upper is None:
         return F.lit(False)
     return (c < F.lit(lower)) | (c > F.lit(upper))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Exact quantiles of ``value`` per group: rows (by..., p, quantile), nulls skipped.
+
+    Groups without a value give no rows. The only single-task steps run over one row per
+    range partition or per group.
+    """
+    by = list(by or [])
+    keys = by or ["_g"]
+    v = F.col(value).cast("double")
+    base = df.where(v.isNotNull())
+    if not by:
+        base = base.withColumn("_g", F.lit(0))
+    counts = base.groupBy(*keys, v.alias("_v")).agg(F.count("*").alias("_w"))
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
+    placed = counts.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.withColumn("_cum", F.sum("_w").over(running))
+    sizes = placed.groupBy("_part").agg(F.sum("_w").alias("_size"))
+    # One row per range partition.
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_off"))
+    ranked = placed.join(F.broadcast(offsets), "_part").select(
+        *keys, "_v", "_w", (F.col("_off") + F.col("_cum")).alias("_end")
+    )
+    # One row per group: its first global rank and its size.
+    groups = ranked.groupBy(*keys).agg(
+        F.min(F.col("_end") - F.col("_w")).alias("_base"), F.sum("_w").alias("_n")
+    )
+    wanted = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
+    targets = groups.select(*keys, "_base", "_n", wanted).withColumn(
+        "_k", F.col("p") * (F.col("_n") - 1)
+    ).select(
+        *keys, "p",
+        (F.col("_k") - F.floor("_k")).alias("_frac"),
+        F.explode(F.array(
+            F.struct(F.lit("lo").alias("side"), (F.col("_base") + F.floor("_k") + 1).alias("rank")),
+            F.struct(F.lit("hi").alias("side"), (F.col("_base") + F.ceil("_k") + 1).alias("rank")),
+        )).alias("t"),
+    )
+    # Targets are 2 x len(probs) rows per group, and groups are few (columns, platforms).
+    hit = ranked.join(F.broadcast(targets), keys).where(
+        (F.col("_end") - F.col("_w") < F.col("t.rank")) & (F.col("t.rank") <= F.col("_end"))
+    )
+    picked = hit.groupBy(*keys, "p").agg(
+        F.max(F.when(F.col("t.side") == "lo", F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("t.side") == "hi", F.col("_v"))).alias("_hi"),
+        F.max("_frac").alias("_frac"),
+    )
+    result = picked.select(
+        *keys, "p", (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("quantile")
+    )
+    return result.drop("_g") if not by else result
+
+
+def quantile_columns(quantiles_long: DataFrame, by: list[str], probs: dict[float, str]) -> DataFrame:
+    """Turn (by..., p, quantile) rows into one column per probability, named by ``probs``."""
+    return quantiles_long.groupBy(*by).agg(
+        *[F.max(F.when(F.col("p") == F.lit(float(p)), F.col("quantile"))).alias(name) for p, name in probs.items()]
+    )
+
+
+def quantile_table(df: DataFrame, value: str, probs: dict[float, str], by: list[str] | None = None,
+                   approx: bool = False, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """One row per group with one column per probability (named by ``probs``): exact through
+    ``exact_quantiles``, or approximate through ``percentile_approx``."""
+    by = list(by or [])
+    if approx:
+        q = quantiles(value, list(probs), approx=True, accuracy=accuracy)
+        grouped = df.groupBy(*by).agg(q.alias("_q")) if by else df.agg(q.alias("_q"))
+        return grouped.select(*by, *[F.col("_q")[i].alias(name) for i, name in enumerate(probs.values())])
+    return quantile_columns(exact_quantiles(df, value, list(probs), by), by, probs) if by else \
+        exact_quantiles(df, value, list(probs)).agg(
+            *[F.max(F.when(F.col("p") == F.lit(float(p)), F.col("quantile"))).alias(name) for p, name in probs.items()]
+        )
+
+
+def quartiles(df: DataFrame, value: str, approx: bool = False) -> tuple[float | None, float | None]:
+    """The first and third quartile of a column as two numbers read back to the driver."""
+    row = quantile_table(df, value, {0.25: "q1", 0.75: "q3"}, approx=approx).first()
+    return (row["q1"], row["q3"]) if row else (None, None)

@@ -32,21 +32,23 @@ def _name_grid(spark: SparkSession, names: list[str], column: str = "column_name
 def describe(df: DataFrame, columns: list[str], approx: bool = False) -> DataFrame:
     """Per column: count, mean, sample standard deviation, min, quartiles and max, nulls
     skipped. Every listed column gets a row, with nulls where it has no values."""
-    stats = long_values(df, columns).groupBy("column_name").agg(
+    values = long_values(df, columns)
+    moments = values.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),
-        Q.quantiles("value", [0.25, 0.5, 0.75], approx=approx).alias("q"),
         F.max("value").alias("max"),
     )
+    quarts = Q.quantile_table(values, "value", {0.25: "q25", 0.5: "median", 0.75: "q75"}, ["column_name"], approx)
     grid = _name_grid(df.sparkSession, columns)
-    return grid.join(F.broadcast(stats), "column_name", "left").select(
+    # One row per described column on every side of these joins.
+    return grid.join(F.broadcast(moments), "column_name", "left").join(
+        F.broadcast(quarts), "column_name", "left"
+    ).select(
         "column_name",
         F.coalesce("count", F.lit(0)).cast("long").alias("count"),
-        "mean", "stddev", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"),
-        "max",
+        "mean", "stddev", "min", "q25", "median", "q75", "max",
     )
 
 
@@ -97,12 +99,9 @@ def box_stats(df: DataFrame, group: str, metrics: list[str], approx: bool = Fals
     metric) for a second pass of conditional minimum and maximum.
     """
     values = long_values(df, metrics, ids=[group], name="metric")
-    quart = values.groupBy(group, "metric").agg(
-        F.count("value").alias("n"), Q.quantiles("value", [0.25, 0.5, 0.75], approx=approx).alias("q")
-    ).select(
-        group, "metric", "n",
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
-    )
+    sizes = values.groupBy(group, "metric").agg(F.count("value").alias("n"))
+    quarts = Q.quantile_table(values, "value", {0.25: "q1", 0.5: "median", 0.75: "q3"}, [group, "metric"], approx)
+    quart = sizes.join(quarts, [group, "metric"], "left").select(group, "metric", "n", "q1", "median", "q3")
     lo, hi = Q.fence_columns(F.col("q1"), F.col("q3"))
     quart = quart.withColumns({"lo": lo, "hi": hi})
     whiskers = values.join(F.broadcast(quart.select(group, "metric", "lo", "hi")), [group, "metric"]).groupBy(

@@ -64,7 +64,6 @@ class Modelling:
     filled: DataFrame
     codes: DataFrame
     active: DataFrame
-    rows: int
     q1: float | None
     q3: float | None
     lower: float | None
@@ -73,23 +72,21 @@ class Modelling:
 
 
 def clean(profile: DataFrame, approx: bool = False) -> Modelling:
-    """Run the cleaning steps. The fences are two numbers read back to the driver so the
-    outlier filter is a plain literal comparison; the rows they filter are persisted first
-    so the profile plan is not computed twice."""
+    """Run the cleaning steps. The fences come from exact quartiles (``approx`` switches to a
+    sketch) and are two numbers read back to the driver, so the outlier filter is a plain
+    literal comparison; the rows they filter are persisted first so the profile plan is
+    not computed twice."""
     filled = fill_profile(profile).persist(StorageLevel.MEMORY_AND_DISK)
     codes = category_codes(filled, list(CATEGORY_COLUMNS))
     encoded = apply_codes(filled, codes, CATEGORY_COLUMNS)
     active = encoded.where(~inactive(encoded)).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = active.agg(
-        F.count("*").alias("rows"), Q.quantiles("hit_rate", [0.25, 0.75], approx=approx).alias("q")
-    ).first()
-    q1, q3 = (stats["q"][0], stats["q"][1]) if stats["q"] else (None, None)
+    q1, q3 = Q.quartiles(active, "hit_rate", approx=approx)
     lower, upper = Q.fences(q1, q3)
     kept = active.where(~Q.outside("hit_rate", lower, upper))
     modelling = kept.where(F.col("age").isNotNull() & F.col("total_clicks").isNotNull()).select(
         *MODELLING_COLUMNS
     )
-    return Modelling(profile, filled, codes, active, stats["rows"], q1, q3, lower, upper, modelling)
+    return Modelling(profile, filled, codes, active, q1, q3, lower, upper, modelling)
 
 
 def modelling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +145,7 @@ def approx_hit_rate_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage_outliers(df: DataFrame, stage: str) -> DataFrame:
     values = df.where(F.col("hit_rate").isNotNull())
-    q = values.agg(Q.quantiles("hit_rate", [0.25, 0.75]).alias("q")).first()["q"]
-    lower, upper = Q.fences(*(q if q else (None, None)))
+    lower, upper = Q.fences(*Q.quartiles(values, "hit_rate"))
     return values.where(Q.outside("hit_rate", lower, upper)).select(
         F.lit(stage).alias("stage"), "user_id", "hit_rate",
         F.lit(lower).cast("double").alias("lower_fence"),
