@@ -51,12 +51,21 @@ def outside(col: str | Column, lower: float | None, upper: float | None) -> Colu
     return (c < F.lit(lower)) | (c > F.lit(upper))
 
 
+# Up to this many distinct (group, value) pairs, exact quantiles use Spark's ``percentile``
+# over value counts, which holds a group's distinct values in one task's memory.
+MAX_DISTINCT_IN_MEMORY = 2_000_000
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, max_in_memory: int = MAX_DISTINCT_IN_MEMORY) -> DataFrame:
     """Exact quantiles of ``value`` per group: rows (by..., p, quantile), nulls skipped.
 
-    Groups without a value give no rows. The only single-task steps run over one row per
-    range partition or per group.
+    Values are first counted per distinct value (partial aggregation, so a value held by a
+    third of all rows is one row per partition). When there are at most ``max_in_memory``
+    distinct pairs, ``percentile`` with the counts as frequencies finishes in one stage.
+    Beyond that the order statistics are found by a distributed job whose only single-task
+    steps run over one row per range partition or per group. Groups without a value give no
+    rows.
     """
     by = list(by or [])
     keys = by or ["_g"]
@@ -64,8 +73,21 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     base = df.where(v.isNotNull())
     if not by:
         base = base.withColumn("_g", F.lit(0))
-    counts = base.groupBy(*keys, v.alias("_v")).agg(F.count("*").alias("_w"))
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = base.groupBy(*keys, v.alias("_v")).agg(F.count("*").alias("_w")).persist()
+    if counts.limit(max_in_memory + 1).count() <= max_in_memory:
+        arr = F.array(*[F.lit(float(p)) for p in probs])
+        grouped = counts.groupBy(*keys).agg(F.percentile("_v", arr, F.col("_w")).alias("_q"))
+        pairs = F.arrays_zip(arr.alias("p"), F.col("_q").alias("quantile"))
+        result = grouped.select(*keys, F.explode(pairs).alias("_pq")).select(
+            *keys, F.col("_pq.p").alias("p"), F.col("_pq.quantile").alias("quantile")
+        )
+        return result.drop("_g") if not by else result
+    return _distributed_quantiles(counts, keys, probs, by, partitions)
+
+
+def _distributed_quantiles(counts: DataFrame, keys: list[str], probs: list[float], by: list[str],
+                           partitions: int | None) -> DataFrame:
+    n_parts = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
     placed = counts.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
     running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -92,3 +92,23 @@ def test_global_row_number_matches_sorting(spark):
     got = global_row_number(df, [F.col("v").desc(), F.col("k").asc()], partitions=5).collect()
     expected = {k: i for i, (k, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert {r["k"]: r["row_number"] for r in got} == expected
+
+
+def test_exact_quantiles_both_paths_agree_with_numpy(spark):
+    import random as _r
+    from playerpulse.operators.quantiles import exact_quantiles
+    rng = _r.Random(8)
+    rows = [(rng.choice("ab"), rng.random() if rng.random() > 0.1 else None) for _ in range(2000)]
+    rows += [("a", 0.0)] * 700 + [("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.25, 0.5, 0.75]
+    for limit in (10 ** 6, 10):
+        got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "v", probs, ["g"], max_in_memory=limit).collect()}
+        assert ("c", 0.25) not in got
+        for g in "ab":
+            vals = [v for gg, v in rows if gg == g and v is not None]
+            for p in probs:
+                assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
+        whole = {r["p"]: r["quantile"] for r in exact_quantiles(df, "v", probs, max_in_memory=limit).collect()}
+        allv = [v for _, v in rows if v is not None]
+        assert [whole[p] for p in probs] == pytest.approx(list(np.quantile(allv, probs)), abs=1e-12)
