@@ -8,7 +8,6 @@ missing age or total clicks.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -227,7 +226,3 @@ def build_balanced(modelling: DataFrame, seed: int = 123) -> DataFrame:
 
 def balanced_modelling_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_balanced(modelling_frame(spark, data_dir))
-
-
-def rows_in_test(n: int, test_size: float = 0.3) -> int:
-    return math.ceil(test_size * n)

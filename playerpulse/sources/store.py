@@ -30,7 +30,8 @@ class TableStore:
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _committed(self, name: str) -> dict[int, str]:
+    def _numbered(self, name: str, prefix: str) -> dict[int, str]:
+        """Committed sub-folders ``<prefix><number>.<tag>`` of table ``name`` by number."""
         folder = f"{self.root}/{name}"
         fs = self._fs(folder)
         if not fs.exists(self._path(folder)):
@@ -38,15 +39,17 @@ class TableStore:
         found: dict[int, str] = {}
         for status in fs.listStatus(self._path(folder)):
             child = status.getPath().getName()
-            if not (status.isDirectory() and child.startswith("v")):
+            number = child[1:].split(".", 1)[0]
+            if not (status.isDirectory() and child.startswith(prefix) and number.isdigit()):
                 continue
-            version = int(child[1:].split(".", 1)[0])
             full = f"{folder}/{child}"
-            if fs.exists(self._path(f"{full}/_SUCCESS")):
-                if version not in found or full < found[version]:
-                    found[version] = full
+            if fs.exists(self._path(f"{full}/_SUCCESS")) and (int(number) not in found or full < found[int(number)]):
+                found[int(number)] = full
         return found
 
+    def _committed(self, name: str) -> dict[int, str]:
+        return self._numbered(name, "v")
+
     def versions(self, name: str) -> list[int]:
         return sorted(self._committed(name))
 
@@ -79,20 +82,7 @@ class TableStore:
 
     # -- append-only tables: one committed part per batch number
     def _parts(self, name: str) -> dict[int, str]:
-        folder = f"{self.root}/{name}"
-        fs = self._fs(folder)
-        if not fs.exists(self._path(folder)):
-            return {}
-        found: dict[int, str] = {}
-        for status in fs.listStatus(self._path(folder)):
-            child = status.getPath().getName()
-            if not (status.isDirectory() and child.startswith("p")):
-                continue
-            batch = int(child[1:].split(".", 1)[0])
-            full = f"{folder}/{child}"
-            if fs.exists(self._path(f"{full}/_SUCCESS")) and (batch not in found or full < found[batch]):
-                found[batch] = full
-        return found
+        return self._numbered(name, "p")
 
     def append(self, name: str, df: DataFrame, batch: int) -> bool:
         """Append ``df`` as the part of batch ``batch``; a batch already committed is skipped.
