@@ -1,7 +1,6 @@
 """The chat graph on a worked example, id parsing and idempotent reloads."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from playerpulse.functions.expressions import id_from_text
 from playerpulse.operators import chat
