@@ -4,9 +4,10 @@ Registrations, sessions and teams are read as tables; the three click logs as st
 logs are tagged and unioned into one stream and aggregated per player in Spark's state
 store, so each micro-batch yields the current log rollups of the players it touched. For
 those players the batch rebuilds their profile rows from the static tables and upserts
-them into the stored profile. Team totals change only through touched players, so the
-batch subtracts their old rows' contribution, adds the new rows' and merges the difference
-into the stored team totals. Both tables are versioned by batch number.
+them into the stored profile, which is split into hash buckets of players so a batch
+rewrites only the buckets it touches. Team totals change only through touched players, so
+the batch subtracts their old rows' contribution, adds the new rows' and merges the
+difference into the stored team totals. Both tables are versioned by batch number.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from playerpulse.plans.teams import build_team_click_totals
 from playerpulse.sources.store import TableStore
 from playerpulse.sources.tables import load_game_tables
 from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, materialise, run_to_end
+from playerpulse.streaming.rollups import bucket_of
 
 LOGS = ("buy_clicks", "game_clicks", "ad_clicks")
 PROFILE_TABLE = "streaming_user_profile"
@@ -42,21 +44,28 @@ class ProfileStream:
         self.as_of_year = as_of_year
         self.team_totals = team_totals
         self.first = rollups.first_session_per_user(self.tables.user_sessions).select("user_id", "team_id", "platform_type")
+        self.schema = self._base().schema
 
     def _profile_rows(self, activity: DataFrame, users: DataFrame) -> DataFrame:
         return assemble_profile(users, activity, self.tables.teams, self.as_of_year)
 
+    def _base(self) -> DataFrame:
+        empty = {c: F.lit(None).cast(t) for c, t in (
+            ("price_sum", "double"), ("buy_clicks_count", "long"), ("hit_count", "long"),
+            ("game_clicks_count", "long"), ("ad_clicks_count", "long"))}
+        return self._profile_rows(self.first.withColumns(empty), self.tables.users)
+
     def initialise(self) -> None:
         """Version 0: every registered or session player with no log activity yet."""
         if 0 in self.store.versions(PROFILE_TABLE):
             return
-        empty = {c: F.lit(None).cast(t) for c, t in (
-            ("price_sum", "double"), ("buy_clicks_count", "long"), ("hit_count", "long"),
-            ("game_clicks_count", "long"), ("ad_clicks_count", "long"))}
-        base = self._profile_rows(self.first.withColumns(empty), self.tables.users)
+        base = self._base()
         if self.team_totals and 0 not in self.store.versions(TEAMS_TABLE):
             self.store.write(TEAMS_TABLE, build_team_click_totals(base), 0)
-        self.store.write(PROFILE_TABLE, base, 0)
+        self.store.write_buckets(PROFILE_TABLE, base.withColumn("bucket", bucket_of("user_id")), 0)
+
+    def stored(self) -> DataFrame:
+        return self.store.read_buckets(PROFILE_TABLE, self.schema)
 
     def apply(self, measures: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -68,10 +77,13 @@ class ProfileStream:
             return
         touched = rollups.measures_to_rollups(measures).persist()
         keys = touched.select("user_id")
+        buckets = [r[0] for r in keys.select(bucket_of("user_id")).distinct().collect()]
         activity = self.first.join(keys, "user_id", "right").join(touched, "user_id")
         users = self.tables.users.join(keys, "user_id", "left_semi")
         fresh = self._profile_rows(activity, users).persist()
-        previous = self.store.read_before(PROFILE_TABLE, version)
+        previous = self.store.read_buckets(PROFILE_TABLE, self.schema, buckets, before=version)
+        if previous is None:
+            previous = self.spark.createDataFrame([], self.schema)
         if self.team_totals and version not in self.store.versions(TEAMS_TABLE):
             before = previous.join(keys, "user_id", "left_semi")
             delta = _team_delta(before, -1).unionByName(_team_delta(fresh, 1)).groupBy("team_id").agg(
@@ -86,7 +98,8 @@ class ProfileStream:
             self.store.write(TEAMS_TABLE, merged, version)
         if version not in self.store.versions(PROFILE_TABLE):
             kept = previous.join(keys, "user_id", "left_anti")
-            self.store.write(PROFILE_TABLE, kept.unionByName(fresh.select(*PROFILE_COLUMNS)), version)
+            merged = kept.unionByName(fresh.select(*PROFILE_COLUMNS)).withColumn("bucket", bucket_of("user_id"))
+            self.store.write_buckets(PROFILE_TABLE, merged, version)
         fresh.unpersist()
         touched.unpersist()
         measures.unpersist()
@@ -109,8 +122,9 @@ class ProfileStream:
 def stream_profile(spark: SparkSession, data_dir: str, source_folders: dict[str, str], store: TableStore,
                    checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Consume the click-log folders and return the stored, upserted profile."""
-    ProfileStream(spark, data_dir, store).run(source_folders, checkpoint, files_per_batch)
-    return store.read(PROFILE_TABLE)
+    stream = ProfileStream(spark, data_dir, store)
+    stream.run(source_folders, checkpoint, files_per_batch)
+    return stream.stored()
 
 
 def stream_team_click_totals(spark: SparkSession, data_dir: str, source_folders: dict[str, str], store: TableStore,

@@ -3,7 +3,8 @@
 The rollup is a streaming aggregation on ``user_id``: Spark keeps the running sums and
 counts in the checkpoint's state store, and in update mode each micro-batch emits the new
 totals of the players it touched. Those rows are upserted into the stored result table,
-whose version number is the batch number, so a replayed batch is skipped.
+which is split into hash buckets of players: a batch rewrites only the buckets it touches,
+as a version numbered after the batch, so a replayed batch is skipped.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playerpulse.operators import rollups
 from playerpulse.sources.store import TableStore
@@ -21,19 +23,35 @@ ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "game_clicks": rollups.game_rollup,
     "ad_clicks": rollups.ad_rollup,
 }
+BUCKETS = 32
 
 
-def upsert(store: TableStore, table: str, updates: DataFrame, batch_id: int, key: str = "user_id") -> None:
-    """Replace the rows of the keys in ``updates`` and add new keys, as version batch_id + 1."""
+def bucket_of(key: str, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def upsert(store: TableStore, table: str, updates: DataFrame, batch_id: int, key: str = "user_id",
+           buckets: int = BUCKETS) -> None:
+    """Replace the rows of the keys in ``updates`` and add new keys, rewriting only the
+    buckets those keys fall in, as version batch_id + 1."""
     version = batch_id + 1
-    updates = materialise(updates)
+    updates = materialise(updates.withColumn("bucket", bucket_of(key, buckets)))
     if version not in store.versions(table):
-        previous = store.read_before(table, version)
-        merged = updates if previous is None else previous.join(updates.select(key), key, "left_anti").unionByName(updates)
-        store.write(table, merged, version)
+        touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
+        schema = updates.drop("bucket").schema
+        previous = store.read_buckets(table, schema, touched, before=version)
+        merged = updates
+        if previous is not None:
+            kept = previous.join(updates.select(key), key, "left_anti").withColumn("bucket", bucket_of(key, buckets))
+            merged = kept.unionByName(updates)
+        store.write_buckets(table, merged, version)
     updates.unpersist()
 
 
+def stored_rollup(store: TableStore, table: str, schema) -> DataFrame | None:
+    return store.read_buckets(table, schema)
+
+
 def stream_rollup(
     spark: SparkSession,
     log: str,
@@ -54,4 +72,4 @@ def stream_rollup(
         .start()
     )
     run_to_end(query)
-    return store.read(table)
+    return store.read_buckets(table, agg.schema)

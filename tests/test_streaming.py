@@ -57,11 +57,11 @@ def test_stream_equals_batch_after_resume_and_replay(spark, scratch, monkeypatch
     assert sorted(map(tuple, first.collect()), key=str) == _batch(spark, chunks[:2])
 
     # Stop right after the sink committed a batch, before the stream recorded it as done.
-    original = TableStore.write
+    original = TableStore.write_buckets
     state = {"failed": False}
 
-    def stop_after_write(self, name, df, version=None):
-        out = original(self, name, df, version)
+    def stop_after_write(self, name, df, version, bucket_col="bucket"):
+        out = original(self, name, df, version, bucket_col)
         if not state["failed"]:
             state["failed"] = True
             raise RuntimeError("made-up stop after the sink write")
@@ -69,12 +69,12 @@ def test_stream_equals_batch_after_resume_and_replay(spark, scratch, monkeypatch
 
     for i, c in enumerate(chunks[2:], start=2):
         _write(src, i, c)
-    monkeypatch.setattr(TableStore, "write", stop_after_write)
+    monkeypatch.setattr(TableStore, "write_buckets", stop_after_write)
     try:
         stream_rollup(spark, "game_clicks", src, store, ckpt)
     except Exception:
         pass
-    monkeypatch.setattr(TableStore, "write", original)
+    monkeypatch.setattr(TableStore, "write_buckets", original)
     assert state["failed"]
     final = stream_rollup(spark, "game_clicks", src, store, ckpt)
     assert sorted(map(tuple, final.collect()), key=str) == _batch(spark, chunks)
