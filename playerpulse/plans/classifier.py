@@ -35,6 +35,7 @@ def split(modelling: DataFrame, seed: int = SPLIT_SEED, test_size: float = TEST_
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every modelling row with whether it is held out for testing (seeded 70/30 split)."""
     return split(modelling_frame(spark, data_dir)).select("user_id", LABEL, "is_test")
 
 
@@ -75,18 +76,22 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the hit-rate classifier on its held-out rows."""
     return evaluation.accuracy(_scored(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows per (actual, predicted) class, zero cells included."""
     return evaluation.confusion_matrix(_scored(spark, data_dir))
 
 
 def binary_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false negatives and positives on the held-out rows, class 1 positive."""
     return evaluation.binary_counts(_scored(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with accuracy and macro and weighted means."""
     return evaluation.classification_report(_scored(spark, data_dir))
 
 

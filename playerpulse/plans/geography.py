@@ -27,6 +27,7 @@ def _located(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map coordinates of each located profile row, from its country's gazetteer point."""
     return _located(spark, data_dir).select("user_id", "country", "latitude", "longitude")
 
 

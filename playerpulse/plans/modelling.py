@@ -196,6 +196,7 @@ def build_hit_rate_threshold(profile: DataFrame, fixed: float = HIT_RATE_THRESHO
 
 
 def hit_rate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average hit rate as a data-derived class threshold, beside the fixed one."""
     return build_hit_rate_threshold(profile_of(spark, data_dir))
 
 
@@ -225,4 +226,5 @@ def build_balanced(modelling: DataFrame, seed: int = 123) -> DataFrame:
 
 
 def balanced_modelling_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling set with the smaller hit-rate class oversampled to the size of the larger."""
     return build_balanced(modelling_frame(spark, data_dir))

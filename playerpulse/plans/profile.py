@@ -99,19 +99,23 @@ def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_session_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's first recorded session (smallest seq), whose team and platform the profile uses."""
     t = load_game_tables(spark, data_dir)
     return rollups.first_session_per_user(t.user_sessions)
 
 
 def purchase_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player spend and purchase count from the purchase log."""
     return rollups.purchase_rollup(load_game_tables(spark, data_dir).buy_clicks)
 
 
 def game_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player hits and game clicks from the game click log."""
     return rollups.game_rollup(load_game_tables(spark, data_dir).game_clicks)
 
 
 def ad_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player count of advertisement clicks."""
     return rollups.ad_rollup(load_game_tables(spark, data_dir).ad_clicks)
 
 
@@ -141,6 +145,7 @@ def build_team_user_count(t: GameTables) -> DataFrame:
 
 
 def team_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members per team from players' first sessions, empty teams included."""
     return build_team_user_count(load_game_tables(spark, data_dir))
 
 
@@ -160,4 +165,5 @@ def build_users_only_in_logs(t: GameTables) -> DataFrame:
 
 
 def users_only_in_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who play or pay without a registration record, and the logs they appear in."""
     return build_users_only_in_logs(load_game_tables(spark, data_dir))

@@ -37,6 +37,7 @@ def build_most_active_teams(profile: DataFrame) -> DataFrame:
 
 
 def team_click_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile rows and summed total clicks of every team, the placeholder team included."""
     return build_team_click_totals(profile_of(spark, data_dir))
 
 
