@@ -101,12 +101,15 @@ class TableStore:
         return reader.parquet(*[parts[b] for b in sorted(parts)])
 
     # -- bucketed tables: a version holds only the buckets it rewrote
-    def write_buckets(self, name: str, df: DataFrame, version: int, bucket_col: str = "bucket") -> int:
+    def write_buckets(self, name: str, df: DataFrame, version: int, bucket_col: str = "bucket",
+                      full: bool = False) -> int:
         """Commit ``df``, which holds every row of the buckets it touches, as ``version``,
-        laid out by ``bucket_col``. An already committed version is left alone."""
+        laid out by ``bucket_col``. A ``full`` version holds the whole table, so readers need
+        not look at older versions. An already committed version is left alone."""
         if version in self._committed(name):
             return version
-        target = f"{self.root}/{name}/v{version:012d}.{uuid.uuid4().hex[:12]}"
+        kind = "full." if full else ""
+        target = f"{self.root}/{name}/v{version:012d}.{kind}{uuid.uuid4().hex[:12]}"
         df.repartition(bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(target)
         return version
 
@@ -127,7 +130,7 @@ class TableStore:
                 b = int(child.split("=", 1)[1])
                 if (wanted is None or b in wanted) and b not in found:
                     found[b] = f"{folder}/{child}"
-            if wanted is not None and wanted <= set(found):
+            if (wanted is not None and wanted <= set(found)) or ".full." in folder.rsplit("/", 1)[-1]:
                 break
         return found
 

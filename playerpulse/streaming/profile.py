@@ -22,7 +22,7 @@ from playerpulse.plans.teams import build_team_click_totals
 from playerpulse.sources.store import TableStore
 from playerpulse.sources.tables import load_game_tables
 from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, materialise, run_to_end
-from playerpulse.streaming.rollups import bucket_of
+from playerpulse.streaming.rollups import COMPACT_EVERY, bucket_of
 
 LOGS = ("buy_clicks", "game_clicks", "ad_clicks")
 PROFILE_TABLE = "streaming_user_profile"
@@ -62,7 +62,7 @@ class ProfileStream:
         base = self._base()
         if self.team_totals and 0 not in self.store.versions(TEAMS_TABLE):
             self.store.write(TEAMS_TABLE, build_team_click_totals(base), 0)
-        self.store.write_buckets(PROFILE_TABLE, base.withColumn("bucket", bucket_of("user_id")), 0)
+        self.store.write_buckets(PROFILE_TABLE, base.withColumn("bucket", bucket_of("user_id")), 0, full=True)
 
     def stored(self) -> DataFrame:
         return self.store.read_buckets(PROFILE_TABLE, self.schema)
@@ -77,7 +77,8 @@ class ProfileStream:
             return
         touched = rollups.measures_to_rollups(measures).persist()
         keys = touched.select("user_id")
-        buckets = [r[0] for r in keys.select(bucket_of("user_id")).distinct().collect()]
+        full = version % COMPACT_EVERY == 0
+        buckets = None if full else [r[0] for r in keys.select(bucket_of("user_id")).distinct().collect()]
         activity = self.first.join(keys, "user_id", "right").join(touched, "user_id")
         users = self.tables.users.join(keys, "user_id", "left_semi")
         fresh = self._profile_rows(activity, users).persist()
@@ -99,7 +100,7 @@ class ProfileStream:
         if version not in self.store.versions(PROFILE_TABLE):
             kept = previous.join(keys, "user_id", "left_anti")
             merged = kept.unionByName(fresh.select(*PROFILE_COLUMNS)).withColumn("bucket", bucket_of("user_id"))
-            self.store.write_buckets(PROFILE_TABLE, merged, version)
+            self.store.write_buckets(PROFILE_TABLE, merged, version, full=full)
         fresh.unpersist()
         touched.unpersist()
         measures.unpersist()

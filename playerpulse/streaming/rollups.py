@@ -24,6 +24,9 @@ ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "ad_clicks": rollups.ad_rollup,
 }
 BUCKETS = 32
+# Every this many batches the sink writes the whole table once, so readers never scan more
+# than this many versions to find each bucket.
+COMPACT_EVERY = 20
 
 
 def bucket_of(key: str, buckets: int = BUCKETS) -> F.Column:
@@ -37,14 +40,15 @@ def upsert(store: TableStore, table: str, updates: DataFrame, batch_id: int, key
     version = batch_id + 1
     updates = materialise(updates.withColumn("bucket", bucket_of(key, buckets)))
     if version not in store.versions(table):
-        touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
+        full = version % COMPACT_EVERY == 0
+        touched = None if full else [r["bucket"] for r in updates.select("bucket").distinct().collect()]
         schema = updates.drop("bucket").schema
         previous = store.read_buckets(table, schema, touched, before=version)
         merged = updates
         if previous is not None:
             kept = previous.join(updates.select(key), key, "left_anti").withColumn("bucket", bucket_of(key, buckets))
             merged = kept.unionByName(updates)
-        store.write_buckets(table, merged, version)
+        store.write_buckets(table, merged, version, full=full)
     updates.unpersist()
 
 

@@ -60,8 +60,8 @@ def test_stream_equals_batch_after_resume_and_replay(spark, scratch, monkeypatch
     original = TableStore.write_buckets
     state = {"failed": False}
 
-    def stop_after_write(self, name, df, version, bucket_col="bucket"):
-        out = original(self, name, df, version, bucket_col)
+    def stop_after_write(self, name, df, version, **options):
+        out = original(self, name, df, version, **options)
         if not state["failed"]:
             state["failed"] = True
             raise RuntimeError("made-up stop after the sink write")
