@@ -13,24 +13,17 @@ def accuracy(scored: DataFrame, actual: str = "actual", predicted: str = "predic
     ).withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("test_rows").cast("double")))
 
 
-def _labels(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
-    return scored.select(F.col(actual).alias("label")).union(scored.select(F.col(predicted))).distinct()
-
-
 def confusion_matrix(scored: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
-    """Counts per (actual, predicted) over every pair of labels seen, zero cells included."""
-    labels = _labels(scored, actual, predicted)
-    counts = scored.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
-        F.count("*").alias("rows")
-    )
-    # Every label pairs with every label: collect the handful of distinct labels (a class
-    # count, not a row count) and spell the grid out.
-    values = sorted(r["label"] for r in labels.collect() if r["label"] is not None)
-    spark = scored.sparkSession
-    grid = spark.createDataFrame([(a, p) for a in values for p in values], "actual int, predicted int")
-    return grid.join(F.broadcast(counts), ["actual", "predicted"], "left").select(
-        "actual", "predicted", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
-    )
+    """Counts per (actual, predicted) over every pair of labels seen, zero cells included.
+
+    One grouped pass counts the cells; there are at most (number of classes)^2 of them, so
+    they are read back and the full label grid, zero cells included, is spelled out from them.
+    """
+    cells = scored.groupBy(F.col(actual).alias("a"), F.col(predicted).alias("p")).agg(F.count("*").alias("n")).collect()
+    found = {(r["a"], r["p"]): r["n"] for r in cells}
+    labels = sorted({x for a, p in found for x in (a, p) if x is not None})
+    grid = [(a, p, int(found.get((a, p), 0))) for a in labels for p in labels]
+    return scored.sparkSession.createDataFrame(grid, "actual int, predicted int, rows long")
 
 
 def binary_counts(scored: DataFrame, actual: str = "actual", predicted: str = "predicted",
@@ -46,6 +39,7 @@ def classification_report(scored: DataFrame, actual: str = "actual", predicted:
     """Per-class precision, recall, F1 and support, then accuracy, macro and weighted means.
     An empty denominator gives 0."""
     cm = confusion_matrix(scored, actual, predicted)
+    # Everything below works on the small confusion table, never on the scored rows again.
     per_class = (
         cm.groupBy(F.col("actual").alias("label")).agg(
             F.sum("rows").alias("support"),
@@ -64,13 +58,17 @@ def classification_report(scored: DataFrame, actual: str = "actual", predicted:
     ).withColumn(
         "f1",
         F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")), zero),
-    ).select("label", "precision", "recall", "f1", "support").persist()
-    acc = accuracy(scored, actual, predicted).select(
+    ).select("label", "precision", "recall", "f1", "support")
+    totals = cm.agg(
+        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("rows")).otherwise(0)).alias("correct"),
+        F.sum("rows").alias("test_rows"),
+    ).withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("test_rows").cast("double")))
+    acc = totals.select(
         F.lit("accuracy").alias("label"),
         F.coalesce("accuracy", zero).alias("precision"),
         F.coalesce("accuracy", zero).alias("recall"),
         F.coalesce("accuracy", zero).alias("f1"),
-        F.col("test_rows").alias("support"),
+        F.coalesce(F.col("test_rows"), F.lit(0)).cast("long").alias("support"),
     )
     macro = per_class.agg(
         F.lit("macro avg").alias("label"), F.avg("precision").alias("precision"),
