@@ -13,15 +13,15 @@ def global_row_number(df: DataFrame, order: list[Column], partitions: int | None
     """Add ``name``: the row's 0-based position in ``order`` over the whole frame.
 
     Rows are range-partitioned on the order (Spark samples the boundaries, so partitions are
-    even) and sorted within each partition; a row's position inside its partition is read from
+    even; adaptive execution may merge neighbouring ones, which keeps the order) and sorted
+    within each partition; a row's position inside its partition is read from
     ``monotonically_increasing_id``, and each partition's offset from the sizes of the
     partitions before it (one small row per partition). The order must be total, for
     example by ending with a unique key, for the numbering to be the same on every run.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     placed = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_id"), ROW_BITS))
