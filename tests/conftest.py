@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from playerpulse.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -21,6 +19,8 @@ def scratch():
 
 @pytest.fixture(scope="session")
 def spark(scratch):
+    from playerpulse.session import build_session
+
     session = build_session(
         app_name="playerpulse-tests",
         master="local[8]",

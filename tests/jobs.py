@@ -1,48 +1,5 @@
 """The library's jobs by name, for tests that run them all."""
 
-from playerpulse.plans import chat, classifier, geography, modelling, profile, refresh, segments, statistics, teams
+from playerpulse.catalog import JOBS
 
-JOBS = {
-    "user_profile": profile.user_profile,
-    "first_session_per_user": profile.first_session_per_user,
-    "purchase_rollup": profile.purchase_rollup,
-    "game_rollup": profile.game_rollup,
-    "ad_rollup": profile.ad_rollup,
-    "team_user_count": profile.team_user_count,
-    "users_only_in_logs": profile.users_only_in_logs,
-    "modelling_set": modelling.modelling_set,
-    "category_codes": modelling.category_codes_job,
-    "inactive_users": modelling.inactive_users,
-    "hit_rate_fences": modelling.hit_rate_fences,
-    "hit_rate_box_outliers": modelling.hit_rate_box_outliers,
-    "class_balance": modelling.class_balance,
-    "naive_bayes_model": classifier.naive_bayes_model,
-    "naive_bayes_scores": classifier.naive_bayes_scores,
-    "kmeans_assign": segments.kmeans_assign,
-    "kmeans_cost": segments.kmeans_cost,
-    "segment_summary": segments.segment_summary,
-    "platform_share": statistics.platform_share,
-    "platform_means": statistics.platform_means,
-    "platform_engagement": statistics.platform_engagement,
-    "describe_profile": statistics.describe_profile,
-    "describe_modelling_set": statistics.describe_modelling_set,
-    "profile_correlations": statistics.profile_correlations,
-    "platform_box_stats": statistics.platform_box_stats,
-    "profile_null_audit": statistics.profile_null_audit,
-    "raw_null_audit": statistics.raw_null_audit,
-    "hit_rate_threshold": modelling.hit_rate_threshold,
-    "team_click_totals": teams.team_click_totals,
-    "most_active_teams": teams.most_active_teams,
-    "team_engagement_summary": teams.team_engagement_summary,
-    "user_coordinates": geography.user_coordinates,
-    "user_geo_distribution": geography.user_geo_distribution,
-    "geo_grid_distribution": geography.geo_grid_distribution,
-    "chat_rejects": chat.chat_rejects,
-    "chat_graph_vertices": chat.chat_graph_vertices,
-    "chat_graph_edges": chat.chat_graph_edges,
-    "team_chat_paths": chat.team_chat_paths,
-    "top_team_chat_paths": chat.top_team_chat_paths,
-    "unique_key_violations": chat.unique_key_violations,
-    "engagement_refresh": refresh.engagement_refresh,
-    "team_chat_activity": chat.team_chat_activity,
-}
+__all__ = ["JOBS"]
