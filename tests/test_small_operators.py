@@ -1,6 +1,5 @@
 """Column expressions and small cleaning operators."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
