@@ -88,3 +88,16 @@ def test_segment_summary_counts_every_row(spark, sf001):
     summary = segments.segment_summary(spark, sf001).collect()
     assert [r["cluster"] for r in summary] == [0, 1, 2]
     assert sum(r["points"] for r in summary) == modelling.modelling_frame(spark, sf001).count()
+
+
+def test_fitted_parameters_are_stored(spark, sf001):
+    from playerpulse.sources.store import default_store
+
+    preds = classifier.hit_rate_classifier(spark, sf001).count()
+    seg = segments.player_segments(spark, sf001).collect()
+    store = default_store(spark, sf001)
+    params = store.read("hit_rate_classifier_model")
+    assert preds > 0 and params.count() == len(classifier.FEATURES) * params.select("label").distinct().count()
+    centres = sorted((r["center_buy"], r["center_ad"]) for r in store.read("player_segment_centres").collect())
+    used = {(r["center_buy"], r["center_ad"]) for r in seg}
+    assert len(centres) == 3 and used <= set(centres)
