@@ -15,6 +15,8 @@ from playerpulse.sources.store import TableStore, default_store
 
 SLOTS = 4096
 MAP = "slot_map"
+#: How far above the average, as a share, a shard may stay when the map is edited.
+SLACK = 0.01
 
 
 def slot_of(key: Column) -> Column:
@@ -25,7 +27,7 @@ def edited_map(loads: DataFrame, shards: int, current: DataFrame | None = None)
     """``slot, shard, bytes`` for the slot ``loads (slot, bytes)``.
 
     Slots are visited by falling size. One without a shard goes to the lightest shard; one that has a
-    shard in ``current (slot, shard)`` moves there only from a shard above the average, and only if that
+    shard in ``current (slot, shard)`` moves there only from a shard clearly above the average, and only if that
     leaves the two shards closer together.
     The fold runs over the fixed number of slots, whatever the size of the data.
     """
@@ -43,7 +45,7 @@ def edited_map(loads: DataFrame, shards: int, current: DataFrame | None = None)
         held = state["sums"]
         lightest = (F.array_position(held, F.array_min(held)) - 1).cast("int")
         own = F.get(held, s["shard"])
-        stays = (s["shard"] >= 0) & ((own <= F.array_min(held) - s["order"]) | (own * shards <= F.col("total")))
+        stays = (s["shard"] >= 0) & ((own <= F.array_min(held) - s["order"]) | (own * shards <= F.col("total") * (1 + SLACK)))
         shard = F.when(stays, s["shard"]).otherwise(lightest)
         moved = F.transform(held, lambda total, k: total - F.when((k == shard) & ~stays, s["order"]).otherwise(0)
                             + F.when((k == s["shard"]) & ~stays, s["order"]).otherwise(0))
