@@ -68,7 +68,8 @@ def fit(df: DataFrame, features: list[str], label: str) -> GaussianNB:
     if not classes or not overall:
         raise ValueError("naive Bayes needs at least one labelled training row")
     total = overall[0]["_n"]
-    epsilon = VAR_SMOOTHING * max((overall[0][f"v{i}"] or 0.0) for i in range(len(features)))
+    # With every feature constant there is no variance to scale by, and the classes differ by their priors alone.
+    epsilon = VAR_SMOOTHING * (max((overall[0][f"v{i}"] or 0.0) for i in range(len(features))) or 1.0)
     labels = tuple(int(r[label]) for r in classes)
     priors = {int(r[label]): r["_n"] / total for r in classes}
     means = {(int(r[label]), f): r[f"m{i}"] for r in classes for i, f in enumerate(features)}

@@ -31,7 +31,7 @@ def _ts_missing(ts: Column) -> Column:
 def _ids_valid(source: str) -> Column:
     cond = F.lit(True)
     for c in ID_COLUMNS[source]:
-        cond = cond & is_id_text(F.col(c))
+        cond = cond & id_from_text(F.col(c)).isNotNull()
     return cond
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playerpulse.operators.ranking import global_row_number
 
 
 def category_codes(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -14,44 +15,25 @@ def category_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     column's distinct values in code-point order (Spark compares strings by UTF-8 bytes,
     which orders like code points; case and white space matter).
 
-    Only the distinct values are ranked, partitioned by column, so the ranking never sees
-    more rows than there are categories.
+    The distinct values are numbered across all columns in one distributed ranking; a column's
+    first number is then taken off.
     """
     values = reduce(
         DataFrame.unionByName,
         [df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")).distinct()
          for c in columns],
     )
-    order = Window.partitionBy("column_name").orderBy("value")
-    return values.select(
-        "column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("code")
+    order = [F.col("column_name").asc(), F.asc_nulls_first("value")]
+    numbered = global_row_number(values, order, name="place")
+    first = numbered.groupBy("column_name").agg(F.min("place").alias("first"))
+    return numbered.join(first, "column_name").select(
+        "column_name", "value", (F.col("place") - F.col("first")).cast("int").alias("code")
     )
 
 
-# Code tables up to this many entries are applied as literal maps; larger ones by a join.
-MAX_LITERAL_CODES = 10_000
-
-
 def apply_codes(df: DataFrame, codes: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add one code column per ``{source_column: code_column}``.
-
-    A code table has one row per category, so it is read back (after checking it has at most
-    ``MAX_LITERAL_CODES`` rows) and applied as a literal map inside the projection, with no
-    join. A larger table is joined instead, and adaptive execution broadcasts it when its
-    measured size allows.
-    """
-    wanted = codes.where(F.col("column_name").isin(list(columns)))
-    rows = wanted.limit(MAX_LITERAL_CODES + 1).collect()
-    if len(rows) <= MAX_LITERAL_CODES:
-        out = df
-        for source, target in columns.items():
-            pairs = [(r["value"], r["code"]) for r in rows if r["column_name"] == source]
-            if not pairs:
-                out = out.withColumn(target, F.lit(None).cast("int"))
-                continue
-            lookup = F.create_map(*[x for v, c in pairs for x in (F.lit(v), F.lit(c))])
-            out = out.withColumn(target, F.try_element_at(lookup, F.col(source).cast("string")).cast("int"))
-        return out
+    """Add one code column per ``{source_column: code_column}`` by joining the code table, which
+    adaptive execution broadcasts when its measured size allows."""
     out = df
     for source, target in columns.items():
         lookup = codes.where(F.col("column_name") == source).select(

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,16 +103,16 @@ def _tag_models(models: dict[str, Centres], names: list[str]) -> Column:
 
 def lloyd(points: DataFrame, models: dict[str, Centres], max_iter: int = 10) -> dict[str, Centres]:
     """Advance every model by up to ``max_iter`` centre updates; a model stops once its
-    centres no longer move. ``points`` must have columns x, y, w."""
+    centres no longer move. ``points`` must have columns x, y, w
+    and is read once per round, so callers persist it."""
     current = {m: list(c) for m, c in models.items()}
     active = set(current)
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(max_iter):
         if not active:
             break
         names = sorted(active)
         sums = (
-            cached.select("x", "y", "w", F.explode(_tag_models(current, names)).alias("t"))
+            points.select("x", "y", "w", F.explode(_tag_models(current, names)).alias("t"))
             .groupBy(F.col("t.model").alias("model"), F.col("t.near.cluster").alias("cluster"))
             .agg(F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"),
                  F.sum(F.col("w") * F.col("y")).alias("sy"))
@@ -128,7 +127,6 @@ def lloyd(points: DataFrame, models: dict[str, Centres], max_iter: int = 10) ->
             updated[r["model"]][r["cluster"]] = new
         current.update(updated)
         active = moved
-    cached.unpersist()
     return current
 
 

@@ -2,10 +2,8 @@
 
 Exact quantiles interpolate linearly between order statistics (1, 2, 4, 10 give 1.75 and
 5.5 for the quartiles). ``exact_quantiles`` computes them as a distributed job that never
-holds a group's values in one task: values are counted per distinct value, range-partitioned
-in (group, value) order, given global cumulative counts through per-partition offsets, and
-the order statistics each quantile needs are picked out by an equi-join on the group with a
-small table of target ranks. ``quantiles`` is the aggregate-expression form: exact through
+holds a group's values in one task: a sketch narrows down where each order statistic lies, and
+only the values in that range are counted one by one. ``quantiles`` is the aggregate-expression form: exact through
 Spark's ``percentile`` (a map of distinct values per group, for bounded domains) or, with
 ``approx=True``, ``percentile_approx``, a bounded-memory sketch whose rank error is at most
 ``n / accuracy``.
@@ -13,6 +11,8 @@ Spark's ``percentile`` (a map of distinct values per group, for bounded domains)
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,81 +51,42 @@ def outside(col: str | Column, lower: float | None, upper: float | None) -> Colu
     return (c < F.lit(lower)) | (c > F.lit(upper))
 
 
-# Up to this many distinct (group, value) pairs, exact quantiles use Spark's ``percentile``
-# over value counts, which holds a group's distinct values in one task's memory.
-MAX_DISTINCT_IN_MEMORY = 2_000_000
-
-
-def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
-                    partitions: int | None = None, max_in_memory: int = MAX_DISTINCT_IN_MEMORY) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group: rows (by..., p, quantile), nulls skipped.
 
-    Values are first counted per distinct value (partial aggregation, so a value held by a
-    third of all rows is one row per partition). When there are at most ``max_in_memory``
-    distinct pairs, ``percentile`` with the counts as frequencies finishes in one stage.
-    Beyond that the order statistics are found by a distributed job whose only single-task
-    steps run over one row per range partition or per group. Groups without a value give no
-    rows.
+    A sketch gives, for every wanted rank, a narrow range of values that must hold it. Values
+    inside the range are counted one by one, those below it together, and a running count finds
+    the order statistics. Groups without a value give no rows.
     """
-    by = list(by or [])
-    keys = by or ["_g"]
+    keys = list(by or []) or ["_g"]
     v = F.col(value).cast("double")
-    base = df.where(v.isNotNull())
-    if not by:
-        base = base.withColumn("_g", F.lit(0))
-    counts = base.groupBy(*keys, v.alias("_v")).agg(F.count("*").alias("_w")).persist()
-    if counts.limit(max_in_memory + 1).count() <= max_in_memory:
-        arr = F.array(*[F.lit(float(p)) for p in probs])
-        grouped = counts.groupBy(*keys).agg(F.percentile("_v", arr, F.col("_w")).alias("_q"))
-        pairs = F.arrays_zip(arr.alias("p"), F.col("_q").alias("quantile"))
-        result = grouped.select(*keys, F.explode(pairs).alias("_pq")).select(
-            *keys, F.col("_pq.p").alias("p"), F.col("_pq.quantile").alias("quantile")
-        )
-        return result.drop("_g") if not by else result
-    return _distributed_quantiles(counts, keys, probs, by, partitions)
-
-
-def _distributed_quantiles(counts: DataFrame, keys: list[str], probs: list[float], by: list[str],
-                           partitions: int | None) -> DataFrame:
-    n_parts = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
-    placed = counts.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
-    running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.withColumn("_cum", F.sum("_w").over(running))
-    sizes = placed.groupBy("_part").agg(F.sum("_w").alias("_size"))
-    # One row per range partition.
-    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_off"))
-    ranked = placed.join(F.broadcast(offsets), "_part").select(
-        *keys, "_v", "_w", (F.col("_off") + F.col("_cum")).alias("_end")
-    )
-    # One row per group: its first global rank and its size.
-    groups = ranked.groupBy(*keys).agg(
-        F.min(F.col("_end") - F.col("_w")).alias("_base"), F.sum("_w").alias("_n")
-    )
-    wanted = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
-    targets = groups.select(*keys, "_base", "_n", wanted).withColumn(
-        "_k", F.col("p") * (F.col("_n") - 1)
-    ).select(
-        *keys, "p",
-        (F.col("_k") - F.floor("_k")).alias("_frac"),
-        F.explode(F.array(
-            F.struct(F.lit("lo").alias("side"), (F.col("_base") + F.floor("_k") + 1).alias("rank")),
-            F.struct(F.lit("hi").alias("side"), (F.col("_base") + F.ceil("_k") + 1).alias("rank")),
-        )).alias("t"),
-    )
-    # Targets are 2 x len(probs) rows per group, and groups are few (columns, platforms).
-    hit = ranked.join(F.broadcast(targets), keys).where(
-        (F.col("_end") - F.col("_w") < F.col("t.rank")) & (F.col("t.rank") <= F.col("_end"))
-    )
-    picked = hit.groupBy(*keys, "p").agg(
-        F.max(F.when(F.col("t.side") == "lo", F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("t.side") == "hi", F.col("_v"))).alias("_hi"),
-        F.max("_frac").alias("_frac"),
-    )
-    result = picked.select(
-        *keys, "p", (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("quantile")
-    )
-    return result.drop("_g") if not by else result
+    base = df.where(v.isNotNull()).select(*(by or [F.lit(0).alias("_g")]), v.alias("_v"))
+    margin = 3.0 / APPROX_ACCURACY
+    ends = [float(min(max(p + side * margin, 0.0), 1.0)) for p in probs for side in (-1, 1)]
+    sketch = base.groupBy(*keys).agg(
+        F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", F.array(*map(F.lit, ends)), APPROX_ACCURACY).alias("_ends"))
+    # In a small group the margin is less than a few ranks, and all its values are counted.
+    small = F.col("_n") * margin < 3
+    ranges = F.array(*[
+        F.struct(F.lit(float(p)).alias("p"),
+                 F.when(small | F.lit(ends[2 * i] == 0.0), F.col("_min")).otherwise(F.col("_ends")[2 * i]).alias("low"),
+                 F.when(small | F.lit(ends[2 * i + 1] == 1.0), F.col("_max")).otherwise(F.col("_ends")[2 * i + 1]).alias("high"))
+        for i, p in enumerate(probs)])
+    wanted = sketch.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_n", ranges.alias("_ranges"))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    spread = base.join(wanted, same).select(*keys, "_n", "_v", F.explode("_ranges").alias("_r")).where("_v <= _r.high")
+    counts = spread.groupBy(*keys, "_n", F.col("_r.p").alias("p"), F.when(F.col("_v") >= F.col("_r.low"), F.col("_v")).alias("_v")).agg(
+        F.count("*").alias("_w"))
+    running = Window.partitionBy(*keys, "p").orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.withColumns({"_end": F.sum("_w").over(running), "_k": F.col("p") * (F.col("_n") - 1)})
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_w") <= rank) & (rank < F.col("_end")), F.col("_v")))
+
+    picked = placed.groupBy(*keys, "p").agg(
+        at(F.floor("_k")).alias("_lo"), at(F.ceil("_k")).alias("_hi"), F.max(F.col("_k") - F.floor("_k")).alias("_part"))
+    return picked.select(*(by or []), "p", (F.col("_lo") + F.col("_part") * (F.col("_hi") - F.col("_lo"))).alias("quantile"))
 
 
 def quantile_columns(quantiles_long: DataFrame, by: list[str], probs: dict[float, str]) -> DataFrame:

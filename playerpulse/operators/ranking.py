@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playerpulse.session import cut
+
 ROW_BITS = 33  # monotonically_increasing_id keeps the row's position in its lowest 33 bits
 
 
@@ -16,11 +18,12 @@ def global_row_number(df: DataFrame, order: list[Column], partitions: int | None
     even; adaptive execution may merge neighbouring ones, which keeps the order) and sorted
     within each partition; a row's position inside its partition is read from
     ``monotonically_increasing_id``, and each partition's offset from the sizes of the
-    partitions before it (one small row per partition). The order must be total, for
+    partitions before it (one small row per partition). The placed rows are stored once, so both
+    uses see the same partitions. The order must be total, for
     example by ending with a unique key, for the numbering to be the same on every run.
     """
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    placed = (
+    placed = cut(
         ranged
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())

@@ -26,12 +26,14 @@ def first_by_hash(
     seed: int,
     key_cols: list[str],
     fraction: float | None = None,
+    inexact: tuple[str, ...] = ("price_sum",),
 ) -> DataFrame:
     """Add ``selected``: true for exactly ``count`` rows (or ``ceil(fraction * n)``).
 
-    ``_rank`` is the row's 1-based position in seeded-hash order.
+    ``_rank`` is the row's 1-based position in seeded-hash order. Columns named in ``inexact`` are
+    floating-point sums, whose last digits depend on partitioning; they do not order a key's rows.
     """
-    content = F.xxhash64(*[F.col(c) for c in df.columns])
+    content = F.xxhash64(*[F.col(c) for c in df.columns if c not in inexact])
     hashed = df.withColumns({"_h": seeded_hash(seed, key_cols), "_content": content}).withColumn(
         "_bucket", F.shiftright(F.col("_h"), 64 - BUCKET_BITS)
     )

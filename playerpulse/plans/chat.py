@@ -67,15 +67,14 @@ def chat_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_chat_paths(spark: SparkSession, data_dir: str, teams: list[int] | None = None) -> DataFrame:
     """Creator -> chat session -> team paths of a fixed list of teams."""
-    wanted = spark.createDataFrame([(int(t),) for t in (teams or PATH_TEAMS)], "team_id bigint")
-    return chat.paths(load_chat_tables(spark, data_dir).chat_create, F.broadcast(wanted))
+    wanted = spark.createDataFrame([(int(t),) for t in (PATH_TEAMS if teams is None else teams)], "team_id bigint")
+    return chat.paths(load_chat_tables(spark, data_dir).chat_create, wanted)
 
 
 def top_team_chat_paths(spark: SparkSession, data_dir: str, n: int = TOP_TEAMS) -> DataFrame:
     """Chat paths of the ``n`` most active teams of the click ranking, with each team's rank.
-    The top teams are at most ``n`` rows and are broadcast into the edge join."""
+    The top teams are at most ``n`` rows, which Spark broadcasts by their measured size."""
     top = build_most_active_teams(profile_of(spark, data_dir)).where(F.col("rank") < n).select("team_id", "rank")
-    top = F.broadcast(top)
     found = chat.paths(load_chat_tables(spark, data_dir).chat_create, top)
     return found.join(top, "team_id").select(
         "user_id", "chat_session_id", "team_id", "created_ts", "owned_ts", F.col("rank").alias("team_rank")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.operators.stats import with_share
-from playerpulse.plans.profile import profile_of
-from playerpulse.sources.tables import load_gazetteer
+from playerpulse.plans.profile import build_player_places
+from playerpulse.sources.tables import load_gazetteer, load_game_tables
 
 CELL_DEGREES = 10.0
 
@@ -23,7 +23,7 @@ def locate(profile: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
-    return locate(profile_of(spark, data_dir), load_gazetteer(spark, data_dir))
+    return locate(build_player_places(load_game_tables(spark, data_dir)), load_gazetteer(spark, data_dir))
 
 
 def user_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,15 @@ def build_user_profile(
     return assemble_profile(t.users, activity, t.teams, as_of_year, threshold)
 
 
+def build_player_places(t: GameTables) -> DataFrame:
+    """``user_id, country, platform_type`` of the profile rows of registered or session players, one row
+    for each row they have in the profile. Players known only from click logs have neither a country
+    nor a platform, so what depends on these two alone needs no click log."""
+    first = rollups.first_session_per_user(t.user_sessions).select("user_id", "team_id", "platform_type")
+    with_team = first.join(team_strength(t.teams), "team_id", "left").select("user_id", "platform_type")
+    return registrations(t.users).select("user_id", "country").join(with_team, "user_id", "full")
+
+
 def profile_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the tables in ``data_dir``, as a lazy plan."""
     return build_user_profile(load_game_tables(spark, data_dir))

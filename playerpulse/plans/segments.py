@@ -22,10 +22,14 @@ DEFAULT_CENTRES = [(0.0, 0.0), (3.0, 8.0), (10.0, 30.0)]
 
 def fit_segments(modelling: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SEED,
                  restarts: int = 1, max_rounds: int = MAX_ROUNDS) -> kmeans.Centres:
-    """Centres of the cheapest of ``restarts`` k-means runs, numbered by ascending coordinates."""
+    """Centres of the cheapest of ``restarts`` k-means runs, numbered by ascending coordinates;
+    none when there are no points."""
     points = kmeans.weighted_points(modelling, X, Y).persist(StorageLevel.MEMORY_AND_DISK)
     seeds = [seed + r for r in range(restarts)]
     starts = kmeans.seeded_starts(points, seeds, k)
+    if not starts[seed]:
+        points.unpersist()
+        return []
     models = kmeans.lloyd(points, {f"r{s}": starts[s] for s in seeds}, max_rounds)
     scores = kmeans.costs(points, models)
     best = min(models, key=lambda m: (scores[m][1], m))
@@ -65,6 +69,8 @@ def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each modelling row's segment, its centre and the distance to it; the three centres are
     stored as table ``player_segment_centres``."""
     modelling, centres = _segmented(spark, data_dir)
+    if not centres:
+        return spark.createDataFrame([], "user_id long, cluster int, center_buy double, center_ad double, distance double")
     assigned = kmeans.assign(modelling, X, Y, centres)
     cx = F.array(*[F.lit(float(c[0])) for c in centres])
     cy = F.array(*[F.lit(float(c[1])) for c in centres])
@@ -79,6 +85,8 @@ def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final segment centres with their number of players and summed distance."""
     modelling, centres = _segmented(spark, data_dir)
+    if not centres:
+        return spark.createDataFrame([], "cluster int, center_buy double, center_ad double, points long, sum_distance double")
     sizes = kmeans.assign(modelling, X, Y, centres).groupBy("cluster").agg(
         F.count("*").alias("points"), F.sum("distance").alias("sum_distance")
     )
@@ -96,6 +104,9 @@ def build_elbow(modelling: DataFrame, ks=ELBOW_KS, restarts: int = ELBOW_RESTART
     points = kmeans.weighted_points(modelling, X, Y).persist(StorageLevel.MEMORY_AND_DISK)
     seeds = [seed + r for r in range(restarts)]
     starts = kmeans.seeded_starts(points, seeds, max(ks))
+    if not starts[seed]:
+        points.unpersist()
+        return [(k, 0.0, 0.0) for k in ks]
     models = {f"k{k:02d}r{r:02d}": starts[s][:k] for k in ks for r, s in enumerate(seeds)}
     final = kmeans.lloyd(points, models, max_rounds)
     scores = kmeans.costs(points, final)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from playerpulse.operators import stats
 from playerpulse.plans.modelling import MODELLING_COLUMNS, modelling_frame
-from playerpulse.plans.profile import METRIC_COLUMNS, NUMERIC_PROFILE_COLUMNS, profile_of
+from playerpulse.plans.profile import METRIC_COLUMNS, NUMERIC_PROFILE_COLUMNS, build_player_places, profile_of
 from playerpulse.sources.schemas import SCHEMAS
-from playerpulse.sources.tables import read_raw
+from playerpulse.sources.tables import load_game_tables, read_raw
 
 BOX_METRICS = ["buy_clicks_count", "game_clicks_count", "ad_clicks_count", "hit_count"]
 
@@ -28,7 +28,7 @@ def build_platform_share(profile: DataFrame) -> DataFrame:
 
 def platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of player profiles per platform text as stored."""
-    return build_platform_share(profile_of(spark, data_dir))
+    return build_platform_share(build_player_places(load_game_tables(spark, data_dir)))
 
 
 def platform_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,3 +38,13 @@ def test_profile_scans_are_pruned_and_filtered(spark, sf001):
     assert "ReadSchema: struct<user_id:bigint,ad_id:bigint>" in text
     assert text.count("PushedFilters: [IsNotNull(user_id)]") >= 4
     assert "BroadcastHashJoin" in text
+
+
+def test_player_places_read_no_click_log(spark, sf001):
+    from playerpulse.plans import geography, statistics
+
+    for job in (geography.user_coordinates, geography.user_geo_distribution, geography.geo_grid_distribution, statistics.platform_share):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert "click_id" not in plan and "tx_id" not in plan
+        files = " ".join(job(spark, sf001).inputFiles())
+        assert "_clicks" not in files and "user_sessions" in files

@@ -16,10 +16,10 @@ values = st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(
 
 
 @SETTINGS
-@given(values, st.sampled_from([10 ** 6, 3]))
-def test_exact_quantiles_match_numpy(spark, data, limit):
+@given(values)
+def test_exact_quantiles_match_numpy(spark, data):
     df = spark.createDataFrame([(v,) for v in data], "v double").repartition(3)
-    got = {r["p"]: r["quantile"] for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], max_in_memory=limit).collect()}
+    got = {r["p"]: r["quantile"] for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9]).collect()}
     present = [v for v in data if v is not None]
     if not present:
         assert got == {}

@@ -94,7 +94,7 @@ def test_global_row_number_matches_sorting(spark):
     assert {r["k"]: r["row_number"] for r in got} == expected
 
 
-def test_exact_quantiles_both_paths_agree_with_numpy(spark):
+def test_exact_quantiles_agree_with_numpy(spark):
     import random as _r
     from playerpulse.operators.quantiles import exact_quantiles
     rng = _r.Random(8)
@@ -102,13 +102,37 @@ def test_exact_quantiles_both_paths_agree_with_numpy(spark):
     rows += [("a", 0.0)] * 700 + [("c", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.25, 0.5, 0.75]
-    for limit in (10 ** 6, 10):
-        got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "v", probs, ["g"], max_in_memory=limit).collect()}
-        assert ("c", 0.25) not in got
-        for g in "ab":
-            vals = [v for gg, v in rows if gg == g and v is not None]
-            for p in probs:
-                assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
-        whole = {r["p"]: r["quantile"] for r in exact_quantiles(df, "v", probs, max_in_memory=limit).collect()}
-        allv = [v for _, v in rows if v is not None]
-        assert [whole[p] for p in probs] == pytest.approx(list(np.quantile(allv, probs)), abs=1e-12)
+    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+    assert ("c", 0.25) not in got
+    for g in "ab":
+        vals = [v for gg, v in rows if gg == g and v is not None]
+        for p in probs:
+            assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
+    whole = {r["p"]: r["quantile"] for r in exact_quantiles(df, "v", probs).collect()}
+    allv = [v for _, v in rows if v is not None]
+    assert [whole[p] for p in probs] == pytest.approx(list(np.quantile(allv, probs)), abs=1e-12)
+
+
+def test_exact_quantiles_of_millions_of_distinct_values(spark):
+    from playerpulse.operators.quantiles import exact_quantiles
+    n, probs = 3_000_000, [0.0, 0.25, 0.5, 0.75, 1.0]
+    df = spark.range(n).selectExpr("id % 3 AS g", "pow((id * 7919) % 3000017, 1.5D) AS v")
+    ids = np.arange(n)
+    v = ((ids * 7919) % 3000017).astype(float) ** 1.5
+    whole = {r["p"]: r["quantile"] for r in exact_quantiles(df, "v", probs).collect()}
+    assert [whole[p] for p in probs] == pytest.approx(list(np.quantile(v, probs)), rel=1e-12)
+    grouped = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+    for g in range(3):
+        assert [grouped[(g, p)] for p in probs] == pytest.approx(list(np.quantile(v[ids % 3 == g], probs)), rel=1e-12)
+
+
+def test_row_numbers_do_not_depend_on_exchange_reuse(spark):
+    from pyspark.sql import functions as F
+    from playerpulse.operators.ranking import global_row_number
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(100_000).selectExpr("id", "(id * 7919) % 100003 AS v")
+        got = global_row_number(df, [F.col("v").desc()]).toPandas().sort_values("v", ascending=False)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got["row_number"].tolist() == list(range(100_000))
