@@ -15,7 +15,7 @@ from playerpulse.llm.ngram_join import similar_documents
 from playerpulse.llm.packing import pack_documents
 from playerpulse.llm.quality import good_documents
 from playerpulse.llm.secrets import without_secrets
-from playerpulse.llm.shared import shared_folder
+from playerpulse.session import shared_folder
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

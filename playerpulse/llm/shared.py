@@ -1,35 +1,14 @@
-"""Helpers the corpus operators share: lineage cuts, row-wise Arrow jobs and connected components."""
+"""Helpers the corpus operators share: row-wise Arrow jobs and connected components."""
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.session import checkpoint_dir
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that driver and executors share, as the cluster names it in ``spark.checkpoint.dir``.
-    Only a local session may go without the setting; it then gets a new folder of its own."""
-    found = checkpoint_dir(spark)
-    if not found:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        found = tempfile.mkdtemp(prefix="checkpoints-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(found)
-    return found
-
-
-def cut(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and kept in the shared folder, so that later steps neither repeat
-    it nor lose it with an executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+from playerpulse.session import cut
 
 
 def map_arrow(frame: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:

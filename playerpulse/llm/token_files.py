@@ -27,9 +27,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm.shared import map_arrow, shared_folder
+from playerpulse.llm.shared import map_arrow
 from playerpulse.llm.tokens import encoder, tokenizer_file
 from playerpulse.llm.words import chunks
+from playerpulse.session import shared_folder
 
 BLOCK = 128
 #: Share of a block's differences that must fit the packed width.
