@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.plans import chat, classifier, geography, modelling, profile, refresh, segments, statistics, teams
+from playerpulse.plans import activity, chat, classifier, geography, modelling, profile, refresh, report, segments, statistics, teams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -66,5 +66,12 @@ JOBS: dict[str, Job] = {
     "top_team_chat_paths": chat.top_team_chat_paths,
     "unique_key_violations": chat.unique_key_violations,
     "team_chat_activity": chat.team_chat_activity,
+    "chat_session_lifetimes": chat.chat_session_lifetimes,
+    "chat_influence": chat.chat_influence,
+    "daily_activity": activity.daily_activity,
+    "weekly_retention": activity.weekly_retention,
+    "play_sessions": activity.play_sessions,
+    "ad_attribution": activity.ad_attribution,
+    "study_report": report.study_report,
     "engagement_refresh": refresh.engagement_refresh,
 }

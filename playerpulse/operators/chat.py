@@ -152,3 +152,33 @@ def team_activity(create: DataFrame, join: DataFrame, leave: DataFrame) -> DataF
     return sessions.join(creators, "team_id", "left").select(
         "team_id", "chat_sessions", F.coalesce("creators", F.lit(0)).cast("long").alias("creators"), "joins", "leaves"
     )
+
+
+def session_lifetimes(create: DataFrame, join: DataFrame, leave: DataFrame) -> DataFrame:
+    """Per chat session: earliest creation and join, latest leave, participants and the seconds between
+    creation and last leave. Rows whose time text is no UTC time are ignored.
+
+    Rows are first reduced to one per session and player, so that a session that draws most of the
+    joins is shared out among many tasks.
+    """
+    time = F.when(F.col("ts").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), F.concat("ts", F.lit("Z"))).try_cast("timestamp")
+    logs = [(create, "chat_create"), (join, "chat_join"), (leave, "chat_leave")]
+    rows = reduce(DataFrame.unionByName, [
+        accepted(df, source).select("chat_session_id", "user_id", F.lit(source).alias("source"), time.alias("at")) for df, source in logs])
+
+    def at(source: str) -> Column:
+        return F.when(F.col("source") == source, F.col("at"))
+
+    players = rows.where("at is not null").groupBy("chat_session_id", "user_id").agg(
+        F.min(at("chat_create")).alias("created_at"), F.min(at("chat_join")).alias("first_join"), F.max(at("chat_leave")).alias("last_leave"))
+    return players.groupBy("chat_session_id").agg(
+        F.min("created_at").alias("created_at"), F.min("first_join").alias("first_join"), F.max("last_leave").alias("last_leave"),
+        F.count("*").alias("participants"),
+    ).withColumn("active_seconds", F.unix_seconds("last_leave") - F.unix_seconds("created_at"))
+
+
+def followers(edges: DataFrame) -> DataFrame:
+    """Distinct ``(follower, followed)``: who joined a chat session that someone else created."""
+    joined = edges.where("edge_type = 'Join'").select(F.col("src_id").alias("follower"), "dst_id").distinct()
+    created = edges.where("edge_type = 'CreatesSession'").select(F.col("src_id").alias("followed"), "dst_id").distinct()
+    return joined.join(created, "dst_id").where("follower <> followed").select("follower", "followed").distinct()

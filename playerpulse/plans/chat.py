@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.operators import chat
+from playerpulse.operators.influence import influence
 from playerpulse.plans.teams import build_most_active_teams
 from playerpulse.plans.profile import profile_of
+from playerpulse.session import cut
 from playerpulse.sources.store import TableStore, default_store
 from playerpulse.sources.tables import ChatTables, load_chat_tables, load_game_tables
 
@@ -104,3 +106,20 @@ def team_chat_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = chat.team_activity(c.chat_create, c.chat_join, c.chat_leave)
     ranks = build_most_active_teams(profile_of(spark, data_dir)).select("team_id", F.col("rank").alias("click_rank"))
     return activity.join(ranks, "team_id", "left")
+
+
+def chat_session_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each team chat session stays active, and with how many players."""
+    c = load_chat_tables(spark, data_dir)
+    return chat.session_lifetimes(c.chat_create, c.chat_join, c.chat_leave)
+
+
+def build_chat_influence(c: ChatTables) -> DataFrame:
+    players = chat.vertices(c.chat_create, c.chat_join, c.chat_leave).where("label = 'User'").select(F.col("id").alias("node"))
+    follows = cut(chat.followers(chat.edges(c.chat_create, c.chat_join, c.chat_leave)))
+    return influence(players, follows.select(F.col("follower").alias("a"), F.col("followed").alias("b"))).withColumnRenamed("node", "user_id")
+
+
+def chat_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players scored by how strongly they draw others into the team chats they create."""
+    return build_chat_influence(load_chat_tables(spark, data_dir))

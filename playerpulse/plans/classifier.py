@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.operators import bayes, evaluation
 from playerpulse.operators.sampling import first_by_hash
 from playerpulse.plans.modelling import FEATURES, modelling_frame
+from playerpulse.session import cut
 from playerpulse.sources.store import default_store
 
 LABEL = "ranking_class"
@@ -47,7 +47,7 @@ class Classified:
 
 def classify(modelling: DataFrame, features: tuple[str, ...] = FEATURES, seed: int = SPLIT_SEED) -> Classified:
     """Fit on the training rows and predict the held-out rows."""
-    rows = split(modelling, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cut(split(modelling, seed))
     model = bayes.fit(rows.where(~F.col("is_test")), list(features), LABEL)
     predictions = rows.where(F.col("is_test")).select("user_id", LABEL, model.predict().alias("prediction"))
     return Classified(model, predictions)
@@ -70,9 +70,13 @@ def hit_rate_classifier_no_leak(spark: SparkSession, data_dir: str) -> DataFrame
     return _classifier(spark, data_dir, NO_LEAK_FEATURES, "hit_rate_classifier_no_leak_model")
 
 
+def scored(modelling: DataFrame) -> DataFrame:
+    """``actual`` and ``predicted`` class of the held-out rows."""
+    return classify(modelling).predictions.select(F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"))
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = classify(modelling_frame(spark, data_dir)).predictions
-    return preds.select(F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"))
+    return scored(modelling_frame(spark, data_dir))
 
 
 def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +110,6 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every modelling row scored by the classifier fitted on all of them."""
-    rows = modelling_frame(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = modelling_frame(spark, data_dir)
     model = bayes.fit(rows, list(FEATURES), LABEL)
     return rows.select("user_id", LABEL, model.predict().alias("prediction"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from playerpulse.functions.expressions import HIT_RATE_THRESHOLD
 from playerpulse.operators import quantiles as Q
 from playerpulse.operators.encoding import apply_codes, category_codes
 from playerpulse.plans.profile import profile_of
+from playerpulse.session import cut
 from playerpulse.sources.store import default_store
 
 FILL_DEFAULTS = {
@@ -59,7 +59,6 @@ def inactive(df: DataFrame) -> F.Column:
 class Modelling:
     """Intermediate frames of one cleaning run and the fences it used."""
 
-    profile: DataFrame
     filled: DataFrame
     codes: DataFrame
     active: DataFrame
@@ -73,19 +72,19 @@ class Modelling:
 def clean(profile: DataFrame, approx: bool = False) -> Modelling:
     """Run the cleaning steps. The fences come from exact quartiles (``approx`` switches to a
     sketch) and are two numbers read back to the driver, so the outlier filter is a plain
-    literal comparison; the rows they filter are persisted first so the profile plan is
-    not computed twice."""
-    filled = fill_profile(profile).persist(StorageLevel.MEMORY_AND_DISK)
+    literal comparison. The columns that modelling uses are stored first, so the profile plan
+    runs once and nothing stays cached."""
+    filled = cut(fill_profile(profile).select("user_id", *FEATURES[:10], *CATEGORY_COLUMNS, "ranking_class"))
     codes = category_codes(filled, list(CATEGORY_COLUMNS))
     encoded = apply_codes(filled, codes, CATEGORY_COLUMNS)
-    active = encoded.where(~inactive(encoded)).persist(StorageLevel.MEMORY_AND_DISK)
+    active = cut(encoded.where(~inactive(encoded)))
     q1, q3 = Q.quartiles(active, "hit_rate", approx=approx)
     lower, upper = Q.fences(q1, q3)
     kept = active.where(~Q.outside("hit_rate", lower, upper))
     modelling = kept.where(F.col("age").isNotNull() & F.col("total_clicks").isNotNull()).select(
         *MODELLING_COLUMNS
     )
-    return Modelling(profile, filled, codes, active, q1, q3, lower, upper, modelling)
+    return Modelling(filled, codes, active, q1, q3, lower, upper, modelling)
 
 
 def modelling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +154,8 @@ def _stage_outliers(df: DataFrame, stage: str) -> DataFrame:
 def hit_rate_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit-rate box-plot outliers of the raw profile and of the modelling set."""
     m = clean(profile_of(spark, data_dir))
-    return _stage_outliers(m.profile, "profile").unionByName(_stage_outliers(m.modelling, "modelling"))
+    # Only players with game clicks have a hit rate of their own; the others' was filled in.
+    return _stage_outliers(m.filled.where("game_clicks_count > 0"), "profile").unionByName(_stage_outliers(m.modelling, "modelling"))
 
 
 def _balance(df: DataFrame, stage: str) -> DataFrame:
@@ -175,10 +175,13 @@ def _balance(df: DataFrame, stage: str) -> DataFrame:
     )
 
 
+def build_class_balance(m: Modelling) -> DataFrame:
+    return _balance(m.filled, "profile").unionByName(_balance(m.modelling, "modelling"))
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players above the hit-rate threshold against the rest, before and after cleaning."""
-    m = clean(profile_of(spark, data_dir))
-    return _balance(m.profile, "profile").unionByName(_balance(m.modelling, "modelling"))
+    return build_class_balance(clean(profile_of(spark, data_dir)))
 
 
 def build_hit_rate_threshold(profile: DataFrame, fixed: float = HIT_RATE_THRESHOLD) -> DataFrame:

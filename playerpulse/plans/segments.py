@@ -59,7 +59,7 @@ def centres_frame(spark: SparkSession, centres: kmeans.Centres) -> DataFrame:
 
 
 def _segmented(spark: SparkSession, data_dir: str):
-    modelling = modelling_frame(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    modelling = modelling_frame(spark, data_dir)
     centres = fit_segments(modelling)
     default_store(spark, data_dir).write("player_segment_centres", centres_frame(spark, centres))
     return modelling, centres
@@ -118,10 +118,13 @@ def build_elbow(modelling: DataFrame, ks=ELBOW_KS, restarts: int = ELBOW_RESTART
     return out
 
 
+def elbow_frame(modelling: DataFrame) -> DataFrame:
+    return modelling.sparkSession.createDataFrame(build_elbow(modelling), "k int, sum_distance double, sum_squared_distance double")
+
+
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clustering cost for every k from 2 to 9, to choose the number of segments."""
-    rows = build_elbow(modelling_frame(spark, data_dir))
-    return spark.createDataFrame(rows, "k int, sum_distance double, sum_squared_distance double")
+    return elbow_frame(modelling_frame(spark, data_dir))
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str, centres: kmeans.Centres = DEFAULT_CENTRES) -> DataFrame:

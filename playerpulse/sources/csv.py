@@ -1,25 +1,29 @@
 """Reading the telemetry when it arrives as CSV exports instead of Parquet.
 
 Headed exports may pad their column names with spaces; values equal to a null token become
-missing before the text is cast to the declared type (under ANSI casting, malformed text
-fails the job). Headerless exports, such as the chat logs, are read positionally as text.
+missing before the text is cast to the declared type, and a text that is no value of that type fails
+the job. Headerless exports, such as the chat logs, are read positionally as text. Quoted values may
+hold commas, quotes and line breaks, so a file is read by one task; large exports come in several files.
+
+``import_csv`` turns a folder of exports into one that every job takes as its ``data_dir``.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playerpulse.sources.tables import SchemaMismatch
+from playerpulse.sources.schemas import CHAT_INPUTS, PROFILE_INPUTS, SCHEMAS
+from playerpulse.sources.tables import SchemaMismatch, read_table, table_path
 
-# Texts that spreadsheet-style CSV readers treat as missing by default (pandas' list). Not the
-# default here, because 'NA' is a real country code in the registrations.
-SPREADSHEET_NULL_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
 DEFAULT_NULL_TOKENS = ("",)
+#: Quotes inside a quoted value are doubled.
+FORMAT = {"quote": '"', "escape": '"', "multiLine": True}
+#: Room for the rows of one file in a position.
+ROWS_PER_FILE = 1 << 33
 
 
 def trim_headers(df: DataFrame) -> DataFrame:
@@ -27,41 +31,75 @@ def trim_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
-def file_order() -> Column:
-    """A sortable position of each row in its export: file, byte offset of the split, and the
-    row's increasing id within the split."""
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+def with_file_order(df: DataFrame, name: str) -> DataFrame:
+    """``df``, just read from files, with the position of each row in the export as a number: files in the
+    order of their names, then rows."""
+    files = sorted({unquote(path.rsplit("/", 1)[-1]) for path in df.inputFiles()})
+    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), "_file long, _name string")
+    # The row number restarts in every partition, which holds whole files.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit(ROWS_PER_FILE - 1))
+    placed = df.withColumns({"_name": F.col("_metadata.file_name"), "_row": row})
+    return placed.join(numbers, "_name").withColumn(name, F.col("_file") * ROWS_PER_FILE + F.col("_row")).drop("_name", "_file", "_row")
+
+
+def typed(table: str, field: T.StructField, null_tokens: tuple[str, ...]) -> Column:
+    """The text column ``field.name`` as a value of its declared type; unreadable text fails the job."""
+    text = F.when(~F.col(field.name).isin(*null_tokens), F.col(field.name)) if null_tokens else F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return text.alias(field.name)
+    problem = F.raise_error(F.concat(F.lit(f"{table}: {field.name} is no {field.dataType.simpleString()}: "), text))
+    value = text.try_cast(field.dataType)
+    return F.when(text.isNotNull() & value.isNull(), problem.cast(field.dataType)).otherwise(value).alias(field.name)
 
 
 def read_csv_table(
     spark: SparkSession, path: str, schema: T.StructType, null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
     order_col: str | None = None,
 ) -> DataFrame:
-    """Read a headed CSV export into the declared schema. With ``order_col``, add a column
-    that sorts rows in export order (for "first row" semantics such as first sessions)."""
-    raw = trim_headers(spark.read.option("header", True).option("inferSchema", False).csv(path))
-    if order_col:
-        raw = raw.withColumn(order_col, file_order())
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    """Read a headed CSV export into the declared schema. ``order_col`` names a column that the export
+    lacks and that gets each row's position in it (for "first row" semantics such as first sessions)."""
+    raw = trim_headers(spark.read.options(header=True, **FORMAT).csv(path))
+    missing = [f.name for f in schema.fields if f.name not in raw.columns and f.name != order_col]
     if missing:
         raise SchemaMismatch(f"{path}: missing column(s) {', '.join(missing)}")
-    tokens = [F.lit(t) for t in null_tokens]
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if tokens:
-            c = F.when(c.isin(*tokens), F.lit(None)).otherwise(c)
-        cols.append(c.cast(f.dataType).alias(f.name))
     if order_col:
-        cols.append(F.col(order_col))
-    return raw.select(*cols)
+        raw = with_file_order(raw.drop(order_col), order_col)
+    return raw.select(*(F.col(f.name) if f.name == order_col else typed(path, f, null_tokens) for f in schema.fields))
 
 
 def read_headerless_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Read a CSV without a header as text columns named by position."""
+    """Read a CSV without a header as text columns named by position; empty text counts as missing."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return spark.read.schema(schema).option("header", False).csv(path)
+    raw = spark.read.schema(schema).options(header=False, **FORMAT).csv(path)
+    return raw.select(*(F.nullif(n, F.lit("")).alias(n) for n in names))
+
+
+def import_csv(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
+    """Load the nine exports ``<table>.csv`` in ``csv_dir`` (files or folders of files) into typed tables
+    in ``data_dir``, which must not hold them yet. Sessions get their file order as ``seq``."""
+    for name in PROFILE_INPUTS:
+        order = "seq" if name == "user_sessions" else None
+        read_csv_table(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], order_col=order).write.parquet(table_path(data_dir, name))
+    for name in CHAT_INPUTS:
+        read_headerless_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name].names).write.parquet(table_path(data_dir, name))
+
+
+def column_totals(df: DataFrame, table: str) -> DataFrame:
+    """``table_name, column_name, rows, nulls, total`` of every column of ``df``, to compare two copies of a table:
+    numbers are summed as they are, texts by length, dates as days and times as seconds since 1970."""
+    measures = {"string": F.length, "date": F.unix_date, "timestamp": lambda c: F.unix_micros(c) / 1_000_000}
+
+    def figures(name: str, kind: str) -> Column:
+        value = measures.get(kind, lambda c: c)(F.col(name)).cast("double")
+        return F.struct(F.lit(name).alias("column_name"), F.count("*").alias("rows"), F.count_if(F.col(name).isNull()).alias("nulls"), F.sum(value).alias("total"))
+
+    return df.agg(F.array(*(figures(*column) for column in df.dtypes)).alias("x")).select(F.lit(table).alias("table_name"), F.inline("x"))
+
+
+def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing values and totals of every column that ``import_csv`` loaded from the exports."""
+    parts = [column_totals(read_table(spark, data_dir, name), name) for name in (*PROFILE_INPUTS, *CHAT_INPUTS)]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.where("not (table_name = 'user_sessions' and column_name = 'seq')")

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playerpulse.sources import schemas
 from playerpulse.sources.csv import read_csv_table, read_headerless_csv
@@ -39,6 +40,24 @@ def test_csv_export_with_padded_headers(spark, scratch):
     assert rows[0]["country"] == "NA" and rows[1]["country"] is None and rows[1]["dob"] is None
 
 
+def test_csv_keeps_text_and_file_order_and_fails_on_unreadable_values(spark, scratch):
+    # Made-up exports in two files, with quotes, commas, line breaks and padding in names.
+    os.makedirs(f"{scratch}/names.csv")
+    names = [' "a", b ', "line\nbreak\r\nend", "\\", "'", "NA", "漢字 🙂", "\\\""]
+    for part in range(2):
+        with open(f"{scratch}/names.csv/part-{part}.csv", "w", newline="") as fh:
+            fh.write("seq_text , n, name\n")
+            for i, name in enumerate(names):
+                fh.write(f'{part},{i},"{name.replace(chr(34), chr(34) * 2)}"\n')
+    schema = T.StructType([T.StructField("seq_text", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("name", T.StringType()), T.StructField("place", T.LongType())])
+    rows = read_csv_table(spark, f"{scratch}/names.csv", schema, order_col="place").orderBy("place").collect()
+    assert [(r.seq_text, r.n, r.name) for r in rows] == [(str(p), i, name) for p in range(2) for i, name in enumerate(names)]
+    wrong = T.StructType([T.StructField("name", T.LongType())])
+    with pytest.raises(Exception, match="name is no bigint"):
+        read_csv_table(spark, f"{scratch}/names.csv", wrong).collect()
+
+
 def test_headerless_chat_export(spark, scratch):
     # A made-up chat creation log, headerless as exported.
     path = f"{scratch}/chat.csv"
