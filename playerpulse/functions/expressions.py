@@ -66,12 +66,6 @@ def is_blank(text: str | Column) -> Column:
     return _col(text).rlike(r"^\s*$")
 
 
-def squared_distance(x: Column, y: Column, cx: float, cy: float) -> Column:
-    """Squared Euclidean distance from (x, y) to a fixed point."""
-    dx, dy = x - F.lit(float(cx)), y - F.lit(float(cy))
-    return dx * dx + dy * dy
-
-
 def format_label(template: str, *cols: str | Column) -> Column:
     """Label text from a printf-style template, such as ``actual:%d`` or a map marker's text."""
     return F.format_string(template, *[_col(c) for c in cols])

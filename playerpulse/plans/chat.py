@@ -30,41 +30,36 @@ def chat_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("chat_rejects")
 
 
-def merge_new(store: TableStore, name: str, rows: DataFrame, keys: list[str], version: int | None = None) -> DataFrame:
-    """Merge ``rows`` into stored table ``name``, adding only rows whose keys are absent.
+def merge_new(store: TableStore, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to stored table ``name`` those of the distinct ``rows`` whose keys it lacks, and return it.
 
-    The merged table is committed as a new version, so loading the same input again, or
-    resuming after a stop, never duplicates a row.
+    New rows are appended as one part that appears only once complete. So loading the same input
+    again writes nothing, and a load that was stopped can simply be repeated.
     """
-    if store.exists(name):
-        current = store.read(name)
-        merged = current.unionByName(rows.join(current.select(*keys), keys, "left_anti"))
-    else:
-        merged = rows
-    store.write(name, merged.distinct(), version)
-    return store.read(name)
-
-
-def load_graph(spark: SparkSession, tables: ChatTables, store: TableStore) -> tuple[DataFrame, DataFrame]:
-    """Merge the chat logs into the stored graph; quarantined rows go to ``chat_rejects``."""
-    c = tables
+    stored = store.read_parts(name)
+    if stored is not None:
+        rows = cut(rows.join(stored.select(*keys), keys, "left_anti"))
+    if stored is None or not rows.isEmpty():
+        store.append(name, rows, store.next_part(name))
+    return store.read_parts(name)
+
+
+def quarantine(c: ChatTables, store: TableStore) -> None:
     store.write("chat_rejects", chat.all_rejects(c.chat_create, c.chat_join, c.chat_leave))
-    v = merge_new(store, "chat_graph_vertices", chat.vertices(c.chat_create, c.chat_join, c.chat_leave), ["label", "id"])
-    e = merge_new(store, "chat_graph_edges", chat.edges(c.chat_create, c.chat_join, c.chat_leave),
-                  ["edge_type", "src_id", "dst_id", "ts"])
-    return v, e
 
 
 def chat_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the chat logs into the stored graph and return its vertices."""
-    v, _ = load_graph(spark, load_chat_tables(spark, data_dir), default_store(spark, data_dir))
-    return v
+    c, store = load_chat_tables(spark, data_dir), default_store(spark, data_dir)
+    quarantine(c, store)
+    return merge_new(store, "chat_graph_vertices", chat.vertices(c.chat_create, c.chat_join, c.chat_leave), ["label", "id"])
 
 
 def chat_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the chat logs into the stored graph and return its edges."""
-    _, e = load_graph(spark, load_chat_tables(spark, data_dir), default_store(spark, data_dir))
-    return e
+    c, store = load_chat_tables(spark, data_dir), default_store(spark, data_dir)
+    quarantine(c, store)
+    return merge_new(store, "chat_graph_edges", chat.edges(c.chat_create, c.chat_join, c.chat_leave), ["edge_type", "src_id", "dst_id", "ts"])
 
 
 def team_chat_paths(spark: SparkSession, data_dir: str, teams: list[int] | None = None) -> DataFrame:

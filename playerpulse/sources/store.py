@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.session import checkpoint_dir
+from playerpulse.session import checkpoint_dir, shared_folder
 
 
 class TableStore:
@@ -84,6 +84,10 @@ class TableStore:
     def _parts(self, name: str) -> dict[int, str]:
         return self._numbered(name, "p")
 
+    def next_part(self, name: str) -> int:
+        """The number after that of the newest part."""
+        return max(self._parts(name), default=-1) + 1
+
     def append(self, name: str, df: DataFrame, batch: int) -> bool:
         """Append ``df`` as the part of batch ``batch``; a batch already committed is skipped.
         Returns whether a part was written."""
@@ -153,9 +157,10 @@ class TableStore:
 
 def default_store(spark: SparkSession, data_dir: str | None = None, subfolder: str = "playerpulse") -> TableStore:
     """The store for outputs derived from ``data_dir``, under the cluster's shared checkpoint
-    folder (else under the warehouse). Each input folder gets its own store, so merging a
-    source twice is idempotent and two sources never mix."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    folder (a local session without one uses the warehouse). Each input folder gets its own store, so
+    merging a source twice is idempotent and two sources never mix."""
+    local = spark.sparkContext.master.startswith("local")
+    base = checkpoint_dir(spark) or (spark.conf.get("spark.sql.warehouse.dir") if local else shared_folder(spark))
     root = f"{base.rstrip('/')}/{subfolder}"
     if data_dir:
         name = data_dir.rstrip("/").rsplit("/", 1)[-1] or "root"

@@ -19,6 +19,7 @@ from playerpulse.functions.expressions import AS_OF_YEAR
 from playerpulse.operators import rollups
 from playerpulse.plans.profile import PROFILE_COLUMNS, assemble_profile
 from playerpulse.plans.teams import build_team_click_totals
+from playerpulse.session import cut
 from playerpulse.sources.store import TableStore
 from playerpulse.sources.tables import load_game_tables
 from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, materialise, run_to_end
@@ -43,7 +44,8 @@ class ProfileStream:
         self.store = store
         self.as_of_year = as_of_year
         self.team_totals = team_totals
-        self.first = rollups.first_session_per_user(self.tables.user_sessions).select("user_id", "team_id", "platform_type")
+        # Every micro-batch looks players up here, so the sessions are aggregated once.
+        self.first = cut(rollups.first_session_per_user(self.tables.user_sessions).select("user_id", "team_id", "platform_type"))
         self.schema = self._base().schema
 
     def _profile_rows(self, activity: DataFrame, users: DataFrame) -> DataFrame:

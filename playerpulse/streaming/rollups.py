@@ -52,10 +52,6 @@ def upsert(store: TableStore, table: str, updates: DataFrame, batch_id: int, key
     updates.unpersist()
 
 
-def stored_rollup(store: TableStore, table: str, schema) -> DataFrame | None:
-    return store.read_buckets(table, schema)
-
-
 def stream_rollup(
     spark: SparkSession,
     log: str,

@@ -56,5 +56,23 @@ def test_reload_adds_nothing(spark, scratch, logs):
     keys = ["edge_type", "src_id", "dst_id", "ts"]
     first = merge_new(store, "edges", chat.edges(*logs), keys).count()
     second = merge_new(store, "edges", chat.edges(*logs), keys).count()
+    assert store.next_part("edges") == 1
     half = merge_new(store, "edges", chat.edges(logs[0], logs[1].limit(0), logs[2]), keys).count()
     assert first == second == half == 10
+
+
+def test_a_later_load_appends_only_what_is_new(spark, scratch, logs):
+    store, keys = TableStore(spark, f"{scratch}/graph-growth"), ["label", "id"]
+    some = merge_new(store, "vertices", chat.vertices(logs[0], logs[1].limit(0), logs[2].limit(0)), keys).count()
+    every = merge_new(store, "vertices", chat.vertices(*logs), keys)
+    assert (some, every.count(), every.distinct().count(), store.next_part("vertices")) == (7, 10, 10, 2)
+
+
+def test_session_lifetimes_ignore_times_that_do_not_exist(spark):
+    create = frame(spark, "chat_create", [("1", "9", "100", "2025-03-01 00:00:10"), ("1", "9", "101", "2025-02-30 00:00:00")],
+                   ["user_id", "team_id", "chat_session_id", "ts"])
+    join = frame(spark, "chat_join", [("2", "100", "2025-03-01 00:01:00"), ("2", "102", "2025-03-01 00:01:00")], ["user_id", "chat_session_id", "ts"])
+    leave = frame(spark, "chat_leave", [("2", "100", "2025-03-01 00:00:00"), ("3", "100", "soon")], ["user_id", "chat_session_id", "ts"])
+    rows = {r.chat_session_id: r for r in chat.session_lifetimes(create, join, leave).collect()}
+    assert set(rows) == {100, 102} and (rows[100].participants, rows[100].active_seconds) == (2, -10)
+    assert (rows[102].created_at, rows[102].active_seconds, rows[102].participants) == (None, None, 1)
