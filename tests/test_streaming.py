@@ -6,9 +6,11 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from playerpulse.operators import rollups
 from playerpulse.sources.store import TableStore
+from playerpulse.streaming import chat as chat_stream
 from playerpulse.streaming.rollups import stream_rollup
 
 GAME_SCHEMA = pa.schema([
@@ -78,3 +80,25 @@ def test_stream_equals_batch_after_resume_and_replay(spark, scratch, monkeypatch
     assert state["failed"]
     final = stream_rollup(spark, "game_clicks", src, store, ckpt)
     assert sorted(map(tuple, final.collect()), key=str) == _batch(spark, chunks)
+
+
+def test_chat_batch_replayed_after_a_stop_adds_nothing_twice(spark, scratch, monkeypatch):
+    # Made-up chat rows, one of them malformed.
+    rows = [("chat_create", "1", "9", "100", "t1"), ("chat_join", "2", None, "100", "t2"), ("chat_leave", "x", None, "100", "t3")]
+    batch = spark.createDataFrame(rows, "source string, user_id string, team_id string, chat_session_id string, ts string")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="chat-", dir=scratch))
+    original = TableStore.append
+
+    def stop_after_vertices(self, name, df, number):
+        original(self, name, df, number)
+        if name == chat_stream.VERTICES:
+            raise RuntimeError("made-up stop between two tables")
+
+    monkeypatch.setattr(TableStore, "append", stop_after_vertices)
+    with pytest.raises(RuntimeError):
+        chat_stream.apply_batch(store, batch, 0)
+    monkeypatch.setattr(TableStore, "append", original)
+    for number in (0, 0, 1):
+        chat_stream.apply_batch(store, batch.where("source <> 'chat_leave'") if number else batch, number)
+    stored = (chat_stream.stored_vertices, chat_stream.stored_edges, chat_stream.stored_rejects)
+    assert [table(spark, store).count() for table in stored] == [4, 3, 1]
