@@ -141,10 +141,10 @@ class Plan:
         return run[:, 2] + rank - run[:, 1], run[:, 3]
 
 
-def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32`` and, on demand, ``ids`` (little-endian unsigned
-    32-bit) of every piece. A document is its tokens and ``end_id``; one longer than ``capacity`` is
-    cut into full pieces behind a first piece that takes the remainder. Null counts as empty."""
+def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+    """``doc_id, piece, start, length, ids_crc32, ids`` of every piece, the ids little-endian and
+    unsigned: 16-bit where all fit, else 32-bit. A document is its tokens and ``end_id``; one longer than ``capacity`` is cut into full pieces
+    behind a first piece that takes the remainder. Null counts as empty."""
 
     def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in chunks(batch, most=TEXT_BYTES):
@@ -161,19 +161,20 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
             begin = (ends - sizes + np.arange(len(sizes)))[row] + start
             raw = memoryview(ids.tobytes())
             held = [raw[4 * a : 4 * b] for a, b in zip(begin.tolist(), (begin + length).tolist())]
+            short = ids.astype("<u2") if ids.max() < 1 << 16 else ids
+            stored = [short[a:b].tobytes() for a, b in zip(begin.tolist(), (begin + length).tolist())]
             columns = {"doc_id": part.column("doc_id").take(pa.array(row)), "piece": pa.array(piece, pa.int32()), "start": pa.array(start),
-                       "length": pa.array(length), "ids_crc32": pa.array([zlib.crc32(x) for x in held], pa.int64())}
-            if with_ids:
-                columns["ids"] = pa.array([bytes(x) for x in held], pa.binary())
+                       "length": pa.array(length), "ids_crc32": pa.array([zlib.crc32(x) for x in held], pa.int64()), "ids": pa.array(stored, pa.binary())}
             yield pa.RecordBatch.from_pydict(columns)
 
     return map_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), pieces,
-                     "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids)
+                     "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: no sequence holds more than ``capacity`` tokens, and
-    its pieces follow each other without gaps. ``pieces`` needs the columns of :func:`document_pieces`."""
+    its pieces follow each other without gaps. ``pieces`` needs the columns of :func:`document_pieces`;
+    their ids come out as 32-bit."""
     pieces = cut(pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int")))
     counts = np.zeros((capacity + 1, SALTS), dtype=np.int64)
     for length, salt, count in pieces.groupBy("length", "salt").count().collect():
@@ -188,6 +189,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         length = batch.column("length").to_numpy()
         rank = batch.column("rank").to_numpy() + before[length, batch.column("salt").to_numpy()]
         sequence, offset = plan.place(length, rank)
+        ids = [x if len(x) == 4 * n else np.frombuffer(x, "<u2").astype("<u4").tobytes() for x, n in zip(batch.column("ids").to_pylist(), length.tolist())]
+        batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
         kept = batch.select([c for c in batch.schema.names if c not in ("salt", "rank")])
         yield kept.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
@@ -197,10 +200,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Every piece of ``docs`` and its place in the packed sequences; only ``doc_id`` and ``text`` are read."""
+    """Every piece of ``docs`` with its token ids and its place in the packed sequences; only ``doc_id`` and
+    ``text`` are read. The pieces of a sequence in order of ``offset`` are its tokens."""
     return pack(document_pieces(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"), capacity), capacity)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``documents`` packed into training sequences of 2048 tokens."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Where the pieces of ``documents`` lie in training sequences of 2048 tokens, with a checksum in place of their ids."""
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("ids")

@@ -36,6 +36,7 @@ def test_packing_keeps_every_token_and_nearly_fills_the_sequences(spark):
         pieces = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == i)
         assert sum(p[2] for p in pieces) == len(ids) and all(p[2] == 512 for p in pieces[1:])
         assert all(zlib.crc32(ids[start : start + n].tobytes()) == crc for _, start, n, crc in pieces)
+        assert b"".join(r.ids for r in sorted(rows, key=lambda r: r.piece) if r.doc_id == i) == ids.tobytes()
     held = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == held.get(r.sequence_id, 0)

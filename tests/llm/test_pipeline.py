@@ -16,3 +16,4 @@ def test_stages_keep_the_columns_and_pass_on_fewer_documents(spark, request, scr
         left = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert packed.select("doc_id").distinct().count() == left
+    assert packed.where("length(ids) = 4 * length").count() == packed.count()
