@@ -1,7 +1,9 @@
 """Finding benchmark items inside training documents with a BM25 index and block maxima.
 
 The test items are indexed by word with BM25 weights, scaled so that a passage holding all words of
-an item piece scores 1. Every document is read as overlapping passages. For each block of item
+an item piece scores 1. How rare a word is and how long a piece is on average are counted over the
+whole benchmark; the index itself is stored in parts of bounded size, and all documents are searched
+for one part after the other. Every document is read as overlapping passages. For each block of item
 pieces the index keeps the largest weight of every word: a block whose summed maxima stay below the
 threshold is skipped for that passage, the others are scored exactly. What is retrieved is then
 checked word order and all: both the question and the answer of the item must occur in the document.
@@ -9,23 +11,31 @@ checked word order and all: both the question and the answer of the item must oc
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.llm.shared import map_arrow
 from playerpulse.llm.words import PUNCTUATION, Words, chunks, runs, words_of
+from playerpulse.session import cut
 
 #: Words in half a passage. Items are indexed in pieces no longer than this, so each lies within one passage.
 HALF = 32
-#: Item pieces whose word maxima are kept together.
+#: Item pieces whose word maxima are kept together, at least.
 BLOCK = 4
-#: Items indexed at once; a larger benchmark is queried index by index.
-ITEMS = 1000
+#: Item pieces in one part of the index, of ``HALF`` words each at most. Only a longer item makes a larger part.
+PIECES = 1024
+#: Most word maxima in one part; a long item gets larger blocks instead of more maxima.
+MAXIMA = 8_000_000
+#: Parts of the index that one task builds.
+PARTS = 64
 #: Least share of an item piece's BM25 weight that a passage must hold.
 SCORE = 0.6
 #: Least share of the question's and of the answer's word triples that the document must hold.
@@ -35,14 +45,30 @@ K1, B = 1.2, 0.75
 
 @dataclass
 class ItemIndex:
+    """Words and weights of item pieces, piece after piece; ``starts`` has where each begins, and the end."""
+
     ids: list[int]
     words: np.ndarray
+    code: np.ndarray
     weights: np.ndarray
-    maxima: np.ndarray
+    starts: np.ndarray
     item_of: np.ndarray
     question: list[np.ndarray]
     answer: list[np.ndarray]
 
+    @cached_property
+    def block(self) -> int:
+        """Pieces in a block."""
+        return max(BLOCK, -(-len(self.item_of) // max(1, MAXIMA // (len(self.words) + 1))))
+
+    @cached_property
+    def maxima(self) -> np.ndarray:
+        """The largest weight of every word in every block; the last row stands for unknown words."""
+        out = np.zeros((len(self.words) + 1, -(-len(self.item_of) // self.block)), dtype=np.float32)
+        piece = np.repeat(np.arange(len(self.item_of)), np.diff(self.starts))
+        np.maximum.at(out, (self.code, piece // self.block), self.weights)
+        return out
+
 
 def held_share(part: np.ndarray, text: np.ndarray) -> float:
     """Share of the word triples of ``part`` that ``text`` holds; 1 when ``part`` has no words."""
@@ -50,39 +76,57 @@ def held_share(part: np.ndarray, text: np.ndarray) -> float:
     return float(np.isin(runs(part, n), runs(text, n)).mean()) if n else 1.0
 
 
-def build_index(ids: list[int], texts: list[str | None]) -> ItemIndex | None:
-    """An index of test items; the last sentence of an item counts as its answer (the last third of
-    its words when there is one sentence). Items without words are left out."""
-    found = words_of(pa.array(texts, pa.string()), between=PUNCTUATION)
-    if not len(found.hash):
-        return None
-    length = found.per_row()
-    place = np.arange(len(found.row)) - np.searchsorted(found.row, found.row)
-    pieces = -(-length // HALF)
-    key = found.row * (pieces.max() + 1) + place * pieces[found.row] // length[found.row]
-    piece, member = np.unique(key, return_inverse=True)
-    vocabulary, code = np.unique(found.hash, return_inverse=True)
-    cell, times = np.unique(code.astype(np.int64) * len(piece) + member, return_counts=True)
-    term, at = cell // len(piece), cell % len(piece)
-    holders = np.bincount(term)
-    size = np.bincount(member)
-    weight = np.log1p((len(piece) - holders + 0.5) / (holders + 0.5))[term]
-    weight = weight * times * (K1 + 1) / (times + K1 * (1 - B + B * size[at] / size.mean()))
-    weight /= np.bincount(at, weight)[at]
-    padded = -(-len(piece) // BLOCK) * BLOCK
-    weights = np.zeros((len(vocabulary) + 1, padded), dtype=np.float32)
-    weights[term, at] = weight
-    weights = weights.reshape(len(vocabulary) + 1, -1, BLOCK)
-    question, answer = [], []
-    for row in range(len(ids)):
-        begin, end = np.searchsorted(found.row, [row, row + 1])
-        own = found.hash[begin:end]
-        gaps = [found.data[a:b].tobytes() for a, b in zip(found.end[begin : end - 1], found.start[begin + 1 : end])]
-        breaks = [i + 1 for i, gap in enumerate(gaps) if any(mark in gap for mark in (b".", b"?", b"!"))]
-        split = breaks[-1] if breaks else len(own) - len(own) // 3
-        question.append(own[:split])
-        answer.append(own[split:])
-    return ItemIndex(ids, vocabulary, weights, weights.max(axis=2), piece // (pieces.max() + 1), question, answer)
+def postings(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, word and number of occurrences for every word of every piece of an item, and the piece lengths."""
+    piece = np.arange(len(words)) * -(-len(words) // HALF) // len(words)
+    vocabulary, code = np.unique(words, return_inverse=True)
+    cell, times = np.unique(piece * len(vocabulary) + code, return_counts=True)
+    return cell // len(vocabulary), vocabulary[cell % len(vocabulary)], times, np.bincount(piece)
+
+
+def item_words(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``item_id, question, pieces, words, held`` of every item that has words: how many words are the
+    question, all words, and the distinct words of each piece. The last sentence counts as the answer
+    (the last third of the words when there is one sentence)."""
+
+    def read(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batch):
+            found, rows = words_of(part.column("text"), between=PUNCTUATION), []
+            for row in np.unique(found.row):
+                begin, end = np.searchsorted(found.row, [row, row + 1])
+                own = found.hash[begin:end]
+                gaps = [found.data[a:b].tobytes() for a, b in zip(found.end[begin : end - 1], found.start[begin + 1 : end])]
+                breaks = [i + 1 for i, gap in enumerate(gaps) if any(mark in gap for mark in (b".", b"?", b"!"))]
+                _, held, _, lengths = postings(own)
+                rows.append((part.column("item_id")[int(row)].as_py(), breaks[-1] if breaks else len(own) - len(own) // 3, len(lengths), own.view(np.int64), held.view(np.int64)))
+            if rows:
+                kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["item_id", "question", "pieces", "words", "held"])
+
+    return map_arrow(benchmark.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).alias("text")), read,
+                     "item_id long, question long, pieces long, words array<long>, held array<long>")
+
+
+def build_index(items: list[dict], pieces: int, mean: float) -> ItemIndex:
+    """An index of ``items``, weighted by the ``pieces`` and their ``mean`` length in the whole benchmark."""
+    words, weights, sizes, item_of, question, answer = [], [], [], [], [], []
+    for number, item in enumerate(items):
+        own = np.array(item["words"], dtype=np.int64).view(np.uint64)
+        at, word, times, lengths = postings(own)
+        known = np.array(item["known"], dtype=np.int64).view(np.uint64)
+        order = np.argsort(known)
+        holders = np.array(item["holders"])[order][np.searchsorted(known[order], word)]
+        weight = np.log1p((pieces - holders + 0.5) / (holders + 0.5)) * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[at] / mean))
+        words.append(word)
+        weights.append(weight / np.bincount(at, weight)[at])
+        sizes.append(np.bincount(at))
+        item_of.append(np.full(len(lengths), number))
+        question.append(own[: item["question"]])
+        answer.append(own[item["question"] :])
+    vocabulary, code = np.unique(np.concatenate(words), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+    return ItemIndex([item["item_id"] for item in items], vocabulary, code.astype(np.int32), np.concatenate(weights).astype(np.float32), starts,
+                     np.concatenate(item_of), question, answer)
 
 
 def retrieve(found: Words, index: ItemIndex) -> Iterator[tuple[int, int, float]]:
@@ -95,16 +139,21 @@ def retrieve(found: Words, index: ItemIndex) -> Iterator[tuple[int, int, float]]
     begins = np.flatnonzero(place % HALF == 0)
     ends = np.append(begins[1:], len(code))
     row = found.row[begins]
+    held = np.zeros(len(index.words) + 1, dtype=bool)
     for first in range(0, len(begins), 1024):
         last = min(first + 1025, len(begins))
         bound = np.add.reduceat(index.maxima[code[begins[first] : ends[last - 1]]], begins[first:last] - begins[first])
         paired = np.append(row[first : last - 1] == row[first + 1 : last], False)
         bound[:-1] += np.where(paired[:-1, None], bound[1:], 0)
         for half, block in zip(*np.nonzero(bound[: min(1024, last - first)] >= SCORE)):
-            window = np.unique(code[begins[first + half] : ends[first + half + paired[half]]])
-            scores = index.weights[window, block].sum(axis=0)
+            window = code[begins[first + half] : ends[first + half + paired[half]]]
+            starts = index.starts[block * index.block : (block + 1) * index.block + 1]
+            inside = slice(starts[0], starts[-1])
+            held[window] = True
+            scores = np.add.reduceat(index.weights[inside] * held[index.code[inside]], starts[:-1] - starts[0])
+            held[window] = False
             for k in np.flatnonzero(scores >= SCORE):
-                yield int(row[first + half]), int(index.item_of[block * BLOCK + k]), float(scores[k])
+                yield int(row[first + half]), int(index.item_of[block * index.block + k]), float(scores[k])
 
 
 def leaks(texts: pa.Array, index: ItemIndex) -> dict[tuple[int, int], tuple[float, float, float]]:
@@ -122,19 +171,67 @@ def leaks(texts: pa.Array, index: ItemIndex) -> dict[tuple[int, int], tuple[floa
     return out
 
 
-def item_indexes(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list:
-    """Broadcast indexes of at most ``ITEMS`` test items each."""
-    sent, ids, texts = [], [], []
-    spark = benchmark.sparkSession
-    for item, text in benchmark.select(id_col, text_col).toLocalIterator():
-        ids.append(item)
-        texts.append(text)
-        if len(ids) == ITEMS:
-            sent.append(build_index(ids, texts))
-            ids, texts = [], []
-    if ids:
-        sent.append(build_index(ids, texts))
-    return [spark.sparkContext.broadcast(index) for index in sent if index is not None]
+def stored_index(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
+    """``part``: the parts of the index, kept in the shared folder."""
+    items = cut(item_words(benchmark, id_col, text_col).withColumn("row", F.monotonically_increasing_id()))
+    pieces, words = items.agg(F.coalesce(F.sum("pieces"), F.lit(0)), F.sum(F.size("words"))).first()
+    holders = items.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("holders"))
+    known = items.select("row", F.explode(F.array_distinct("held")).alias("word")).join(holders, "word")
+    known = known.groupBy("row").agg(F.collect_list(F.struct("word", "holders")).alias("known"))
+    weighted = items.join(known, "row").select("row", "item_id", "question", "pieces", "words", F.col("known.word").alias("known"), F.col("known.holders").alias("holders"))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def part() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"part": pa.array([pickle.dumps(build_index(held, pieces, words / pieces))], pa.binary())})
+
+        held, size = [], 0
+        for batch in batches:
+            for k in range(batch.num_rows):
+                (item,) = batch.slice(k, 1).to_pylist()
+                if held and size + item["pieces"] > PIECES:
+                    yield part()
+                    held, size = [], 0
+                held.append(item)
+                size += item["pieces"]
+        if held:
+            yield part()
+
+    return cut(weighted.repartition(-(-pieces // (PARTS * PIECES)) or 1, "row").mapInArrow(build, "part binary"))
+
+
+def search(docs: DataFrame, index: Broadcast, id_col: str, text_col: str) -> DataFrame:
+    """The items of one part of the index that occur in ``docs``."""
+
+    def found_in(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batch):
+            found = leaks(part.column("text"), index.value)
+            if found:
+                rows = pa.array([row for row, _ in found])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(rows), pa.array([index.value.ids[item] for _, item in found], pa.int64()),
+                     *(pa.array([values[k] for values in found.values()]) for k in range(3))],
+                    [id_col, "item_id", "score", "question_share", "answer_share"])
+
+    return map_arrow(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), found_in, found_schema(id_col))
+
+
+def found_schema(id_col: str) -> str:
+    return f"`{id_col}` long, item_id long, score double, question_share double, answer_share double"
+
+
+def search_parts(docs: DataFrame, parts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The items of all parts that occur in ``docs``. With several parts, each search is finished and
+    stored before the next part is sent out."""
+    spark = docs.sparkSession
+    several, out = parts.count() > 1, spark.createDataFrame([], found_schema(id_col))
+    for (part,) in parts.toLocalIterator():
+        index = spark.sparkContext.broadcast(pickle.loads(part))
+        found = search(docs, index, id_col, text_col)
+        if not several:
+            return found
+        out = out.union(cut(found))
+        index.unpersist()
+    return out
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,32 +240,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Null and empty texts hold no item; items without words are found nowhere. Rows that repeat a
     document, or items that repeat a text, are each reported. Other columns of ``docs`` are ignored.
     """
-    indexes = item_indexes(benchmark)
-
-    def search(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batch):
-            for index in indexes:
-                found = leaks(part.column("text"), index.value)
-                if found:
-                    rows = pa.array([row for row, _ in found])
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(rows), pa.array([index.value.ids[item] for _, item in found], pa.int64()),
-                         *(pa.array([values[k] for values in found.values()]) for k in range(3))],
-                        [id_col, "item_id", "score", "question_share", "answer_share"])
-
-    return map_arrow(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), search,
-                     f"`{id_col}` long, item_id long, score double, question_share double, answer_share double")
+    return search_parts(docs, stored_index(benchmark), id_col, text_col)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` (all columns) whose ``text`` holds no test item."""
-    indexes = item_indexes(benchmark)
+    parts = stored_index(benchmark)
+    first = parts.take(2)
+    if not first:
+        return docs
+    if len(first) > 1:
+        marked = docs.withColumn("__text", F.xxhash64("text"))
+        found = search_parts(marked, parts, "__text", "text").select("__text").distinct()
+        return marked.join(found, "__text", "left_anti").select(docs.columns)
+    index = docs.sparkSession.sparkContext.broadcast(pickle.loads(first[0].part))
 
     def clean(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in chunks(batch):
             keep = np.ones(part.num_rows, dtype=bool)
-            for index in indexes:
-                keep[[row for row, _ in leaks(part.column("text"), index.value)]] = False
+            keep[[row for row, _ in leaks(part.column("text"), index.value)]] = False
             yield part.filter(pa.array(keep))
 
     return docs.mapInArrow(lambda batches: (out for batch in batches for out in clean(batch)), docs.schema)
