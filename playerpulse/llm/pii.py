@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerpulse.llm.domains import TOP_LEVEL_DOMAINS
 from playerpulse.llm.shared import map_arrow
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -41,10 +42,10 @@ DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
 DIGIT = "(?:" + "|".join(DIGITS) + ")"
 DOT = r"(?:\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}|\s{1,3}dot\s{1,3})"
 AT = r"\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}"
-TOP_LEVEL = "(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|us|de|fr|es|it|nl|ch|at)"
-#: What the second transducer rewrites. A bare ``at`` needs a domain with disguised dots behind it.
+TOP_LEVEL = "(?:" + "|".join(TOP_LEVEL_DOMAINS) + ")"
+#: What the second transducer rewrites. A bare ``at`` needs a domain with disguised dots and a real top level behind it.
 DISGUISE = re.compile(
-    rf"(?P<at>{AT}|\s{{1,3}}at\s{{1,3}}(?={LABEL}{{1,63}}(?:{DOT}{LABEL}{{1,63}}){{0,4}}?{DOT}{TOP_LEVEL}\b))|(?P<dot>{DOT})"
+    rf"(?P<at>{AT}|\s{{1,3}}at\s{{1,3}}(?={LABEL}{{1,63}}(?:{DOT}{LABEL}{{1,63}}){{0,4}}?{DOT}{TOP_LEVEL}(?!{LABEL})))|(?P<dot>{DOT})"
     rf"|(?P<digits>\b(?:plus[\s-]{{1,3}})?{DIGIT}(?:[\s-]{{1,3}}{DIGIT}){{2,}}\b)", re.I)
 SPELLED = re.compile(rf"plus|{DIGIT}", re.I)
 #: Cheap signs that a text has something to rewrite.
