@@ -23,8 +23,14 @@ NOTICES = [
     ("mit", "[permission is hereby granted free of charge] to any person obtaining a copy"),
     ("mit", "spdx license identifier [mit]"),
     ("apache-2", "spdx license identifier [apache 2]"),
+    ("gpl-2", "spdx license identifier [gpl 2]"),
+    ("gpl-3", "spdx license identifier [gpl 3]"),
     ("gpl-2", "under the terms of the [gnu general public license version 2]"),
     ("gpl-3", "licensed under the [gnu general public license version 3]"),
+    ("gpl-2", "under the terms of the [gnu general public license as published by the free software foundation either version 2 of the license]"),
+    ("gpl-2", "under the terms of the [gnu general public license as published by the free software foundation version 2 of the license]"),
+    ("gpl-3", "under the terms of the [gnu general public license as published by the free software foundation either version 3 of the license]"),
+    ("gpl-3", "under the terms of the [gnu general public license as published by the free software foundation version 3 of the license]"),
     ("agpl-3", "licensed under the [gnu affero general public license]"),
     ("lgpl", "licensed under the [gnu lesser general public license]"),
     ("mpl-2", "subject to the terms of the [mozilla public license] v 2"),
