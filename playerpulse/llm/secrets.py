@@ -25,6 +25,8 @@ LOOSE = [
     ("assign", rf"""(?i)\b(pwd|passphrase|credentials?|access_?key|private_?key|client_?id|bearer)\b["']?\x20*[:=\x20]\x20*["']?((?=[a-z+/_.=-]*[0-9]){VALUE})""", 2, 12),
     ("access", r"\b(?:gh[pousr]_|glpat-|xox[abprs]-|sk_live_|rk_live_|AIza|hf_)[A-Za-z0-9_-]{16,}", 0, 20),
 ]
+#: A whole PEM private key, from its first line to its last. It needs the owners' verdict too.
+PRIVATE_KEY = ("access", r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----", 0, 100)
 KINDS = ["assign", "access", "hex"]
 #: A value found with this many owners or repositories is a copied example.
 COPIED = 3
@@ -51,13 +53,14 @@ def matches(text: Column, kind: str, pattern: str, group: int, least: int, plain
 
 
 def candidate_spans(text: Column) -> Column:
-    """All spans of a text by start, then kind: the plain ones, and loose ones that touch none of them."""
+    """All spans of a text by start, then kind: the plain ones, loose ones that touch none of them, and
+    private keys, which a plain one may touch (``secret: -----BEGIN``) but does not cover."""
     text = F.coalesce(text, F.lit(""))
     plain = F.concat(*(matches(text, *kind, True) for kind in PLAIN))
     loose = F.concat(*(matches(text, *kind, False) for kind in LOOSE))
     apart = F.filter(loose, lambda x: ~F.exists(plain, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
     rank = F.create_map(*(F.lit(x) for i, kind in enumerate(KINDS) for x in (kind, i)))
-    keyed = F.transform(F.concat(plain, apart), lambda x: F.struct(x["start"].alias("by"), rank[x["kind"]].alias("rank"), x["end"].alias("to"), x.alias("span")))
+    keyed = F.transform(F.concat(plain, apart, matches(text, *PRIVATE_KEY, False)), lambda x: F.struct(x["start"].alias("by"), rank[x["kind"]].alias("rank"), x["end"].alias("to"), x.alias("span")))
     return F.transform(F.array_sort(keyed), lambda x: x["span"])
 
 
