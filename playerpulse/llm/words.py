@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 #: Bytes of text worked on at once, so that the numpy columns stay small. A longer text is worked on alone.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
+#: Words and lines longer than this are hashed one by one.
+LONG = 4096
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -57,12 +60,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, eight bytes at a time over all ranges together."""
+    """A 64-bit hash of each byte range, eight bytes at a time over all ranges together; long ones by themselves."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     eight = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
     left = end - start
     out = mix(left.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-    rows, at = np.arange(len(start)), start
+    for k in np.flatnonzero(left > LONG):
+        out[k] = int.from_bytes(blake2b(data[start[k] : end[k]], digest_size=8).digest(), "little")
+    rows = np.flatnonzero(left <= LONG)
+    at, left = start[rows], left[rows]
     while len(rows):
         unused = np.clip(8 - left, 0, 7).astype(np.uint64) * np.uint64(8)
         block = (eight[at] << unused) >> unused
