@@ -2,17 +2,18 @@
 
 The test items are indexed by word with BM25 weights, scaled so that a passage holding all words of
 an item piece scores 1. How rare a word is and how long a piece is on average are counted over the
-whole benchmark; the index itself is stored in parts of bounded size, and all documents are searched
-for one part after the other. Every document is read as overlapping passages. For each block of item
-pieces the index keeps the largest weight of every word: a block whose summed maxima stay below the
-threshold is skipped for that passage, the others are scored exactly. What is retrieved is then
+whole benchmark. Every document is read as overlapping passages. The index lists, for every word, the blocks of
+item pieces that hold it with the word's largest weight in each. The lists of the commonest words are never read:
+a block is skipped for a passage unless its maxima reach the threshold less what those words can add. The others
+are scored exactly. A benchmark of more than about 130,000 pieces is indexed in parts, and the
+documents are searched once for each. What is retrieved is then
 checked word order and all: both the question and the answer of the item must occur in the document.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,12 +31,14 @@ from playerpulse.session import cut
 HALF = 32
 #: Item pieces whose word maxima are kept together, at least.
 BLOCK = 4
-#: Item pieces in one part of the index, of ``HALF`` words each at most. Only a longer item makes a larger part.
-PIECES = 1024
-#: Most word maxima in one part; a long item gets larger blocks instead of more maxima.
-MAXIMA = 8_000_000
-#: Parts of the index that one task builds.
-PARTS = 64
+#: Blocks in a part of the index, at most; a larger part has larger blocks.
+BLOCKS = 4096
+#: Share of an item piece's weight whose words need no list of their own.
+COMMON = 0.2
+#: Sums held at once while passages are compared with blocks.
+CELLS = 1 << 20
+#: Item pieces in one part of the index, of ``HALF`` words each: about 50 MB.
+PIECES = 1 << 17
 #: Least share of an item piece's BM25 weight that a passage must hold.
 SCORE = 0.6
 #: Least share of the question's and of the answer's word triples that the document must hold.
@@ -59,15 +62,22 @@ class ItemIndex:
     @cached_property
     def block(self) -> int:
         """Pieces in a block."""
-        return max(BLOCK, -(-len(self.item_of) // max(1, MAXIMA // (len(self.words) + 1))))
+        return max(BLOCK, -(-len(self.item_of) // BLOCKS))
 
     @cached_property
-    def maxima(self) -> np.ndarray:
-        """The largest weight of every word in every block; the last row stands for unknown words."""
-        out = np.zeros((len(self.words) + 1, -(-len(self.item_of) // self.block)), dtype=np.float32)
+    def lists(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The inverted index: where the list of every word begins, and its blocks with the largest weight in each.
+
+        A piece is left out of the lists of its most common words, as long as these weigh ``COMMON`` together at most."""
         piece = np.repeat(np.arange(len(self.item_of)), np.diff(self.starts))
-        np.maximum.at(out, (self.code, piece // self.block), self.weights)
-        return out
+        order = np.lexsort((self.weights, piece))
+        total = np.cumsum(self.weights[order], dtype=np.float64)
+        rare = order[total - np.append(0, total)[self.starts[:-1]][piece] > COMMON]
+        cell, place = np.unique(self.code[rare].astype(np.int64) * len(self.item_of) + piece[rare] // self.block, return_inverse=True)
+        largest = np.zeros(len(cell))
+        np.maximum.at(largest, place, self.weights[rare])
+        begins = np.searchsorted(cell, np.arange(len(self.words) + 2) * len(self.item_of))
+        return begins, cell % len(self.item_of), largest
 
 
 def held_share(part: np.ndarray, text: np.ndarray) -> float:
@@ -140,12 +150,22 @@ def retrieve(found: Words, index: ItemIndex) -> Iterator[tuple[int, int, float]]
     ends = np.append(begins[1:], len(code))
     row = found.row[begins]
     held = np.zeros(len(index.words) + 1, dtype=bool)
-    for first in range(0, len(begins), 1024):
-        last = min(first + 1025, len(begins))
-        bound = np.add.reduceat(index.maxima[code[begins[first] : ends[last - 1]]], begins[first:last] - begins[first])
+    (lists, blocks, largest), count = index.lists, -(-len(index.item_of) // index.block)
+    # Each half passage looks up a word once.
+    half_of = np.repeat(np.arange(len(begins)), ends - begins)
+    known = np.unique(half_of * (len(index.words) + 1) + code)
+    half_of, word = known // (len(index.words) + 1), known % (len(index.words) + 1)
+    step = max(1, CELLS // count)
+    for first in range(0, len(begins), step):
+        last = min(first + step + 1, len(begins))
+        inside = slice(*np.searchsorted(half_of, [first, last]))
+        size = lists[word[inside] + 1] - lists[word[inside]]
+        at = np.repeat(lists[word[inside]] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        cell = np.repeat(half_of[inside] - first, size) * count + blocks[at]
+        bound = np.bincount(cell, largest[at], (last - first) * count).reshape(-1, count)
         paired = np.append(row[first : last - 1] == row[first + 1 : last], False)
         bound[:-1] += np.where(paired[:-1, None], bound[1:], 0)
-        for half, block in zip(*np.nonzero(bound[: min(1024, last - first)] >= SCORE)):
+        for half, block in zip(*np.nonzero(bound[: min(step, last - first)] >= SCORE - COMMON - 1e-6)):
             window = code[begins[first + half] : ends[first + half + paired[half]]]
             starts = index.starts[block * index.block : (block + 1) * index.block + 1]
             inside = slice(starts[0], starts[-1])
@@ -180,23 +200,12 @@ def stored_index(benchmark: DataFrame, id_col: str = "item_id", text_col: str =
     known = known.groupBy("row").agg(F.collect_list(F.struct("word", "holders")).alias("known"))
     weighted = items.join(known, "row").select("row", "item_id", "question", "pieces", "words", F.col("known.word").alias("known"), F.col("known.holders").alias("holders"))
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def part() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"part": pa.array([pickle.dumps(build_index(held, pieces, words / pieces))], pa.binary())})
-
-        held, size = [], 0
-        for batch in batches:
-            for k in range(batch.num_rows):
-                (item,) = batch.slice(k, 1).to_pylist()
-                if held and size + item["pieces"] > PIECES:
-                    yield part()
-                    held, size = [], 0
-                held.append(item)
-                size += item["pieces"]
-        if held:
-            yield part()
+    def build(table: pa.Table) -> pa.Table:
+        return pa.table({"part": pa.array([pickle.dumps(build_index(table.to_pylist(), pieces, words / pieces))], pa.binary())})
 
-    return cut(weighted.repartition(-(-pieces // (PARTS * PIECES)) or 1, "row").mapInArrow(build, "part binary"))
+    # By the benchmark's size alone, however Spark has dealt its rows.
+    parts = -(-pieces // PIECES) or 1
+    return cut(weighted.groupBy(F.pmod(F.xxhash64("row"), F.lit(parts)).alias("number")).applyInArrow(build, "part binary"))
 
 
 def search(docs: DataFrame, index: Broadcast, id_col: str, text_col: str) -> DataFrame:
@@ -246,22 +255,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` (all columns) whose ``text`` holds no test item."""
     parts = stored_index(benchmark)
-    first = parts.take(2)
-    if not first:
-        return docs
-    if len(first) > 1:
-        marked = docs.withColumn("__text", F.xxhash64("text"))
-        found = search_parts(marked, parts, "__text", "text").select("__text").distinct()
-        return marked.join(found, "__text", "left_anti").select(docs.columns)
-    index = docs.sparkSession.sparkContext.broadcast(pickle.loads(first[0].part))
-
-    def clean(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batch):
-            keep = np.ones(part.num_rows, dtype=bool)
-            keep[[row for row, _ in leaks(part.column("text"), index.value)]] = False
-            yield part.filter(pa.array(keep))
+    several = parts.count() > 1
 
-    return docs.mapInArrow(lambda batches: (out for batch in batches for out in clean(batch)), docs.schema)
+    def clean(index: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in chunks(batch):
+                    kept = np.ones(part.num_rows, dtype=bool)
+                    kept[[row for row, _ in leaks(part.column("text"), index.value)]] = False
+                    yield part.filter(pa.array(kept))
+
+        return keep
+
+    for (part,) in parts.toLocalIterator():
+        docs = docs.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(pickle.loads(part))), docs.schema)
+        docs = cut(docs) if several else docs
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
