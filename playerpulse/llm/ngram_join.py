@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm.shared import connected_components, map_arrow
+from playerpulse.llm.shared import broadcast_if_small, connected_components, map_arrow
 from playerpulse.llm.words import chunks, ngrams, words_of
 from playerpulse.session import cut
 
@@ -291,6 +291,20 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_c
         F.when(F.col("id").isNotNull(), F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"))
 
 
+def without_near_duplicates(docs: DataFrame, n: int = 5, similarity: str = "0.8") -> DataFrame:
+    """One row of ``docs`` (all columns) for each class of near duplicates.
+
+    Rows are told apart by their id and text together, so different texts under one id, or without an id, are each
+    judged by themselves. Of rows that repeat both, one stays. Texts without words link with nothing."""
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    classes = similar_documents(docs.select(key.alias("doc_id"), "text"), n, similarity)
+    marked = cut(classes.groupBy(F.col("doc_id").alias("marked_key")).agg(
+        F.bool_or(F.col("doc_id") != F.col("component_id")).alias("dropped"), F.count("*").alias("copies")).where("dropped or copies > 1"))
+    repeated = cut(marked.where("not dropped").select("marked_key"))
+    single = docs.join(broadcast_if_small(marked.select("marked_key")), key == F.col("marked_key"), "left_anti")
+    return single.unionByName(docs.join(broadcast_if_small(repeated), key == F.col("marked_key"), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes of ``documents``: links join texts that share nine tenths of their
     three-word sequences."""

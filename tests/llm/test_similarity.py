@@ -65,3 +65,11 @@ def test_components_of_paths_and_rings(spark):
     edges = [(i, i + 1) for i in range(20)] + [(30, 31), (31, 32), (32, 30), (50, 50)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(21)}, 30: 30, 31: 30, 32: 30}
+
+
+def test_one_row_of_each_class_stays_and_no_text_is_lost(spark):
+    a, b, c = (prose(i, 80) for i in range(3))
+    rows = [(5, a, "x"), (5, b, "x"), (3, b, "x"), (9, c, "x"), (9, c, "x"), (None, a + " end", "x"), (None, None, "x"), (None, None, "x"), (7, "", "x"), (8, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, marked_key_ string")
+    left = sorted((r.text or "")[:400] for r in ngram_join.without_near_duplicates(docs).collect())
+    assert left == sorted([a[:400], b[:400], c[:400], "", "", ""])
