@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.llm.decontamination import without_benchmark
-from playerpulse.llm.ngram_join import similar_documents
+from playerpulse.llm.ngram_join import without_near_duplicates
 from playerpulse.llm.packing import pack_documents
 from playerpulse.llm.quality import good_documents
 from playerpulse.llm.secrets import without_secrets
@@ -24,11 +24,8 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates (five-word sequences,
-    similarity 0.8). Documents without an id cannot be compared and stay."""
-    classes = similar_documents(docs, n=5, similarity="0.8")
-    dropped = classes.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near duplicates (five-word sequences, similarity 0.8)."""
+    return without_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
