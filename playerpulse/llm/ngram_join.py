@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm.shared import broadcast_if_small, connected_components, map_arrow
+from playerpulse.llm.shared import connected_components, map_arrow
 from playerpulse.llm.words import chunks, ngrams, words_of
-from playerpulse.session import cut
+from playerpulse.session import broadcast_if_small, cut
 
 #: The global order knows the frequency of this many common n-grams; the list goes to every task.
 COMMON_NGRAMS = 1 << 20

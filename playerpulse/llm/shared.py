@@ -22,11 +22,6 @@ def map_arrow(frame: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.Rec
     return frame.mapInArrow(run, schema)
 
 
-def broadcast_if_small(frame: DataFrame, rows: int = 2_000_000) -> DataFrame:
-    """``frame``, a stored table of a few numbers a row, with a broadcast hint when it has at most ``rows`` rows."""
-    return F.broadcast(frame) if frame.count() <= rows else frame
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected ``edges (a, b)``; the component is
     its smallest node.
