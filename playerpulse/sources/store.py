@@ -75,11 +75,6 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return version
 
-    def read_before(self, name: str, version: int) -> DataFrame | None:
-        """The newest committed version older than ``version``, or None."""
-        older = [v for v in self._committed(name) if v < version]
-        return self.read(name, max(older)) if older else None
-
     # -- append-only tables: one committed part per batch number
     def _parts(self, name: str) -> dict[int, str]:
         return self._numbered(name, "p")
@@ -104,49 +99,6 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*[parts[b] for b in sorted(parts)])
 
-    # -- bucketed tables: a version holds only the buckets it rewrote
-    def write_buckets(self, name: str, df: DataFrame, version: int, bucket_col: str = "bucket",
-                      full: bool = False) -> int:
-        """Commit ``df``, which holds every row of the buckets it touches, as ``version``,
-        laid out by ``bucket_col``. A ``full`` version holds the whole table, so readers need
-        not look at older versions. An already committed version is left alone."""
-        if version in self._committed(name):
-            return version
-        kind = "full." if full else ""
-        target = f"{self.root}/{name}/v{version:012d}.{kind}{uuid.uuid4().hex[:12]}"
-        df.repartition(bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(target)
-        return version
-
-    def bucket_folders(self, name: str, buckets: list[int] | None = None, before: int | None = None,
-                       bucket_col: str = "bucket") -> dict[int, str]:
-        """For each bucket, the folder holding it in the newest committed version (older than
-        ``before`` when given)."""
-        wanted = None if buckets is None else set(buckets)
-        found: dict[int, str] = {}
-        for version, folder in sorted(self._committed(name).items(), reverse=True):
-            if before is not None and version >= before:
-                continue
-            fs = self._fs(folder)
-            for status in fs.listStatus(self._path(folder)):
-                child = status.getPath().getName()
-                if not (status.isDirectory() and child.startswith(f"{bucket_col}=")):
-                    continue
-                b = int(child.split("=", 1)[1])
-                if (wanted is None or b in wanted) and b not in found:
-                    found[b] = f"{folder}/{child}"
-            if (wanted is not None and wanted <= set(found)) or ".full." in folder.rsplit("/", 1)[-1]:
-                break
-        return found
-
-    def read_buckets(self, name: str, schema, buckets: list[int] | None = None, before: int | None = None,
-                     bucket_col: str = "bucket") -> DataFrame | None:
-        """Rows of the given buckets (all when None) as of their newest committed versions,
-        without the bucket column; None when no such bucket exists yet."""
-        folders = self.bucket_folders(name, buckets, before, bucket_col)
-        if not folders:
-            return None
-        return self.spark.read.schema(schema).parquet(*[folders[b] for b in sorted(folders)])
-
     def read(self, name: str, version: int | None = None) -> DataFrame:
         committed = self._committed(name)
         if not committed:

@@ -3,11 +3,9 @@
 Registrations, sessions and teams are read as tables; the three click logs as streams. The
 logs are tagged and unioned into one stream and aggregated per player in Spark's state
 store, so each micro-batch yields the current log rollups of the players it touched. For
-those players the batch rebuilds their profile rows from the static tables and upserts
-them into the stored profile, which is split into hash buckets of players so a batch
-rewrites only the buckets it touches. Team totals change only through touched players, so
-the batch subtracts their old rows' contribution, adds the new rows' and merges the
-difference into the stored team totals. Both tables are versioned by batch number.
+those players the batch rebuilds their profile rows from the static tables and appends
+them to the stored profile under its number, so a replayed batch is skipped. Team totals are
+an aggregate of every player's newest row, stored anew after each batch.
 """
 
 from __future__ import annotations
@@ -23,19 +21,13 @@ from playerpulse.session import cut
 from playerpulse.sources.store import TableStore
 from playerpulse.sources.tables import load_game_tables
 from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, materialise, run_to_end
-from playerpulse.streaming.rollups import COMPACT_EVERY, bucket_of
+from playerpulse.streaming.rollups import newest_rows, upsert
 
 LOGS = ("buy_clicks", "game_clicks", "ad_clicks")
 PROFILE_TABLE = "streaming_user_profile"
 TEAMS_TABLE = "streaming_team_click_totals"
 
 
-def _team_delta(rows: DataFrame, sign: int) -> DataFrame:
-    return build_team_click_totals(rows).select(
-        "team_id", (F.col("profiles") * sign).alias("profiles"), (F.col("total_clicks") * sign).alias("total_clicks")
-    )
-
-
 class ProfileStream:
     def __init__(self, spark: SparkSession, data_dir: str, store: TableStore, as_of_year: int = AS_OF_YEAR,
                  team_totals: bool = False):
@@ -58,53 +50,24 @@ class ProfileStream:
         return self._profile_rows(self.first.withColumns(empty), self.tables.users)
 
     def initialise(self) -> None:
-        """Version 0: every registered or session player with no log activity yet."""
-        if 0 in self.store.versions(PROFILE_TABLE):
-            return
-        base = self._base()
-        if self.team_totals and 0 not in self.store.versions(TEAMS_TABLE):
-            self.store.write(TEAMS_TABLE, build_team_click_totals(base), 0)
-        self.store.write_buckets(PROFILE_TABLE, base.withColumn("bucket", bucket_of("user_id")), 0, full=True)
+        """Part 0: every registered or session player with no log activity yet."""
+        self.put(self._base(), 0)
+
+    def put(self, rows: DataFrame, number: int) -> None:
+        upsert(self.store, PROFILE_TABLE, rows.select(*PROFILE_COLUMNS), number)
+        if self.team_totals and number not in self.store.versions(TEAMS_TABLE):
+            self.store.write(TEAMS_TABLE, build_team_click_totals(self.stored()), number)
 
     def stored(self) -> DataFrame:
-        return self.store.read_buckets(PROFILE_TABLE, self.schema)
+        return newest_rows(self.store, PROFILE_TABLE, self.schema)
 
     def apply(self, measures: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
         measures = materialise(measures)
-        if version in self.store.versions(PROFILE_TABLE) and (
-            not self.team_totals or version in self.store.versions(TEAMS_TABLE)
-        ):
-            measures.unpersist()
-            return
-        touched = rollups.measures_to_rollups(measures).persist()
-        keys = touched.select("user_id")
-        full = version % COMPACT_EVERY == 0
-        buckets = None if full else [r[0] for r in keys.select(bucket_of("user_id")).distinct().collect()]
+        touched = rollups.measures_to_rollups(measures)
+        keys = measures.select("user_id")
         activity = self.first.join(keys, "user_id", "right").join(touched, "user_id")
         users = self.tables.users.join(keys, "user_id", "left_semi")
-        fresh = self._profile_rows(activity, users).persist()
-        previous = self.store.read_buckets(PROFILE_TABLE, self.schema, buckets, before=version)
-        if previous is None:
-            previous = self.spark.createDataFrame([], self.schema)
-        if self.team_totals and version not in self.store.versions(TEAMS_TABLE):
-            before = previous.join(keys, "user_id", "left_semi")
-            delta = _team_delta(before, -1).unionByName(_team_delta(fresh, 1)).groupBy("team_id").agg(
-                F.sum("profiles").alias("dp"), F.sum("total_clicks").alias("dt")
-            )
-            totals = self.store.read_before(TEAMS_TABLE, version)
-            merged = totals.join(delta, "team_id", "full").select(
-                "team_id",
-                (F.coalesce("profiles", F.lit(0)) + F.coalesce("dp", F.lit(0))).cast("long").alias("profiles"),
-                (F.coalesce("total_clicks", F.lit(0)) + F.coalesce("dt", F.lit(0))).cast("long").alias("total_clicks"),
-            ).where(F.col("profiles") > 0)
-            self.store.write(TEAMS_TABLE, merged, version)
-        if version not in self.store.versions(PROFILE_TABLE):
-            kept = previous.join(keys, "user_id", "left_anti")
-            merged = kept.unionByName(fresh.select(*PROFILE_COLUMNS)).withColumn("bucket", bucket_of("user_id"))
-            self.store.write_buckets(PROFILE_TABLE, merged, version, full=full)
-        fresh.unpersist()
-        touched.unpersist()
+        self.put(self._profile_rows(activity, users), batch_id + 1)
         measures.unpersist()
 
     def run(self, source_folders: dict[str, str], checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:

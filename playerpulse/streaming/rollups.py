@@ -2,17 +2,17 @@
 
 The rollup is a streaming aggregation on ``user_id``: Spark keeps the running sums and
 counts in the checkpoint's state store, and in update mode each micro-batch emits the new
-totals of the players it touched. Those rows are upserted into the stored result table,
-which is split into hash buckets of players: a batch rewrites only the buckets it touches,
-as a version numbered after the batch, so a replayed batch is skipped.
+totals of the players it touched. Those rows are appended to the stored table as one part, numbered
+after the batch, so a replayed batch is skipped. Readers take each player's newest row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playerpulse.operators import rollups
 from playerpulse.sources.store import TableStore
@@ -23,33 +23,22 @@ ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "game_clicks": rollups.game_rollup,
     "ad_clicks": rollups.ad_rollup,
 }
-BUCKETS = 32
-# Every this many batches the sink writes the whole table once, so readers never scan more
-# than this many versions to find each bucket.
-COMPACT_EVERY = 20
 
 
-def bucket_of(key: str, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def upsert(store: TableStore, table: str, updates: DataFrame, batch_id: int) -> None:
+    """Append the new rows of the players in ``updates``; a batch already appended is left alone."""
+    updates = materialise(updates)
+    store.append(table, updates.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+    updates.unpersist()
 
 
-def upsert(store: TableStore, table: str, updates: DataFrame, batch_id: int, key: str = "user_id",
-           buckets: int = BUCKETS) -> None:
-    """Replace the rows of the keys in ``updates`` and add new keys, rewriting only the
-    buckets those keys fall in, as version batch_id + 1."""
-    version = batch_id + 1
-    updates = materialise(updates.withColumn("bucket", bucket_of(key, buckets)))
-    if version not in store.versions(table):
-        full = version % COMPACT_EVERY == 0
-        touched = None if full else [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-        schema = updates.drop("bucket").schema
-        previous = store.read_buckets(table, schema, touched, before=version)
-        merged = updates
-        if previous is not None:
-            kept = previous.join(updates.select(key), key, "left_anti").withColumn("bucket", bucket_of(key, buckets))
-            merged = kept.unionByName(updates)
-        store.write_buckets(table, merged, version, full=full)
-    updates.unpersist()
+def newest_rows(store: TableStore, table: str, schema: T.StructType, key: str = "user_id") -> DataFrame:
+    """Every player's rows (a repeated registration has several) from the last batch that touched the player."""
+    parts = store.read_parts(table)
+    if parts is None:
+        return store.spark.createDataFrame([], schema)
+    newest = F.max("batch").over(Window.partitionBy(key))
+    return parts.withColumn("newest", newest).where("batch = newest").select(*schema.names)
 
 
 def stream_rollup(
@@ -72,4 +61,4 @@ def stream_rollup(
         .start()
     )
     run_to_end(query)
-    return store.read_buckets(table, agg.schema)
+    return newest_rows(store, table, agg.schema)

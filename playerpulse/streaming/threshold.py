@@ -1,8 +1,8 @@
 """The class threshold derived from players' average hit rate, kept current as game clicks stream in.
 
 Every micro-batch updates the stored rollup of the players it touched and then derives the threshold
-from the whole rollup, so each player weighs the same however many clicks they made. Both tables are
-versioned by batch: a batch replayed after a stop finds them written.
+from the whole rollup, so each player weighs the same however many clicks they made. Both tables carry
+the batch number: a batch replayed after a stop finds them written.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from playerpulse.functions.expressions import HIT_RATE_THRESHOLD, hit_rate
 from playerpulse.operators.rollups import game_rollup
 from playerpulse.sources.store import TableStore
 from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, run_to_end
-from playerpulse.streaming.rollups import upsert
+from playerpulse.streaming.rollups import newest_rows, upsert
 
 ROLLUP, THRESHOLD = "streaming_hit_rates", "streaming_hit_rate_threshold"
 #: A rate this close to the mean counts as equal to it.
@@ -49,7 +49,7 @@ def stream_hit_rate_threshold(spark: SparkSession, source_folder: str, store: Ta
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(store, ROLLUP, batch, batch_id)
         if batch_id + 1 not in store.versions(THRESHOLD):
-            store.write(THRESHOLD, derive_threshold(store.read_buckets(ROLLUP, rollup.schema)), batch_id + 1)
+            store.write(THRESHOLD, derive_threshold(newest_rows(store, ROLLUP, rollup.schema)), batch_id + 1)
 
     query = (
         rollup.writeStream.outputMode("update")

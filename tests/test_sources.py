@@ -79,7 +79,6 @@ def test_store_versions_are_atomic_and_idempotent(spark, scratch):
     assert store.latest_version("t") == 1
     assert store.write("t", a, version=1) == 1
     assert store.read("t").count() == 2
-    assert store.read_before("t", 1).count() == 1
 
 
 def test_store_append_parts_skip_replayed_batches(spark, scratch):
@@ -88,18 +87,3 @@ def test_store_append_parts_skip_replayed_batches(spark, scratch):
     assert store.append("p", a, 0) and not store.append("p", a, 0)
     assert store.append("p", a.withColumn("x", F.lit(2)), 1)
     assert sorted(r["x"] for r in store.read_parts("p").collect()) == [1, 2]
-
-
-def test_bucketed_versions_and_compaction(spark, scratch):
-    store = TableStore(spark, f"{scratch}/store-buckets")
-    schema = "k long, v long"
-    rows = lambda pairs: spark.createDataFrame([(k, v, k % 4) for k, v in pairs], "k long, v long, bucket int")
-    store.write_buckets("t", rows([(0, 1), (1, 1), (2, 1), (3, 1)]), 0, full=True)
-    store.write_buckets("t", rows([(1, 2)]), 1)
-    store.write_buckets("t", rows([(2, 3)]), 2)
-    got = {r["k"]: r["v"] for r in store.read_buckets("t", schema).collect()}
-    assert got == {0: 1, 1: 2, 2: 3, 3: 1}
-    before = {r["k"]: r["v"] for r in store.read_buckets("t", schema, before=2).collect()}
-    assert before == {0: 1, 1: 2, 2: 1, 3: 1}
-    store.write_buckets("t", rows([(0, 9), (1, 9)]), 3, full=True)
-    assert {r["k"]: r["v"] for r in store.read_buckets("t", schema).collect()} == {0: 9, 1: 9}

@@ -3,14 +3,19 @@
 import datetime as dt
 import random
 import tempfile
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from playerpulse.operators import rollups
+from playerpulse.plans.profile import profile_of
+from playerpulse.plans.teams import team_click_totals
 from playerpulse.sources.store import TableStore
 from playerpulse.streaming import chat as chat_stream
+from playerpulse.streaming import profile as profile_stream
+from playerpulse.streaming import threshold
 from playerpulse.streaming.rollups import stream_rollup
 
 GAME_SCHEMA = pa.schema([
@@ -59,29 +64,57 @@ def test_stream_equals_batch_after_resume_and_replay(spark, scratch, monkeypatch
     assert sorted(map(tuple, first.collect()), key=str) == _batch(spark, chunks[:2])
 
     # Stop right after the sink committed a batch, before the stream recorded it as done.
-    original = TableStore.write_buckets
-    state = {"failed": False}
-
-    def stop_after_write(self, name, df, version, **options):
-        out = original(self, name, df, version, **options)
-        if not state["failed"]:
-            state["failed"] = True
-            raise RuntimeError("made-up stop after the sink write")
-        return out
-
     for i, c in enumerate(chunks[2:], start=2):
         _write(src, i, c)
-    monkeypatch.setattr(TableStore, "write_buckets", stop_after_write)
-    try:
-        stream_rollup(spark, "game_clicks", src, store, ckpt)
-    except Exception:
-        pass
-    monkeypatch.setattr(TableStore, "write_buckets", original)
-    assert state["failed"]
+    with stopped_after_a_part(monkeypatch) as stopped:
+        with pytest.raises(Exception, match="made-up stop"):
+            stream_rollup(spark, "game_clicks", src, store, ckpt)
+    assert stopped
     final = stream_rollup(spark, "game_clicks", src, store, ckpt)
     assert sorted(map(tuple, final.collect()), key=str) == _batch(spark, chunks)
 
 
+@pytest.mark.parametrize("job, table", [("profile", profile_stream.PROFILE_TABLE), ("teams", profile_stream.PROFILE_TABLE), ("threshold", threshold.ROLLUP)])
+def test_profile_totals_and_threshold_resume_after_a_stop(spark, sf001, scratch, monkeypatch, job, table):
+    base = tempfile.mkdtemp(prefix=f"{job}-", dir=scratch)
+    store, folders = TableStore(spark, f"{base}/tables"), {}
+    for log in profile_stream.LOGS:
+        folders[log] = f"{base}/{log}"
+        spark.read.parquet(f"{sf001}/{log}.parquet").repartition(2).write.parquet(folders[log])
+    run = {
+        "profile": lambda: profile_stream.stream_profile(spark, sf001, folders, store, f"{base}/checkpoint"),
+        "teams": lambda: profile_stream.stream_team_click_totals(spark, sf001, folders, store, f"{base}/checkpoint"),
+        "threshold": lambda: threshold.stream_hit_rate_threshold(spark, folders["game_clicks"], store, f"{base}/checkpoint"),
+    }[job]
+    with stopped_after_a_part(monkeypatch, table, part=1) as stopped:
+        with pytest.raises(Exception, match="made-up stop"):
+            run()
+    assert stopped
+    expected = {"profile": lambda: profile_of(spark, sf001), "teams": lambda: team_click_totals(spark, sf001),
+                "threshold": lambda: threshold.derive_threshold(rollups.game_rollup(spark.read.parquet(f"{sf001}/game_clicks.parquet")))}[job]()
+    assert sorted(map(_rounded, run().collect())) == sorted(map(_rounded, expected.collect()))
+
+
+def _rounded(row):
+    return str([round(v, 9) if isinstance(v, float) else v for v in row])
+
+
+@contextmanager
+def stopped_after_a_part(monkeypatch, table=None, part=None):
+    """The sink stops right after a part is written, before the stream records the batch as done."""
+    original, stopped = TableStore.append, []
+
+    def append(self, name, df, batch):
+        original(self, name, df, batch)
+        if not stopped and table in (None, name) and part in (None, batch):
+            stopped.append(batch)
+            raise RuntimeError("made-up stop after the sink write")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "append", append)
+        yield stopped
+
+
 def test_chat_batch_replayed_after_a_stop_adds_nothing_twice(spark, scratch, monkeypatch):
     # Made-up chat rows, one of them malformed.
     rows = [("chat_create", "1", "9", "100", "t1"), ("chat_join", "2", None, "100", "t2"), ("chat_leave", "x", None, "100", "t3")]
