@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.plans import activity, chat, classifier, geography, modelling, profile, refresh, report, segments, statistics, teams
+from playerpulse.plans import activity, chat, classifier, geography, modelling, profile, purchases, refresh, report, segments, statistics, teams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,7 @@ JOBS: dict[str, Job] = {
     "player_segments": segments.player_segments,
     "kmeans_centers": segments.kmeans_centers,
     "kmeans_elbow": segments.kmeans_elbow,
+    "segment_count_choice": segments.segment_count_choice,
     "kmeans_assign": segments.kmeans_assign,
     "kmeans_cost": segments.kmeans_cost,
     "segment_summary": segments.segment_summary,
@@ -59,6 +60,7 @@ JOBS: dict[str, Job] = {
     "user_coordinates": geography.user_coordinates,
     "user_geo_distribution": geography.user_geo_distribution,
     "geo_grid_distribution": geography.geo_grid_distribution,
+    "map_zoom_clusters": geography.map_zoom_clusters,
     "chat_rejects": chat.chat_rejects,
     "chat_graph_vertices": chat.chat_graph_vertices,
     "chat_graph_edges": chat.chat_graph_edges,
@@ -72,6 +74,10 @@ JOBS: dict[str, Job] = {
     "weekly_retention": activity.weekly_retention,
     "play_sessions": activity.play_sessions,
     "ad_attribution": activity.ad_attribution,
+    "team_history": activity.team_history,
+    "ad_conversion": purchases.ad_conversion,
+    "revenue_report": purchases.revenue_report,
+    "purchase_forecast": purchases.purchase_forecast,
     "study_report": report.study_report,
     "engagement_refresh": refresh.engagement_refresh,
 }

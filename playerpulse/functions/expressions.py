@@ -21,11 +21,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_date(text: str | Column, fmt: str | None = None) -> Column:
-    """Text to date; a missing text stays missing and, under ANSI mode, malformed text fails."""
-    return F.to_date(_col(text), fmt) if fmt else F.to_date(_col(text))
-
-
 def age_in_years(dob: str | Column, as_of_year: int = AS_OF_YEAR) -> Column:
     """Calendar age: the year minus the birth year, ignoring the birthday; null without a date."""
     return (F.lit(as_of_year) - F.year(_col(dob))).cast("int")
@@ -69,8 +64,3 @@ def is_blank(text: str | Column) -> Column:
 def format_label(template: str, *cols: str | Column) -> Column:
     """Label text from a printf-style template, such as ``actual:%d`` or a map marker's text."""
     return F.format_string(template, *[_col(c) for c in cols])
-
-
-def feature_vector(*cols: str | Column) -> Column:
-    """The given numeric columns packed into one array of doubles (a point)."""
-    return F.array(*[_col(c).cast("double") for c in cols])

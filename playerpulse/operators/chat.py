@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.expressions import id_from_text, is_id_text
+from playerpulse.session import broadcast_if_small
 
 ID_COLUMNS = {
     "chat_create": ("user_id", "team_id", "chat_session_id"),
@@ -177,6 +178,15 @@ def session_lifetimes(create: DataFrame, join: DataFrame, leave: DataFrame) -> D
     ).withColumn("active_seconds", F.unix_seconds("last_leave") - F.unix_seconds("created_at"))
 
 
+def missing_from(stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Those of ``rows``, a stored table, whose keys ``stored`` lacks.
+
+    The stored graph is first reduced to the keys that the rows share with it. A load of bounded size is broadcast
+    for that, so the graph is read but not shuffled, however large it has grown."""
+    known = stored.select(*keys).join(broadcast_if_small(rows.select(*keys)), keys, "left_semi").distinct()
+    return rows.join(known, keys, "left_anti")
+
+
 def followers(edges: DataFrame) -> DataFrame:
     """Distinct ``(follower, followed)``: who joined a chat session that someone else created."""
     joined = edges.where("edge_type = 'Join'").select(F.col("src_id").alias("follower"), "dst_id").distinct()

@@ -1,23 +1,10 @@
-"""Small cleaning steps: dropping columns by name, nulling outliers, listing categories."""
+"""Dropping columns by name."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def drop_columns_matching(df: DataFrame, text: str) -> DataFrame:
     """Remove every column whose name contains ``text``."""
     return df.drop(*[c for c in df.columns if text in c])
-
-
-def null_outliers(df: DataFrame, col: str, lower: float | None, upper: float | None) -> DataFrame:
-    """Replace values strictly outside [lower, upper] by null; a value on a fence stays."""
-    if lower is None or upper is None:
-        return df
-    return df.withColumn(col, F.when(F.col(col).between(lower, upper), F.col(col)))
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """The sorted distinct values of a column (categories or labels)."""
-    return df.select(col).distinct().orderBy(col)

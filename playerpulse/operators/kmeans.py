@@ -143,6 +143,34 @@ def costs(points: DataFrame, models: dict[str, Centres]) -> dict[str, tuple[floa
     return {r["model"]: (r["sd"], r["ssd"]) for r in rows}
 
 
+def silhouettes(points: DataFrame, models: dict[str, Centres]) -> dict[str, tuple[dict[int, int], float]]:
+    """Per model the number of points nearest to each centre, and the mean silhouette of all points under squared distances.
+
+    The silhouette of a point compares its mean distance to its own cluster, a, with that to the nearest other one, b:
+    ``(b - a) / max(a, b)``. Mean squared distances follow from each cluster's size and sums, so no two points are ever
+    compared. A point alone in its cluster counts 0, and so does every point when all share one cluster."""
+    names = sorted(models)
+    x, y, w = F.col("x"), F.col("y"), F.col("w")
+    tagged = points.select("x", "y", "w", F.explode(_tag_models(models, names)).alias("t"))
+    sums = tagged.groupBy(F.col("t.model").alias("model"), F.col("t.near.cluster").alias("cluster")).agg(
+        F.sum("w").alias("n"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"), F.sum(w * (x * x + y * y)).alias("sq"))
+    rows = [r.asDict() for r in sums.collect()]
+    payload = {name: [{k: v for k, v in r.items() if k != "model"} for r in rows if r["model"] == name] for name in names}
+    clusters = F.from_json(F.lit(json.dumps(payload)), "map<string,array<struct<cluster:int,n:double,sx:double,sy:double,sq:double>>>")
+
+    def distance_sum(c: Column) -> Column:
+        return c["n"] * (x * x + y * y) - 2 * (x * c["sx"] + y * c["sy"]) + c["sq"]
+
+    own = F.col("t.near.cluster")
+    every = F.try_element_at(clusters, F.col("t.model"))
+    mine = F.get(F.filter(every, lambda c: c["cluster"] == own), F.lit(0))
+    apart = F.array_min(F.transform(F.filter(every, lambda c: c["cluster"] != own), lambda c: distance_sum(c) / c["n"]))
+    measured = tagged.select("w", "t.model", mine["n"].alias("n"), F.try_divide(distance_sum(mine), mine["n"] - 1).alias("a"), apart.alias("b"))
+    value = F.when(F.col("n") > 1, F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))).otherwise(0.0)
+    means = {r["model"]: r["mean"] for r in measured.groupBy("model").agg((F.sum(w * value) / F.sum("w")).alias("mean")).collect()}
+    return {name: ({r["cluster"]: int(r["n"]) for r in rows if r["model"] == name}, means[name]) for name in names}
+
+
 def order_centres(centres: Centres) -> Centres:
     """Number centres by ascending first coordinate, then second."""
     return sorted(centres)

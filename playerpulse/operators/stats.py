@@ -7,14 +7,17 @@ single one.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerpulse.functions.expressions import is_blank
 from playerpulse.operators import quantiles as Q
+from playerpulse.session import cut
 
 
 def long_values(df: DataFrame, columns: list[str], ids: list[str] | None = None,
@@ -52,28 +55,43 @@ def describe(df: DataFrame, columns: list[str], approx: bool = False) -> DataFra
     )
 
 
+def pair_moments(columns: list[str]):
+    """For ``mapInArrow`` over ``columns``: one row per pair of columns and batch, over the rows where both are present,
+    with their number, means and central co-moments."""
+    one, other = np.triu_indices(len(columns))
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            held = ~np.isnan(values)
+            # Sums about each column's mean in the batch keep large ids and small rates exact.
+            centre = np.where(held.any(axis=0), np.nansum(values, axis=0) / np.maximum(held.sum(axis=0), 1), 0.0)
+            values, held = np.where(held, values - centre, 0.0), held.astype(float)
+            n, s, q, p = held.T @ held, values.T @ held, (values * values).T @ held, values.T @ values
+            n, sx, sy = n[one, other], s[one, other], s[other, one]
+            many = np.maximum(n, 1)
+            figures = [n, centre[one] + sx / many, centre[other] + sy / many, q[one, other] - sx * sx / many, q[other, one] - sy * sy / many, p[one, other] - sx * sy / many]
+            yield pa.RecordBatch.from_arrays([pa.array([columns[i] for i in one]), pa.array([columns[i] for i in other]), *map(pa.array, figures)],
+                                             ["a", "b", "n", "mx", "my", "xx", "yy", "xy"])
+
+    return moments
+
+
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, each pair over the rows where
     both are present; null with fewer than two such rows or a constant column.
 
-    Each row is spread into one (pair, x, y) entry per unordered pair and the co-moments are
-    aggregated per pair. The spreading happens inside the scan's pipeline and the grouped
-    aggregate combines each partition before the shuffle, so only pairs x partitions rows
-    move; the final aggregate runs in one task per pair. Central co-moments (``regr_sxx`` and
-    kin) keep large ids and small rates numerically stable.
+    Every batch of rows is reduced in place to the co-moments of all pairs by matrix products. What
+    is then merged is a row per pair and batch, by the usual rule: central moments add up, plus those of the batch means.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    cast = [F.col(c).cast("double") for c in columns]
-    entries = F.array(*[
-        F.struct(F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"), cast[i].alias("x"), cast[j].alias("y"))
-        for i, j in pairs
-    ])
-    moments = (
-        df.select(F.explode(entries).alias("e"))
-        .groupBy("e.a", "e.b")
-        .agg(F.regr_sxy("e.y", "e.x").alias("sxy"), F.regr_sxx("e.y", "e.x").alias("sxx"),
-             F.regr_syy("e.y", "e.x").alias("syy"))
-    )
+    parts = df.select(*(F.col(c).cast("double").alias(c) for c in columns)).mapInArrow(
+        pair_moments(columns), "a string, b string, n double, mx double, my double, xx double, yy double, xy double").where("n > 0")
+    pair = Window.partitionBy("a", "b")
+    dx, dy = (F.col(c) - F.sum(F.col("n") * F.col(c)).over(pair) / F.sum("n").over(pair) for c in ("mx", "my"))
+    n = F.col("n")
+    moments = parts.withColumns({"dx": dx, "dy": dy}).groupBy("a", "b").agg(
+        F.sum(F.col("xx") + n * F.col("dx") * F.col("dx")).alias("sxx"), F.sum(F.col("yy") + n * F.col("dy") * F.col("dy")).alias("syy"),
+        F.sum(F.col("xy") + n * F.col("dx") * F.col("dy")).alias("sxy"))
     corr = F.when(
         (F.col("sxx") > 0) & (F.col("syy") > 0),
         F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
@@ -95,16 +113,17 @@ def box_stats(df: DataFrame, group: str, metrics: list[str], approx: bool = Fals
 
     The lower whisker is the smallest value not below ``q1 - 1.5 IQR`` (or q1 if smaller),
     the upper the largest value not above ``q3 + 1.5 IQR`` (or q3 if larger). Quartiles
-    come from one grouped pass; the fences are broadcast back (one row per group and
-    metric) for a second pass of conditional minimum and maximum.
+    come from one grouped pass; the fences then join the values for a second pass of conditional
+    minimum and maximum. The few columns needed are stored once, so ``df`` is computed a single time.
     """
+    df = cut(df.select(group, *metrics))
     values = long_values(df, metrics, ids=[group], name="metric")
     sizes = values.groupBy(group, "metric").agg(F.count("value").alias("n"))
     quarts = Q.quantile_table(values, "value", {0.25: "q1", 0.5: "median", 0.75: "q3"}, [group, "metric"], approx)
     quart = sizes.join(quarts, [group, "metric"], "left").select(group, "metric", "n", "q1", "median", "q3")
     lo, hi = Q.fence_columns(F.col("q1"), F.col("q3"))
     quart = quart.withColumns({"lo": lo, "hi": hi})
-    whiskers = values.join(F.broadcast(quart.select(group, "metric", "lo", "hi")), [group, "metric"]).groupBy(
+    whiskers = values.join(quart.select(group, "metric", "lo", "hi"), [group, "metric"]).groupBy(
         group, "metric"
     ).agg(
         F.min(F.when(F.col("value") >= F.col("lo"), F.col("value"))).alias("low"),

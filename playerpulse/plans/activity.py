@@ -73,7 +73,7 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_weekly_retention(sessions: DataFrame) -> DataFrame:
     """Player weeks are reduced to one row per starting week, which then unfolds into the weeks since."""
     week = F.floor((utc_day("session_ts") + DAYS_TO_MONDAY) / 7).cast("int")
-    seen = sessions.select("user_id", week.alias("week")).distinct()
+    seen = sessions.where("session_ts is not null").select("user_id", week.alias("week")).distinct()
     start = F.when(F.col("user_id").isNotNull(), F.min("week").over(Window.partitionBy("user_id")))
     counts = seen.withColumn("start", start).groupBy("start", "week").agg(F.count("*").alias("players"))
     cohorts = counts.groupBy("start").agg(
@@ -112,6 +112,41 @@ def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_play_sessions(load_game_tables(spark, data_dir))
 
 
+def carried_forward(events: DataFrame, value: str) -> DataFrame:
+    """``events (user_id, ts, ...)`` in which ``value`` is the player's greatest so far, that of the same moment included.
+
+    Events are sorted within a player's hour, so that a player with very many of them is spread over many
+    tasks. The value of earlier hours is handed on through one row per player and hour. Values must grow with time."""
+    hourly = events.where("user_id is not null").withColumn("hour", F.floor(F.unix_seconds("ts") / 3600))
+    own = F.max(value).over(Window.partitionBy("user_id", "hour").orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, 0))
+    before = F.max("latest").over(Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = hourly.groupBy("user_id", "hour").agg(F.max(value).alias("latest")).select("user_id", "hour", before.alias("earlier"))
+    return hourly.withColumn(value, own).join(earlier, ["user_id", "hour"]).withColumn(value, F.coalesce(value, "earlier")).drop("hour", "earlier")
+
+
+def build_team_history(user_sessions: DataFrame, game_clicks: DataFrame) -> DataFrame:
+    """A player's session starts become stints; every click then looks up the latest stint begun by its time."""
+    ordered = Window.partitionBy("user_id").orderBy("session_ts", "team_id")
+    starts = user_sessions.where("session_type = 'start' and team_id is not null and user_id is not null").select("user_id", "session_ts", "team_id", "user_session_id")
+    moved = F.coalesce((F.col("team_id") != F.lag("team_id").over(ordered)).cast("int"), F.lit(1))
+    numbered = starts.withColumn("moved", moved).withColumn("stint", F.sum("moved").over(ordered.rangeBetween(Window.unboundedPreceding, 0)).cast("int"))
+    stints = numbered.groupBy("user_id", "stint").agg(
+        F.any_value("team_id").alias("team_id"), F.min("session_ts").alias("from_ts"), F.count_distinct("user_session_id").alias("sessions"))
+    begun = stints.select("user_id", F.col("from_ts").alias("ts"), F.struct("from_ts", "stint").alias("stint"))
+    clicks = game_clicks.select("click_id", "user_id", F.col("click_ts").alias("ts"), "is_hit").dropDuplicates(["click_id"])
+    played = carried_forward(clicks.unionByName(begun, allowMissingColumns=True), "stint").where("click_id is not null and stint is not null")
+    counts = played.groupBy("user_id", "stint.stint").agg(F.count("*").alias("game_clicks"), F.sum("is_hit").alias("hits"))
+    until = F.lead("from_ts").over(Window.partitionBy("user_id").orderBy("stint"))
+    return stints.withColumn("to_ts", until).join(counts, ["user_id", "stint"], "left").select(
+        "user_id", "stint", "team_id", "from_ts", "to_ts", "sessions", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("game_clicks", "hits")))
+
+
+def team_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team each player has belonged to, when, and how the player did there."""
+    t = load_game_tables(spark, data_dir)
+    return build_team_history(t.user_sessions, t.game_clicks)
+
+
 def build_ad_attribution(buy_clicks: DataFrame, ad_clicks: DataFrame) -> DataFrame:
     """Purchases and ad clicks are sorted together within a player's hour, so that a player with very
     many clicks is spread over many tasks. The last ad click of earlier hours is handed on through one

@@ -38,7 +38,7 @@ def merge_new(store: TableStore, name: str, rows: DataFrame, keys: list[str]) ->
     """
     stored = store.read_parts(name)
     if stored is not None:
-        rows = cut(rows.join(stored.select(*keys), keys, "left_anti"))
+        rows = cut(chat.missing_from(stored, cut(rows), keys))
     if stored is None or not rows.isEmpty():
         store.append(name, rows, store.next_part(name))
     return store.read_parts(name)

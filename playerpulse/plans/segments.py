@@ -37,20 +37,6 @@ def fit_segments(modelling: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SE
     return kmeans.order_centres(models[best])
 
 
-def fit_segments_mllib(modelling: DataFrame, k: int = SEGMENTS, seed: int = SEGMENT_SEED,
-                       max_rounds: int = MAX_ROUNDS, init_mode: str = "k-means||") -> kmeans.Centres:
-    """The same segmentation with Spark ML's k-means on weighted distinct points. Its
-    starting points depend on partitioning (``init_mode="random"`` also on luck), so the
-    seeded Lloyd steps above are the default."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    points = kmeans.weighted_points(modelling, X, Y)
-    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-    model = KMeans(k=k, maxIter=max_rounds, initMode=init_mode, seed=seed, weightCol="w").fit(vectors)
-    return kmeans.order_centres([(float(c[0]), float(c[1])) for c in model.clusterCenters()])
-
-
 def centres_frame(spark: SparkSession, centres: kmeans.Centres) -> DataFrame:
     return spark.createDataFrame(
         [(j, float(c[0]), float(c[1])) for j, c in enumerate(centres)],
@@ -97,25 +83,43 @@ def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_elbow(modelling: DataFrame, ks=ELBOW_KS, restarts: int = ELBOW_RESTARTS,
-                seed: int = SEGMENT_SEED, max_rounds: int = MAX_ROUNDS) -> list[tuple[int, float, float]]:
-    """Cost of the best of ``restarts`` runs for every k. All k x restarts models advance
-    together, one Spark job per update round."""
-    points = kmeans.weighted_points(modelling, X, Y).persist(StorageLevel.MEMORY_AND_DISK)
+def best_models(points: DataFrame, ks=ELBOW_KS, restarts: int = ELBOW_RESTARTS, seed: int = SEGMENT_SEED,
+                max_rounds: int = MAX_ROUNDS) -> dict[int, tuple[kmeans.Centres, float, float]]:
+    """For every k the centres of the best of ``restarts`` runs, with their summed distance and summed squared distance;
+    empty without points. All k x restarts models advance together, one Spark job per update round."""
     seeds = [seed + r for r in range(restarts)]
     starts = kmeans.seeded_starts(points, seeds, max(ks))
     if not starts[seed]:
-        points.unpersist()
-        return [(k, 0.0, 0.0) for k in ks]
+        return {}
     models = {f"k{k:02d}r{r:02d}": starts[s][:k] for k in ks for r, s in enumerate(seeds)}
     final = kmeans.lloyd(points, models, max_rounds)
     scores = kmeans.costs(points, final)
+    best = {k: min((m for m in final if m.startswith(f"k{k:02d}")), key=lambda m: (scores[m][1], m)) for k in ks}
+    return {k: (final[m], float(scores[m][0]), float(scores[m][1])) for k, m in best.items()}
+
+
+def build_elbow(modelling: DataFrame, **options) -> list[tuple[int, float, float]]:
+    """Cost of the best clustering for every k."""
+    points = kmeans.weighted_points(modelling, X, Y).persist(StorageLevel.MEMORY_AND_DISK)
+    found = best_models(points, **options)
     points.unpersist()
-    out = []
-    for k in ks:
-        best = min((m for m in final if m.startswith(f"k{k:02d}")), key=lambda m: (scores[m][1], m))
-        out.append((k, float(scores[best][0]), float(scores[best][1])))
-    return out
+    return [(k, *found[k][1:]) if found else (k, 0.0, 0.0) for k in options.get("ks", ELBOW_KS)]
+
+
+def build_segment_counts(modelling: DataFrame, **options) -> list[tuple]:
+    """One row per k and centre; the k whose segments are best separated is chosen, the smallest among equals."""
+    points = kmeans.weighted_points(modelling, X, Y).persist(StorageLevel.MEMORY_AND_DISK)
+    models = {f"{k:02d}": kmeans.order_centres(centres) for k, (centres, *_) in best_models(points, **options).items() if len(centres) == k}
+    found = kmeans.silhouettes(points, models) if models else {}
+    points.unpersist()
+    chosen = min(found, key=lambda m: (-found[m][1], m), default=None)
+    return [(int(m), j, float(x), float(y), found[m][0].get(j, 0), found[m][1], m == chosen) for m in sorted(models) for j, (x, y) in enumerate(models[m])]
+
+
+def segment_count_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well separated the segments are for every k from 2 to 9, with their centres and sizes, and the k to use."""
+    return spark.createDataFrame(build_segment_counts(modelling_frame(spark, data_dir)),
+                                 "k int, cluster int, center_buy double, center_ad double, points long, silhouette double, chosen boolean")
 
 
 def elbow_frame(modelling: DataFrame) -> DataFrame:

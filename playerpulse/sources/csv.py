@@ -3,7 +3,8 @@
 Headed exports may pad their column names with spaces; values equal to a null token become
 missing before the text is cast to the declared type, and a text that is no value of that type fails
 the job. Headerless exports, such as the chat logs, are read positionally as text. Quoted values may
-hold commas, quotes and line breaks, so a file is read by one task; large exports come in several files.
+hold commas, quotes and line breaks, so one task reads a whole file. The click logs, by far the largest
+exports, have no free text and are split among many tasks.
 
 ``import_csv`` turns a folder of exports into one that every job takes as its ``data_dir``.
 """
@@ -16,12 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playerpulse.operators.cleaning import drop_columns_matching
 from playerpulse.sources.schemas import CHAT_INPUTS, PROFILE_INPUTS, SCHEMAS
 from playerpulse.sources.tables import SchemaMismatch, read_table, table_path
 
 DEFAULT_NULL_TOKENS = ("",)
+#: Tools that save a table with its row numbers name their column so.
+INDEX_COLUMN = "Unnamed:"
 #: Quotes inside a quoted value are doubled.
-FORMAT = {"quote": '"', "escape": '"', "multiLine": True}
+FORMAT = {"quote": '"', "escape": '"'}
+#: Exports without free text: no value can hold a line break, so many tasks share a file.
+SPLIT_INPUTS = ("game_clicks", "buy_clicks", "ad_clicks")
 #: Room for the rows of one file in a position.
 ROWS_PER_FILE = 1 << 33
 
@@ -54,11 +60,13 @@ def typed(table: str, field: T.StructField, null_tokens: tuple[str, ...]) -> Col
 
 def read_csv_table(
     spark: SparkSession, path: str, schema: T.StructType, null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
-    order_col: str | None = None,
+    order_col: str | None = None, multi_line: bool = True,
 ) -> DataFrame:
-    """Read a headed CSV export into the declared schema. ``order_col`` names a column that the export
+    """Read a headed CSV export into the declared schema. Without ``multi_line`` a line break ends a row even
+    inside quotes, and Spark splits large files. ``order_col``, which needs ``multi_line``, names a column that the export
     lacks and that gets each row's position in it (for "first row" semantics such as first sessions)."""
-    raw = trim_headers(spark.read.options(header=True, **FORMAT).csv(path))
+    raw = spark.read.options(header=True, multiLine=multi_line, **FORMAT).csv(path)
+    raw = drop_columns_matching(trim_headers(raw), INDEX_COLUMN)
     missing = [f.name for f in schema.fields if f.name not in raw.columns and f.name != order_col]
     if missing:
         raise SchemaMismatch(f"{path}: missing column(s) {', '.join(missing)}")
@@ -70,7 +78,7 @@ def read_csv_table(
 def read_headerless_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Read a CSV without a header as text columns named by position; empty text counts as missing."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = spark.read.schema(schema).options(header=False, **FORMAT).csv(path)
+    raw = spark.read.schema(schema).options(header=False, multiLine=True, **FORMAT).csv(path)
     return raw.select(*(F.nullif(n, F.lit("")).alias(n) for n in names))
 
 
@@ -79,7 +87,7 @@ def import_csv(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
     in ``data_dir``, which must not hold them yet. Sessions get their file order as ``seq``."""
     for name in PROFILE_INPUTS:
         order = "seq" if name == "user_sessions" else None
-        read_csv_table(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], order_col=order).write.parquet(table_path(data_dir, name))
+        read_csv_table(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], order_col=order, multi_line=name not in SPLIT_INPUTS).write.parquet(table_path(data_dir, name))
     for name in CHAT_INPUTS:
         read_headerless_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name].names).write.parquet(table_path(data_dir, name))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.operators import chat
+from playerpulse.session import cut
 from playerpulse.sources.store import TableStore
 from playerpulse.streaming.common import FILES_PER_BATCH, log_stream, materialise, run_to_end
 
@@ -23,7 +24,7 @@ REJECT_SCHEMA = "source string, user_id string, team_id string, chat_session_id
 
 def _new_only(store: TableStore, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
     existing = store.read_parts(name)
-    return rows if existing is None else rows.join(existing.select(*keys), keys, "left_anti")
+    return rows if existing is None else chat.missing_from(existing, cut(rows), keys)
 
 
 def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:

@@ -87,3 +87,18 @@ def test_store_append_parts_skip_replayed_batches(spark, scratch):
     assert store.append("p", a, 0) and not store.append("p", a, 0)
     assert store.append("p", a.withColumn("x", F.lit(2)), 1)
     assert sorted(r["x"] for r in store.read_parts("p").collect()) == [1, 2]
+
+
+def test_large_click_export_is_read_by_several_tasks(spark, scratch):
+    path = f"{scratch}/clicks.csv"
+    with open(path, "w") as out:
+        out.write("Unnamed: 0, click_id ,click_ts,user_id,user_session_id,is_hit,team_id,team_level\n")
+        out.writelines(f"{i},{i},2025-03-01 00:00:00,{i % 9},1,{i % 2},1,1\n" for i in range(60_000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        df = read_csv_table(spark, path, schemas.SCHEMAS["game_clicks"], multi_line=False)
+        assert df.rdd.getNumPartitions() > 4
+        assert (df.count(), df.select("click_id").distinct().count(), df.agg({"is_hit": "sum"}).first()[0]) == (60_000, 60_000, 30_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
