@@ -33,6 +33,8 @@ COMMON_NGRAMS = 1 << 20
 PAIRED = 32
 #: Vertices of one family that meet in one task.
 BLOCK = 2048
+#: Bytes of text in which repeated n-grams are counted together; with less, fewer common ones are noticed.
+COUNTED_BYTES = 4_000_000
 #: Slots of the bitmap that tells a scan which documents belong to a family.
 SLOTS = 1 << 20
 
@@ -62,7 +64,7 @@ def common_ngrams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, most=COUNTED_BYTES):
                 new, times = np.unique(ngram_sets(part, n)[1], return_counts=True)
                 both, back = np.unique(np.concatenate([gram, new[times > 1]]), return_inverse=True)
                 count = np.bincount(back, np.concatenate([count, times[times > 1]]), len(both)).astype(np.int64)
