@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playerpulse.llm.shared import map_arrow
@@ -25,8 +25,8 @@ from playerpulse.session import cut
 
 #: Length classes that patterns are made of; a piece counts as the longest of its class.
 CLASSES = 256
-#: Parts that each length is dealt into for ranking, so that a common length is not one task's work.
-SALTS = 64
+#: Pieces of one length that are ranked together; a common length is dealt into as many parts as this takes.
+RANKED = 1 << 15
 #: Bytes of text encoded at once.
 TEXT_BYTES = 8_000_000
 
@@ -174,34 +174,46 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: no sequence holds more than ``capacity`` tokens, and
     its pieces follow each other without gaps. ``pieces`` needs the columns of :func:`document_pieces`;
-    their ids come out as 32-bit."""
-    pieces = cut(pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int")))
-    counts = np.zeros((capacity + 1, SALTS), dtype=np.int64)
-    for length, salt, count in pieces.groupBy("length", "salt").count().collect():
-        counts[length, salt] = count
-    before = np.cumsum(counts, axis=1) - counts
-    sent = pieces.sparkSession.sparkContext.broadcast((Plan(counts.sum(axis=1)), before))
-    order = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "ids_crc32")
+    their ids come out as 32-bit. Repeated rows are packed as often as they occur."""
+    pieces = cut(pieces)
+    counts = np.zeros(capacity + 1, dtype=np.int64)
+    for length, count in pieces.groupBy("length").count().collect():
+        counts[length] = count
+    parts = -(-counts // RANKED)
+    first = np.cumsum(parts) - parts
+
+    def known(numbers: np.ndarray) -> Column:
+        return F.get(F.expr(f"array({', '.join(map(str, numbers.tolist()))})"), F.col("length").cast("int"))
+
+    # Dealt by row number, since repeated rows agree in everything else.
+    pieces = pieces.withColumn("part", known(first) + F.pmod(F.xxhash64(F.monotonically_increasing_id()), known(parts)))
+    held = np.zeros(parts.sum(), dtype=np.int64)
+    for part, count in pieces.groupBy("part").count().collect():
+        held[part] = count
+    before = np.cumsum(held) - held - np.repeat(np.cumsum(counts) - counts, parts)
+    sent = pieces.sparkSession.sparkContext.broadcast((Plan(counts), before))
+    order = Window.partitionBy("part").orderBy("doc_id", "piece", "ids_crc32")
     ranked = pieces.withColumn("rank", F.row_number().over(order).cast("long") - 1)
 
     def placed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         plan, before = sent.value
         length = batch.column("length").to_numpy()
-        rank = batch.column("rank").to_numpy() + before[length, batch.column("salt").to_numpy()]
+        rank = batch.column("rank").to_numpy() + before[batch.column("part").to_numpy()]
         sequence, offset = plan.place(length, rank)
         ids = [x if len(x) == 4 * n else np.frombuffer(x, "<u2").astype("<u4").tobytes() for x, n in zip(batch.column("ids").to_pylist(), length.tolist())]
         batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
-        kept = batch.select([c for c in batch.schema.names if c not in ("salt", "rank")])
+        kept = batch.select([c for c in batch.schema.names if c not in ("part", "rank")])
         yield kept.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    names = [f for f in pieces.schema.fields if f.name != "salt"]
+    names = [f for f in pieces.schema.fields if f.name != "part"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in names)
     return map_arrow(ranked, placed, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
     """Every piece of ``docs`` with its token ids and its place in the packed sequences; only ``doc_id`` and
-    ``text`` are read. The pieces of a sequence in order of ``offset`` are its tokens."""
+    ``text`` are read. The pieces of a sequence in order of ``offset`` are its tokens. Null and empty texts have
+    the end id alone; repeated rows, and rows without an id, are packed each by itself."""
     return pack(document_pieces(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"), capacity), capacity)
 
 

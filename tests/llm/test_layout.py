@@ -27,7 +27,9 @@ def test_encoding_in_parts_equals_encoding_whole_texts(name):
             assert ids[a:b].tolist() == made.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def test_packing_keeps_every_token_and_nearly_fills_the_sequences(spark):
+@pytest.mark.parametrize("ranked", [packing.RANKED, 3])
+def test_packing_keeps_every_token_and_nearly_fills_the_sequences(spark, monkeypatch, ranked):
+    monkeypatch.setattr(packing, "RANKED", ranked)
     texts = [*ODD_TEXTS, *(prose(i, 5 + 7 * (i % 40)) for i in range(300)), prose(999, 3000)]
     rows = packing.pack_documents(documents(spark, texts), capacity=512).collect()
     encode = tokens.Encoder(tokens.tokenizer_file(TOKENIZERS[0])).tokenizer.encode
