@@ -10,17 +10,19 @@ finds every link:
 3. Each family's ordered sets go into a prefix tree. Every set descends the tree, adds up its
    overlap once per shared path, and leaves a subtree when the words left cannot reach the threshold.
 
-Families larger than a block are joined block against block, so no task holds an unbounded group.
+Families larger than a block are split by set size and joined block against block, as far as sets of these
+sizes can link at all, so no task holds an unbounded group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.llm.shared import connected_components, map_arrow
@@ -31,12 +33,12 @@ from playerpulse.session import broadcast_if_small, cut
 COMMON_NGRAMS = 1 << 20
 #: Up to so many vertices under one lead n-gram are compared pair by pair before the tree join.
 PAIRED = 32
-#: Vertices of one family that meet in one task.
-BLOCK = 2048
+#: Vertices of one family in one block, and n-grams of all their sets; two blocks meet in one task.
+BLOCK, BLOCK_NGRAMS = 2048, 1 << 21
 #: Bytes of text in which repeated n-grams are counted together; with less, fewer common ones are noticed.
 COUNTED_BYTES = 4_000_000
-#: Slots of the bitmap that tells a scan which documents belong to a family.
-SLOTS = 1 << 20
+#: Slots of the bitmap that tells a scan which documents belong to a family: 4 MB.
+SLOTS = 1 << 25
 
 
 def ngram_sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -210,28 +212,49 @@ def candidate_edges(leads: DataFrame, top: int, bottom: int) -> DataFrame:
     return pairs.groupBy("a", "b", "m", "n").count().where(f"count >= {enough}").select("a", "b").union(stars.distinct())
 
 
+def meetings(families: DataFrame, top: int, bottom: int) -> DataFrame:
+    """Where the vertices of ``families (node, component, copies, n)`` meet: ``vertex, copies, component, block, one, other``,
+    a row for each pair of blocks that a vertex takes part in.
+
+    A family that fits one block stays whole. A larger one falls into levels of set size, so wide that sets that can
+    link are on the same level or on neighbouring ones, and each level into blocks.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_NGRAMS))
+    width = 1.001 * math.log(bottom / top) if top < bottom else 1.0
+    whole = families.groupBy("component").agg((blocks == 1).alias("whole"))
+    levelled = families.join(whole, "component").withColumn("level", F.when(F.col("whole"), 0).otherwise(F.floor(F.log("n") / width)))
+    levels = levelled.groupBy("component", "level").agg(blocks.alias("blocks")).groupBy("component").agg(
+        F.map_from_entries(F.collect_list(F.struct("level", "blocks"))).alias("blocks"))
+    # A block's number holds its level in the upper half.
+    placed = levelled.join(levels, "component").withColumn(
+        "block", F.expr("shiftleft(level, 32) + pmod(xxhash64(node), blocks[level])"))
+    partners = F.expr("""flatten(transform(filter(array(level - 1, level, level + 1), x -> map_contains_key(blocks, x)),
+        x -> transform(sequence(0L, blocks[x] - 1), k -> shiftleft(x, 32) + k)))""")
+    return placed.select(F.col("node").alias("vertex"), "copies", "component", "block", F.explode(partners).alias("k")).select(
+        "vertex", "copies", "component", "block", F.least("block", "k").alias("one"), F.greatest("block", "k").alias("other"))
+
+
 def family_links(docs: DataFrame, families: DataFrame, n: int, common, top: int, bottom: int) -> DataFrame:
-    """``(a, b, links)`` from the tree join of every family ``(node, component, copies)``."""
+    """``(a, b, links)`` from the tree join of every family ``(node, component, copies, n)``."""
 
-    def slot(column: str):
+    def slot(column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(SLOTS)).cast("int")
 
-    members = np.zeros(SLOTS, dtype=bool)
-    members[families.select(slot("node").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    filled = families.select(slot("node").alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")).toArrow()
+    members = np.zeros(SLOTS // 64, dtype=np.int64)
+    members[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     members = docs.sparkSession.sparkContext.broadcast(members)
 
     def ordered_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batch.filter(pa.array(members.value[batch.column("slot").to_numpy()]))):
+        at = batch.column("slot").to_numpy()
+        for part in chunks(batch.filter(pa.array(members.value[at // 64] >> at % 64 & 1 == 1))):
             row, gram = ngram_sets(part, n)
             grams = lists(gram[in_order(row, gram, common.value)], np.cumsum(np.bincount(row, minlength=part.num_rows)))
             yield pa.RecordBatch.from_arrays([part.column("id"), grams], ["vertex", "grams"])
 
     sets = map_arrow(docs.where("id is not null").withColumn("slot", slot("id")), ordered_sets, "vertex long, grams array<long>")
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = families.join(blocks, "component").select(
-        F.col("node").alias("vertex"), "component", "copies", "blocks", F.expr("pmod(xxhash64(node), blocks)").alias("block"))
-    met = sets.join(placed, "vertex").select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("k")).select(
-        "component", F.least("block", "k").alias("one"), F.greatest("block", "k").alias("other"), "block", "vertex", "copies", "grams")
+    met = sets.join(meetings(families, top, bottom), "vertex")
     return met.groupBy("component", "one", "other").applyInArrow(
         lambda table: join_block(table, top, bottom), "a long, b long, links long")
 
@@ -280,7 +303,7 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_c
         F.min("id").alias("vertex"), F.count("*").alias("copies"), F.any_value("lead").alias("lead")))
     edges = candidate_edges(vertices.select("vertex", "n", F.explode("lead").alias("gram")), top, bottom)
     families = cut(connected_components(edges))
-    families = families.join(vertices.select(F.col("vertex").alias("node"), "copies"), "node")
+    families = families.join(vertices.select(F.col("vertex").alias("node"), "copies", "n"), "node")
     links = cut(family_links(docs, families, n, common, top, bottom))
     joined = connected_components(links.select("a", "b"))
     linked = links.groupBy(F.col("a").alias("vertex")).agg(F.sum("links").alias("others"))

@@ -48,11 +48,30 @@ def test_classes_and_links_equal_brute_force(spark):
 
 def test_small_blocks_and_stars_find_the_same_links(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 5)
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 700)
     monkeypatch.setattr(ngram_join, "PAIRED", 3)
     texts = corpus()
     assert found(similar_documents(documents(spark, texts), n=3, similarity="0.9")) == classes_by_brute_force(texts, 3, 90)
 
 
+def test_sets_that_can_link_meet_in_one_pair_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 3000)
+    rng = random.Random(3)
+    sizes = [rng.choice([20, 25, 80, 100, 125, 400, 500, 3500]) for _ in range(150)]
+    rows = [(i, int(i >= 140), 1, size) for i, size in enumerate(sizes)] + [(200, 2, 1, 4), (201, 2, 1, 400)]
+    met = {}
+    for r in ngram_join.meetings(spark.createDataFrame(rows, "node long, component long, copies long, n long"), 4, 5).collect():
+        met.setdefault((r.component, r.one, r.other), {}).setdefault(r.block, []).append(r.vertex)
+    size = {node: n for node, _, _, n in rows}
+    pairs = []
+    for (_, one, other), held in met.items():
+        assert all(sum(size[v] for v in block) <= 5 * 3500 for block in held.values())
+        pairs += [(min(a, b), max(a, b)) for a in held.get(one, []) for b in held.get(other, []) if a < b or one != other]
+    assert len(pairs) == len(set(pairs)) < 140 * 139 / 2
+    assert {(a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and a[1] == b[1] and 5 * min(a[3], b[3]) >= 4 * max(a[3], b[3])} <= set(pairs)
+    assert (200, 201) in pairs
+
+
 def test_documents_without_id_take_no_part_and_an_empty_table_gives_no_rows(spark):
     text = prose(1, 50)
     docs = spark.createDataFrame([(None, text), (4, text), (7, text)], "doc_id long, text string")
