@@ -1,7 +1,8 @@
 """Personal data in text, disguised or not, with its place in the source.
 
 Plain identifiers are found as they stand. Disguised ones are first rewritten by two transducers:
-one replaces look-alike characters, the other spelled digits and ``at`` / ``dot`` disguises. Each
+one replaces look-alike characters, the other spelled numbers, ``at`` / ``dot`` disguises, character
+references and invisible characters. Each
 keeps a record of which source characters a rewritten piece came from, so what is found in the
 rewritten text maps back to exact source positions.
 """
@@ -9,7 +10,8 @@ rewritten text maps back to exact source positions.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+import unicodedata
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,29 +29,53 @@ IP = re.compile(r"[0-9]++(?:(?:\.[0-9]++){3})?+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+#: Letters, digits and signs in circles, of mathematics and in full width, which Unicode itself maps to one ASCII character.
+COMPATIBLE = {c: plain for c in map(chr, [*range(0x2070, 0x2500), *range(0xFF01, 0xFF5F), *range(0x1D400, 0x1D800)])
+              if len(plain := unicodedata.normalize("NFKC", c)) == 1 and plain.isascii()}
 #: Look-alikes of ASCII letters, digits and marks.
 LOOK_ALIKES = {
+    **COMPATIBLE,
     **dict(zip("аеорсухіјѕԁһԛԝвкмнтАВЕКМНОРСТУХІЈЅ", "aeopcyxijsdhqwbkmhtABEKMHOPCTYXIJS")),
     **dict(zip("αορνικτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aopviktuxABEZHIKMNOPTYX")),
-    **{chr(0xFF01 + i): chr(0x21 + i) for i in range(94)},
     **dict(zip("\u2010\u2011\u2012\u2013\u2014\u2212\u2024\u3002\ufe52\ufe6b", "------...@")),
-    **{chr(zero + i): str(i) for zero in (0x0660, 0x06F0, 0x0966, 0x1D7CE, 0x1D7D8, 0x1D7E2, 0x1D7EC, 0x1D7F6) for i in range(10)},
+    **{chr(zero + i): str(i) for zero in (0x0660, 0x06F0, 0x0966) for i in range(10)},
     **dict.fromkeys("\u00a0\u2007\u2009\u202f", " "),
 }
 TRANSLATION = str.maketrans(LOOK_ALIKES)
 LOOK_ALIKE = re.compile("[" + re.escape("".join(LOOK_ALIKES)) + "]")
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
+TEENS = {"ten": "10", "eleven": "11", "twelve": "12", "thirteen": "13", "fourteen": "14", "fifteen": "15", "sixteen": "16", "seventeen": "17",
+         "eighteen": "18", "nineteen": "19"}
+TENS = {"twenty": "2", "thirty": "3", "forty": "4", "fifty": "5", "sixty": "6", "seventy": "7", "eighty": "8", "ninety": "9"}
 DIGIT = "(?:" + "|".join(DIGITS) + ")"
-DOT = r"(?:\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}|\s{1,3}dot\s{1,3})"
-AT = r"\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}"
+NUMBER = rf"(?:{'|'.join(TEENS)}|(?:{'|'.join(TENS)})(?:[\s-]{{1,3}}{DIGIT}\b)?|{DIGIT})"
+DOT = r"(?:\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}|\s{1,3}dot\s{1,3}|&(?:#0{0,5}46|#x0{0,5}2e|period);)"
+AT = r"\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}|&(?:#0{0,5}64|#x0{0,5}40|commat);"
 TOP_LEVEL = "(?:" + "|".join(TOP_LEVEL_DOMAINS) + ")"
-#: What the second transducer rewrites. A bare ``at`` needs a domain with disguised dots and a real top level behind it.
+#: Characters that take no room: soft hyphen, zero-width spaces and joiners, byte order mark.
+INVISIBLE = "[\u00ad\u200b-\u200d\u2060\ufeff]"
+#: Words before a bare ``at`` and a plainly written domain that name no mailbox: "visit us at example.com".
+NO_MAILBOX = frozenset("""
+    a about am an and are available be been book bought buy check click contact down download find for found free here hosted i in info information is
+    it join learn listed live located look looked looking me more now of on online or order out page pages posted published purchase read register
+    registered said see seen shop site sites sold store that the them these this those up us visit was we web website were with works you
+    """.split())
+#: What the second transducer rewrites. A bare ``at`` needs a domain with a real top level behind it.
 DISGUISE = re.compile(
-    rf"(?P<at>{AT}|\s{{1,3}}at\s{{1,3}}(?={LABEL}{{1,63}}(?:{DOT}{LABEL}{{1,63}}){{0,4}}?{DOT}{TOP_LEVEL}(?!{LABEL})))|(?P<dot>{DOT})"
-    rf"|(?P<digits>\b(?:plus[\s-]{{1,3}})?{DIGIT}(?:[\s-]{{1,3}}{DIGIT}){{2,}}\b)", re.I)
-SPELLED = re.compile(rf"plus|{DIGIT}", re.I)
+    rf"(?P<at>{AT}|\s{{1,3}}at\s{{1,3}}(?={LABEL}{{1,63}}(?:(?P<plain>\.)|{DOT})(?:{LABEL}{{1,63}}(?:\.|{DOT})){{0,4}}?{TOP_LEVEL}(?!{LABEL})))|(?P<dot>{DOT})"
+    rf"|(?P<digits>\b(?:plus[\s-]{{1,3}})?{NUMBER}(?:[\s-]{{1,3}}{NUMBER}){{2,}}\b)|(?P<gone>{INVISIBLE}+)", re.I)
+SPELLED = re.compile(rf"plus|{NUMBER}", re.I)
 #: Cheap signs that a text has something to rewrite.
-HINT = re.compile(r"\bdot\b|[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\b" + DIGIT + r"[\s-]+" + DIGIT + r"[\s-]+" + DIGIT + r"\b", re.I)
+HINT = re.compile(rf"\bdot\b|[\[({{<]\s*(?:at|@|dot|\.)\s*[\])}}>]|\b{NUMBER}[\s-]+{NUMBER}[\s-]+{NUMBER}\b|\sat\s+{LABEL}+\.{LABEL}"
+                  rf"|&(?:#0*(?:46|64)|#x0*(?:2e|40)|period|commat);|{INVISIBLE}", re.I)
+
+
+def digits_of(spelled: str) -> str:
+    """The digits of one spelled number, ``+`` for plus."""
+    first, *unit = re.split(r"[\s-]+", spelled.lower())
+    if first in TENS:
+        return TENS[first] + (DIGITS[unit[0]] if unit else "0")
+    return DIGITS.get(first) or TEENS.get(first, "+")
 
 
 def luhn(digits: str) -> bool:
@@ -93,11 +119,13 @@ class Rewritten:
                 length += len(piece)
 
         for m in DISGUISE.finditer(text):
+            if m["plain"] and re.search(r"[^\s]*$", text[max(0, m.start() - 64) : m.start()])[0].lower() in NO_MAILBOX:
+                continue
             add(text[at : m.start()], at, m.start())
             if m["digits"]:
                 for word in SPELLED.finditer(text, m.start(), m.end()):
-                    add(DIGITS.get(word[0].lower(), "+"), *word.span())
-            else:
+                    add(digits_of(word[0]), *word.span())
+            elif not m["gone"]:
                 add("@" if m["at"] else ".", *m.span())
             at = m.end()
         add(text[at:], at, len(text))
@@ -118,7 +146,7 @@ def disguised(text: str) -> Iterator[tuple[str, int, int]]:
         for kind, start, end in identifiers(rewritten.text):
             yield (kind, *rewritten.source(start, end))
         for m in DISGUISE.finditer(plain):
-            if m["digits"] and 9 <= len(SPELLED.findall(m["digits"])) <= 15:
+            if m["digits"] and 9 <= len("".join(map(digits_of, SPELLED.findall(m["digits"]))).lstrip("+")) <= 15:
                 yield ("phone", *m.span())
     elif plain is not text:
         yield from identifiers(plain)
@@ -129,12 +157,15 @@ def personal_data(text: str | None) -> list[dict]:
     added where it touches no other of its kind."""
     if not text:
         return []
-    found = [(KINDS.index(kind), start, end, True) for kind, start, end in identifiers(text)]
+    found = {kind: [] for kind in KINDS}
+    for kind, start, end in identifiers(text):
+        found[kind].append((start, end, True))
     for kind, start, end in disguised(text):
-        rank = KINDS.index(kind)
-        if not any(r == rank and start < e and s < end for r, s, e, _ in found):
-            found.append((rank, start, end, False))
-    return [{"kind": KINDS[rank], "start": start, "end": end, "plain": plain} for rank, start, end, plain in sorted(found)]
+        held = found[kind]
+        at = bisect_left(held, (end,))
+        if not at or held[at - 1][1] <= start:
+            insort(held, (start, end, False))
+    return [{"kind": kind, "start": start, "end": end, "plain": plain} for kind in KINDS for start, end, plain in found[kind]]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
