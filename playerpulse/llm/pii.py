@@ -42,7 +42,7 @@ LOOK_ALIKES = {
     **dict.fromkeys("\u00a0\u2007\u2009\u202f", " "),
 }
 TRANSLATION = str.maketrans(LOOK_ALIKES)
-LOOK_ALIKE = re.compile("[" + re.escape("".join(LOOK_ALIKES)) + "]")
+LOOK_ALIKE = frozenset(LOOK_ALIKES)
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 TEENS = {"ten": "10", "eleven": "11", "twelve": "12", "thirteen": "13", "fourteen": "14", "fifteen": "15", "sixteen": "16", "seventeen": "17",
          "eighteen": "18", "nineteen": "19"}
@@ -65,9 +65,21 @@ DISGUISE = re.compile(
     rf"(?P<at>{AT}|\s{{1,3}}at\s{{1,3}}(?={LABEL}{{1,63}}(?:(?P<plain>\.)|{DOT})(?:{LABEL}{{1,63}}(?:\.|{DOT})){{0,4}}?{TOP_LEVEL}(?!{LABEL})))|(?P<dot>{DOT})"
     rf"|(?P<digits>\b(?:plus[\s-]{{1,3}})?{NUMBER}(?:[\s-]{{1,3}}{NUMBER}){{2,}}\b)|(?P<gone>{INVISIBLE}+)", re.I)
 SPELLED = re.compile(rf"plus|{NUMBER}", re.I)
-#: Cheap signs that a text has something to rewrite.
-HINT = re.compile(rf"\bdot\b|[\[({{<]\s*(?:at|@|dot|\.)\s*[\])}}>]|\b{NUMBER}[\s-]+{NUMBER}[\s-]+{NUMBER}\b|\sat\s+{LABEL}+\.{LABEL}"
-                  rf"|&(?:#0*(?:46|64)|#x0*(?:2e|40)|period|commat);|{INVISIBLE}", re.I)
+NUMBER_WORDS = frozenset([*DIGITS, *TEENS, *TENS])
+#: Signs of a disguise in a lower-cased text.
+BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:at|@|dot|\.)\s{0,3}[\])}>]")
+BARE_AT = re.compile(rf"at\s{{1,3}}{LABEL}{{1,63}}\.{LABEL}")
+REFERENCE = re.compile(r"&(?:#0*(?:46|64)|#x0*(?:2e|40)|period|commat);")
+
+
+def hides(text: str) -> bool:
+    """Whether ``text`` shows signs of something to rewrite; cheaper than to look for it."""
+    low = text.lower()
+    return bool(
+        re.search(r"dot\s", low) or BRACKETED.search(low) or BARE_AT.search(low) or "&" in low and REFERENCE.search(low)
+        or not low.isascii() and re.search(INVISIBLE, low)
+        # A number takes five words at least, of which punctuation can touch two.
+        or sum(map(NUMBER_WORDS.__contains__, low.replace("-", " ").split())) > 2)
 
 
 def digits_of(spelled: str) -> str:
@@ -140,8 +152,8 @@ class Rewritten:
 
 def disguised(text: str) -> Iterator[tuple[str, int, int]]:
     """Identifiers that show only once disguises are undone, at their source positions."""
-    plain = text if text.isascii() or not LOOK_ALIKE.search(text) else text.translate(TRANSLATION)
-    if HINT.search(plain):
+    plain = text if text.isascii() or LOOK_ALIKE.isdisjoint(text) else text.translate(TRANSLATION)
+    if hides(plain):
         rewritten = Rewritten(plain)
         for kind, start, end in identifiers(rewritten.text):
             yield (kind, *rewritten.source(start, end))
