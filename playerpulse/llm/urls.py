@@ -1,6 +1,7 @@
 """URL filter: all wildcard rules at once in one bit-parallel automaton.
 
-Every rule is a pattern over ``.host/path``. The patterns lie end to end in a row of machine words,
+Every rule is a pattern over ``.host/path``. Site rules read host and path as the URL has them; the patterns for
+unwanted hosts read the canonical host, without disguises. The patterns lie end to end in a row of machine words,
 one bit per position. Reading a character shifts all bits by one, keeps those whose pattern has that
 character there, and keeps the bits that wait at a wildcard; so every rule advances in the same few
 operations, over a whole batch of URLs side by side.
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,10 @@ from playerpulse.llm.words import text_bytes
 
 #: Site rules: verdict, host and the beginning of the path. They fit the host and all its subdomains.
 SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
-#: Host patterns that are blocked where no site rule fits.
-BLOCKED_HOSTS = ["*spam*", "*cheap-pills*", "*casino*", "*viagra*", "*.xxx", "*free-download*"]
+#: Unwanted where no site rule fits: top-level domains, words between dots or hyphens of a host, and words anywhere in it.
+BLOCKED_DOMAINS = ["xxx", "porn", "adult", "sex", "casino", "bet", "poker"]
+BLOCKED_WORDS = ["spam", "porn", "xxx", "sex", "escort", "escorts", "warez", "torrent", "torrents", "keygen", "betting", "slots", "payday", "pills"]
+BLOCKED_PARTS = ["casino", "viagra", "cialis", "cheap.pills", "free.download", "pornhub", "xvideos"]
 #: URLs read side by side.
 BATCH = 4096
 
@@ -43,8 +47,20 @@ def site_rule(verdict: str, site: str) -> Rule:
 def standard_rules() -> list[Rule]:
     """Site rules by falling length, so that the longest that fits comes first, then host patterns."""
     sites = sorted(SITE_RULES, key=lambda rule: (-len(rule[1]), rule[1]))
-    return [site_rule(*rule) for rule in sites] + [
-        Rule(host + path, "block", None) for host in BLOCKED_HOSTS for path in ("", "/**")]
+    hosts = [f"*.{x}." for x in BLOCKED_DOMAINS] + [f"*.{x}.*" for x in BLOCKED_WORDS] + [f"*{x}*" for x in BLOCKED_PARTS]
+    return [site_rule(*rule) for rule in sites] + [Rule(host, "block", None) for host in hosts]
+
+
+def canonical_host(host: str) -> str:
+    """``host`` as the unnamed rules read it: ``%`` escapes undone, in lower case, without user, port and final dot;
+    a dot stands before, behind and in place of every hyphen."""
+    if "%" in host:
+        host = unquote(host)
+    host = host.rpartition("@")[2].lower()
+    name, _, port = host.rpartition(":")
+    if name and (not port or port.isdecimal()):
+        host = name
+    return f".{host.strip('.').replace('-', '.')}."
 
 
 class Automaton:
@@ -111,10 +127,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule] | None = None, id_col: str =
     """One row per row of ``pages``: ``id, host, path, rule, verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?``, ``#`` or the end, with ``A``-``Z`` lower-cased;
-    the path from there to ``?``, ``#`` or the end. A null URL, or one without ``://``, has neither. A URL
-    that no rule fits is allowed. Repeated rows are judged alike; other columns are ignored.
+    the path from there to ``?``, ``#`` or the end. A null URL, or one without ``://``, has neither. The first named rule
+    that fits ``.host/path`` decides, else the first unnamed one that fits the :func:`canonical_host`. A URL that no rule fits is allowed. Repeated rows are judged alike; other columns are ignored.
     """
-    automaton = Automaton(rules or standard_rules())
+    rules = rules or standard_rules()
+    sites, hosts = Automaton([r for r in rules if r.name]), Automaton([r for r in rules if not r.name])
     rest = F.when(F.instr(url_col, "://") > 0, F.expr(f"substring(`{url_col}`, instr(`{url_col}`, '://') + 3)")).otherwise("")
     parts = pages.select(F.col(id_col).alias("id"), F.coalesce(rest, F.lit("")).alias("rest")).select(
         "id", F.translate(F.regexp_extract("rest", r"^[^/?#]*", 0), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("host"),
@@ -124,8 +141,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule] | None = None, id_col: str =
         for begin in range(0, batch.num_rows, BATCH):
             part = batch.slice(begin, BATCH)
             host, path = part.column("host").to_pylist(), part.column("path").to_pylist()
-            fits = automaton.first_fit(pa.array([f".{h}{p}" for h, p in zip(host, path)], pa.string()))
-            chosen = [automaton.rules[k] if k >= 0 else None for k in fits]
+            site = sites.first_fit(pa.array([f".{h}{p}" for h, p in zip(host, path)], pa.string()))
+            other = hosts.first_fit(pa.array(map(canonical_host, host), pa.string()))
+            chosen = [sites.rules[a] if a >= 0 else hosts.rules[b] if b >= 0 else None for a, b in zip(site, other)]
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array([r and r.name for r in chosen], pa.string()), pa.array([r.verdict if r else "allow" for r in chosen], pa.string())],
                 [id_col, "host", "path", "rule", "verdict"])

@@ -1,5 +1,6 @@
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -94,6 +95,28 @@ def test_url_rules(spark):
     assert (rows[0].host, rows[0].path, rows[7].host, rows[7].path) == ("a.example.org", "/es/x", "", "")
 
 
+@pytest.mark.parametrize("host, verdict", [
+    ("site.xxx:80", "block"), ("site.xxx.", "block"), ("c%61sino.example.net", "block"), ("me:pw@Best-Casino.net:8080", "block"), ("cheap-pills.net", "block"),
+    ("despammed.com", "allow"), ("essex.ac.uk", "allow"), ("alphabet.net", "allow"), ("[::1]:80", "allow"), ("%", "allow"), ("user@", "allow")])
+def test_unwanted_hosts_are_found_behind_disguises(spark, host, verdict):
+    (row,) = urls.judge_urls(spark.createDataFrame([(1, f"http://{host}/x")], "page_id long, url string")).collect()
+    assert (row.verdict, row.rule, row.host) == (verdict, None, host.lower())
+
+
+def test_verdicts_of_stored_pages_equal_the_rules(spark, scratch):
+    rng = random.Random(4)
+    parts = ["example.org", "a.", ".com", "com", "org", "/es/", "/en/1", "/fr/", "/de/", "?", "#", "/", "://", "http://", "Y", ".", "notexample.org"]
+    pages = [None, "", *("http://" * (rng.random() < 0.8) + "".join(rng.choice(parts) for _ in range(rng.randint(0, 6))) for _ in range(2000))]
+    spark.createDataFrame(enumerate(pages), "page_id long, url string").write.parquet(f"{scratch}/urls/pages.parquet")
+    for row in urls.url_verdicts(spark, f"{scratch}/urls").collect():
+        host, path = re.match(r"([^/?#]*)([^?#]*)", (pages[row.page_id] or "").partition("://")[2]).groups()
+        host = host.lower()
+        fits = [(len(site), site, verdict) for verdict, site in urls.SITE_RULES for name, slash, begin in [site.partition("/")]
+                if f".{host}".endswith(f".{name}") and path.startswith(slash + begin)]
+        assert (row.host, row.path, row.rule) == (host, path, max(fits)[1] if fits else None)
+        assert row.verdict == (max(fits)[2] if fits else "allow")
+
+
 def test_automaton_spans_machine_words():
     rules = [urls.Rule(f"*.{'abc' * k}.net/**", "block", str(k)) for k in range(1, 30)]
     fits = urls.Automaton(rules).first_fit(pa.array([f".x.{'abc' * k}.net/{'p' * k}" for k in range(1, 30)] + [".abcabd.net/", ""]))
