@@ -8,6 +8,7 @@ relative positions, rare words weighing more.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -25,6 +26,31 @@ NOTICES = [
     ("apache-2", "spdx license identifier [apache 2]"),
     ("gpl-2", "spdx license identifier [gpl 2]"),
     ("gpl-3", "spdx license identifier [gpl 3]"),
+    ("lgpl", "spdx license identifier [lgpl]"),
+    ("agpl-3", "spdx license identifier [agpl 3]"),
+    ("mpl-2", "spdx license identifier [mpl 2]"),
+    ("bsd", "spdx license identifier [bsd]"),
+    ("bsd", "spdx license identifier [0bsd]"),
+    ("isc", "spdx license identifier [isc]"),
+    ("zlib", "spdx license identifier [zlib]"),
+    ("bsl-1", "spdx license identifier [bsl 1]"),
+    ("epl", "spdx license identifier [epl]"),
+    ("eupl", "spdx license identifier [eupl]"),
+    ("unlicense", "spdx license identifier [unlicense]"),
+    ("cc0", "spdx license identifier [cc0]"),
+    ("cc-by", "spdx license identifier [cc by 4]"),
+    ("cc-by-sa", "spdx license identifier [cc by sa]"),
+    ("isc", "[permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted]"),
+    ("isc", "[permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted]"),
+    ("bsl-1", "distributed under the [boost software license version 1]"),
+    ("epl", "made available under the terms of the [eclipse public license]"),
+    ("eupl", "licensed under the [eupl]"),
+    ("eupl", "licensed under the [european union public licence]"),
+    ("unlicense", "this is free and unencumbered software [released into the public domain]"),
+    ("cc0", "dedicated to the public domain under [cc0]"),
+    ("cc-by-sa", "creative commons [attribution sharealike]"),
+    ("cc-by-sa", "creative commons [attribution share alike]"),
+    ("cc-by", "licensed under a [creative commons attribution 4 0 international]"),
     ("gpl-2", "under the terms of the [gnu general public license version 2]"),
     ("gpl-3", "licensed under the [gnu general public license version 3]"),
     ("gpl-2", "under the terms of the [gnu general public license as published by the free software foundation either version 2 of the license]"),
@@ -67,20 +93,34 @@ def word_weights(words: DataFrame, templates: list[Template]) -> dict[str, float
     return {word: math.log1p(counts.get("", 0) / (1 + counts.get(word, 0))) + 0.01 for word in wanted}
 
 
-def places(t: Template, weights: dict[str, float]) -> Column:
-    """``start, share`` of each place where ``t`` stands, from the ``hits (word, at)`` of its rarest key word."""
-    first, end = t.key
-    anchor = max(range(first, end), key=lambda i: weights[t.words[i]])
-    total = sum(weights[word] for word in t.words)
-    near = F.filter("hits", lambda h: (h["word"] == t.words[anchor]) & (h["at"] >= anchor - first))
-    exact = F.filter(near, lambda h: F.slice("words", h["at"] - (anchor - first) + 1, end - first) == F.array(*map(F.lit, t.words[first:end])))
+def template_index(templates: list[Template], weights: dict[str, float]) -> Column:
+    """``templates`` as one constant array, each with the rarest word of its key phrase, by which it is looked up."""
+    rows = []
+    for t in templates:
+        first, end = t.key
+        rows.append({"label": t.label, "words": t.words, "weights": [weights[word] for word in t.words], "first": first, "phrase": t.words[first:end],
+                     "anchor": max(range(first, end), key=lambda i: weights[t.words[i]])})
+    return F.from_json(F.lit(json.dumps(rows)), "array<struct<label:string,words:array<string>,weights:array<double>,first:int,phrase:array<string>,anchor:int>>")
 
-    def share(h: Column) -> Column:
-        held = [F.when(F.get("words", h["at"] + (i - anchor)) == word, weights[word]).otherwise(0.0) for i, word in enumerate(t.words)]
-        return sum(held[1:], held[0]) / total
 
-    found = F.transform(exact, lambda h: F.struct((h["at"] - anchor).cast("long").alias("start"), share(h).alias("share")))
-    return F.filter(found, lambda x: x["share"] >= SHARE)
+def places(templates: Column) -> Column:
+    """``label, start, share`` of each place where a template stands, from the ``hits (word, at)`` of the anchors."""
+
+    def total(weights: Column) -> Column:
+        return F.aggregate(weights, F.lit(0.0), lambda sum_, x: sum_ + x)
+
+    def of(t: Column) -> Column:
+        near = F.filter("hits", lambda h: (h["word"] == F.get(t["words"], t["anchor"])) & (h["at"] >= t["anchor"] - t["first"]))
+        exact = F.filter(near, lambda h: F.slice("words", h["at"] - t["anchor"] + t["first"] + 1, F.size(t["phrase"])) == t["phrase"])
+
+        def share(h: Column) -> Column:
+            held = F.transform(t["weights"], lambda x, i: F.when(F.get("words", h["at"] - t["anchor"] + i) == F.get(t["words"], i), x).otherwise(0.0))
+            return total(held) / total(t["weights"])
+
+        return F.transform(exact, lambda h: F.struct(t["label"].alias("label"), (h["at"] - t["anchor"]).cast("long").alias("start"), share(h).alias("share")))
+
+    known = F.filter(templates, lambda t: F.exists("hits", lambda h: h["word"] == F.get(t["words"], t["anchor"])))
+    return F.filter(F.flatten(F.transform(known, of)), lambda x: x["share"] >= SHARE)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -96,11 +136,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     at = F.transform("words", lambda word, i: F.when(word.isin(anchors), F.struct(word.alias("word"), i.alias("at"))))
     hits = words.withColumn("hits", F.filter(at, lambda h: h.isNotNull()))
 
-    def labelled(t: Template) -> Column:
-        return F.transform(places(t, weights), lambda x: F.struct(F.lit(t.label).alias("label"), x["start"].alias("start"), x["share"].alias("share")))
-
     return hits.select("doc_id", F.size("words").cast("long").alias("n_words"),
-                       F.concat(*map(labelled, phrases)).alias("phrases"), F.concat(*map(labelled, notices)).alias("notices"))
+                       places(template_index(phrases, weights)).alias("phrases"), places(template_index(notices, weights)).alias("notices"))
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
