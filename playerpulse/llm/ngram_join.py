@@ -18,19 +18,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playerpulse.llm.shared import connected_components, map_arrow
-from playerpulse.llm.words import chunks, ngrams, words_of
+from playerpulse.llm.words import Words, chunks, ngrams, words_of
 from playerpulse.session import broadcast_if_small, cut
 
-#: The global order knows the frequency of this many common n-grams; the list goes to every task.
-COMMON_NGRAMS = 1 << 20
+#: The global order knows the frequency of this many common n-grams and words; the lists go to every task.
+COMMON_NGRAMS, COMMON_WORDS = 1 << 20, 1 << 18
 #: Up to so many vertices under one lead n-gram are compared pair by pair before the tree join.
 PAIRED = 32
 #: Vertices of one family in one block, and n-grams of all their sets; two blocks meet in one task.
@@ -41,10 +42,10 @@ COUNTED_BYTES = 4_000_000
 SLOTS = 1 << 25
 
 
-def ngram_sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every distinct n-gram, by row, then hash. A text with fewer than ``n`` words
-    has one n-gram, its whole sequence; a text without words has none."""
-    words = words_of(batch.column("text"))
+def all_ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and first word of every n-gram. A text with fewer than ``n`` words has one n-gram, its whole
+    sequence; a text without words has none."""
+    whole = np.flatnonzero(words.row[: max(0, len(words.row) - n + 1)] == words.row[n - 1 :])
     row, gram = ngrams(words, n)
     for k in range(1, n):
         short = np.flatnonzero(words.per_row() == k)
@@ -52,49 +53,98 @@ def ngram_sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
             some_row, some = ngrams(words, k)
             keep = np.isin(some_row, short)
             row, gram = np.concatenate([row, some_row[keep]]), np.concatenate([gram, some[keep] + np.uint64(k)])
+            whole = np.concatenate([whole, np.searchsorted(words.row, some_row[keep])])
+    return row, gram, whole
+
+
+def distinct_ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and first word of every distinct n-gram, by row, then hash."""
+    row, gram, word = all_ngrams(words, n)
     order = np.lexsort((gram, row))
     row, gram = row[order], gram[order]
     first = np.ones(len(row), dtype=bool)
     first[1:] = (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])
-    return row[first], gram[first].view(np.int64)
+    return row[first], gram[first].view(np.int64), word[order][first]
+
+
+def ngram_sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every distinct n-gram of the texts in ``batch``, by row, then hash."""
+    return distinct_ngrams(words_of(batch.column("text")), n)[:2]
+
+
+def levels_of(known: np.ndarray, level: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The level of each wanted hash; 0 for those that are not known."""
+    if not len(known):
+        return np.zeros(len(wanted), dtype=np.int64)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where(known[at] == wanted, level[at], 0)
 
 
-def common_ngrams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams of the corpus in ascending order, and their counts, from what
-    repeats within the partitions. They steer the order only: links do not depend on them."""
+@dataclass
+class Frequencies:
+    """The most frequent n-grams and words of a corpus in ascending order of their hashes, with the level of their
+    frequency, a logarithm in whole numbers; ``total`` is the level of all words together."""
+
+    gram: np.ndarray
+    gram_level: np.ndarray
+    word: np.ndarray
+    word_level: np.ndarray
+    total: int
+
+    def weights(self, words: Words, n: int, gram: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The level of each n-gram: as counted, or at least as its words let expect. ``first`` is its first word."""
+        share = np.append(levels_of(self.word, self.word_level, words.hash.view(np.int64)) - self.total, np.zeros(n, dtype=np.int64))
+        row = np.append(words.row, np.full(n, -1))
+        expected = np.full(len(gram), self.total)
+        for k in range(n):
+            expected += np.where(row[first + k] == row[first], share[first + k], 0)
+        return np.maximum(expected, levels_of(self.gram, self.gram_level, gram))
+
+
+def common_ngrams(docs: DataFrame, n: int) -> Frequencies:
+    """The most frequent n-grams and words of the corpus, from what repeats within the partitions. They steer
+    the order only: links do not depend on them."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram, count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        found = {size: (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)) for size in (1, n)}
         for batch in batches:
             for part in chunks(batch, most=COUNTED_BYTES):
-                new, times = np.unique(ngram_sets(part, n)[1], return_counts=True)
-                both, back = np.unique(np.concatenate([gram, new[times > 1]]), return_inverse=True)
-                count = np.bincount(back, np.concatenate([count, times[times > 1]]), len(both)).astype(np.int64)
-                gram = both
-        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(count)], ["gram", "n"])
-
-    counts = cut(docs.select("text").mapInArrow(repeated, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    levels = counts.groupBy(F.ceil(F.log2("n") * 8).alias("level")).count().orderBy(F.desc("level")).collect()
-    room, lowest = COMMON_NGRAMS, None
-    for level, size in levels:
-        room -= size
-        if room < 0:
-            break
-        lowest = level
-    if lowest is None:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    found = counts.where(F.ceil(F.log2("n") * 8) >= lowest).toArrow().sort_by("gram")
-    return found.column("gram").to_numpy(), found.column("n").to_numpy()
-
-
-def in_order(row: np.ndarray, gram: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Positions that put each row's n-grams into the global order: rare before common, then by hash."""
-    known, count = common
-    weight = np.zeros(len(gram), dtype=np.int64)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
-        weight = np.where(known[at] == gram, count[at], 0)
-    return np.lexsort((gram, weight, row))
+                words = words_of(part.column("text"))
+                for size, seen in ((1, words.hash.view(np.int64)), (n, distinct_ngrams(words, n)[1])):
+                    new, times = np.unique(seen, return_counts=True)
+                    known, count = found[size]
+                    both, back = np.unique(np.concatenate([known, new[times > 1]]), return_inverse=True)
+                    found[size] = both, np.bincount(back, np.concatenate([count, times[times > 1]]), len(both)).astype(np.int64)
+        for size, (known, count) in found.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(known), size)), pa.array(known), pa.array(count)], ["size", "gram", "n"])
+
+    counts = cut(docs.select("text").mapInArrow(repeated, "size long, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n")))
+    level = F.ceil(F.log2("n") * 8)
+    levels = counts.groupBy("size", level.alias("level")).agg(F.count("*").alias("rows"), F.sum("n").alias("n")).orderBy(F.desc("level")).collect()
+
+    def top(size: int, room: int) -> tuple[np.ndarray, np.ndarray]:
+        lowest = None
+        for found in levels:
+            if found["size"] == size:
+                room -= found["rows"]
+                if room < 0:
+                    break
+                lowest = found["level"]
+        if lowest is None:
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        found = counts.where((F.col("size") == size) & (level >= lowest)).select("gram", level.alias("level")).toArrow().sort_by("gram")
+        return found.column("gram").to_numpy(), found.column("level").to_numpy()
+
+    total = sum(found["n"] for found in levels if found["size"] == 1)
+    return Frequencies(*top(n, COMMON_NGRAMS), *top(1, COMMON_WORDS), math.ceil(8 * math.log2(max(1, total))))
+
+
+def ordered_ngrams(batch: pa.RecordBatch, n: int, common: Frequencies) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and hash of every distinct n-gram, by row, then hash, and the positions that put each row's n-grams into the
+    global order: rare before common, then by hash."""
+    words = words_of(batch.column("text"))
+    row, gram, first = distinct_ngrams(words, n)
+    return row, gram, np.lexsort((gram, common.weights(words, n, gram, first), row))
 
 
 def lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -194,16 +244,23 @@ def join_block(table: pa.Table, top: int, bottom: int) -> pa.Table:
                      "links": pa.array([links[i] for i in kept], pa.int64())})
 
 
+def shared_leads(leads: DataFrame) -> DataFrame:
+    """The rows of ``leads (vertex, n, gram)`` whose n-gram leads several vertices, with the smallest of these as ``hub``
+    and their number as ``members``. Most n-grams lead one vertex only, so the leads are shuffled this one time."""
+    alike = Window.partitionBy("gram")
+    return leads.select("*", F.min("vertex").over(alike).alias("hub"), F.max("vertex").over(alike).alias("last"),
+                        F.count("*").over(alike).alias("members")).where("hub <> last").drop("last")
+
+
 def candidate_edges(leads: DataFrame, top: int, bottom: int) -> DataFrame:
     """Edges that connect every two vertices that can link, from ``leads (vertex, n, gram)``.
 
     Few vertices under one n-gram are paired and kept if they share as many lead n-grams as the
     threshold demands. Many hang on the smallest one, so a group adds edges in proportion to its size.
     """
-    groups = leads.groupBy("gram").agg(F.count("*").alias("members"), F.min("vertex").alias("hub")).where("members > 1")
-    shared = leads.join(groups, "gram")
+    shared = cut(shared_leads(leads))
     stars = shared.where(f"members > {PAIRED} and vertex <> hub").select(F.col("vertex").alias("a"), F.col("hub").alias("b"))
-    pairs = shared.where(f"members <= {PAIRED}").groupBy("gram").agg(F.array_sort(F.collect_list(F.struct("vertex", "n"))).alias("v"))
+    pairs = shared.where(f"members <= {PAIRED}").groupBy("gram").agg(F.array_sort(F.collect_set(F.struct("vertex", "n"))).alias("v"))
     pairs = pairs.selectExpr(f"""inline(flatten(transform(v, (x, i) -> transform(
         filter(slice(v, i + 2, size(v)), y -> least(x.n, y.n) * {bottom} >= greatest(x.n, y.n) * {top}),
         y -> struct(x.vertex AS a, y.vertex AS b, x.n AS m, y.n AS n)))))""")
@@ -249,16 +306,26 @@ def family_links(docs: DataFrame, families: DataFrame, n: int, common, top: int,
     def ordered_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         at = batch.column("slot").to_numpy()
         for part in chunks(batch.filter(pa.array(members.value[at // 64] >> at % 64 & 1 == 1))):
-            row, gram = ngram_sets(part, n)
-            grams = lists(gram[in_order(row, gram, common.value)], np.cumsum(np.bincount(row, minlength=part.num_rows)))
+            row, gram, order = ordered_ngrams(part, n, common.value)
+            grams = lists(gram[order], np.cumsum(np.bincount(row, minlength=part.num_rows)))
             yield pa.RecordBatch.from_arrays([part.column("id"), grams], ["vertex", "grams"])
 
     sets = map_arrow(docs.where("id is not null").withColumn("slot", slot("id")), ordered_sets, "vertex long, grams array<long>")
-    met = sets.join(meetings(families, top, bottom), "vertex")
+    met = sets.join(broadcast_if_small(cut(meetings(families, top, bottom))), "vertex")
     return met.groupBy("component", "one", "other").applyInArrow(
         lambda table: join_block(table, top, bottom), "a long, b long, links long")
 
 
+def vertex_leads(sets: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(vertex, n, gram)`` for the lead n-grams of one document of every vertex. Only the other copies are looked up, so the
+    leads stay where they are."""
+    mark = ["n", "mark1", "mark2"]
+    others = sets.where("id is not null and n > 0").select("id", *mark).join(vertices.where("copies > 1"), mark).where("id <> vertex")
+    others = broadcast_if_small(cut(others.select("id", "mark1").distinct()))
+    return sets.where("id is not null and n > 0").join(others, ["id", "mark1"], "left_anti").select(
+        F.col("id").alias("vertex"), "n", F.explode("lead").alias("gram"))
+
+
 def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id, n_shingles, component_id, n_links``.
@@ -280,7 +347,7 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_c
 
     def leads(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in chunks(batch):
-            row, gram = ngram_sets(part, n)
+            row, gram, order = ordered_ngrams(part, n, common.value)
             size = np.bincount(row, minlength=part.num_rows)
             begin = np.concatenate([[0], np.cumsum(size)[:-1]])
             filled = np.flatnonzero(size)
@@ -291,7 +358,7 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_c
                 mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(odd)
                 total[filled] = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), begin[filled]) if len(filled) else 0
                 mark.append(pa.array(total.view(np.int64)))
-            ordered = gram[in_order(row, gram, common.value)]
+            ordered = gram[order]
             lead = np.where(size >= least, size - -(-top * size // bottom) + 1, 0)
             taken = np.arange(len(gram)) - begin[row] < lead[row]
             yield pa.RecordBatch.from_arrays(
@@ -300,8 +367,8 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_c
 
     sets = cut(map_arrow(docs, leads, "id long, n long, mark1 long, mark2 long, lead array<long>"))
     vertices = cut(sets.where("id is not null and n > 0").groupBy("n", "mark1", "mark2").agg(
-        F.min("id").alias("vertex"), F.count("*").alias("copies"), F.any_value("lead").alias("lead")))
-    edges = candidate_edges(vertices.select("vertex", "n", F.explode("lead").alias("gram")), top, bottom)
+        F.min("id").alias("vertex"), F.count("*").alias("copies")))
+    edges = candidate_edges(vertex_leads(sets, vertices), top, bottom)
     families = cut(connected_components(edges))
     families = families.join(vertices.select(F.col("vertex").alias("node"), "copies", "n"), "node")
     links = cut(family_links(docs, families, n, common, top, bottom))

@@ -72,6 +72,12 @@ def test_sets_that_can_link_meet_in_one_pair_of_blocks(spark, monkeypatch):
     assert (200, 201) in pairs
 
 
+def test_lead_ngrams_are_shuffled_once(spark):
+    leads = spark.createDataFrame([(v, 10, g) for v in range(6) for g in range(v, v + 3)], "vertex long, n long, gram long")
+    edges = ngram_join.candidate_edges(leads, 4, 5)
+    assert edges._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(gram") <= 1
+
+
 def test_documents_without_id_take_no_part_and_an_empty_table_gives_no_rows(spark):
     text = prose(1, 50)
     docs = spark.createDataFrame([(None, text), (4, text), (7, text)], "doc_id long, text string")
