@@ -78,6 +78,16 @@ def test_lead_ngrams_are_shuffled_once(spark):
     assert edges._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(gram") <= 1
 
 
+def test_common_words_make_no_candidates_when_ngrams_are_too_many_to_list(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COMMON_NGRAMS", 0)
+    made, edges_of = [], ngram_join.candidate_edges
+    monkeypatch.setattr(ngram_join, "candidate_edges", lambda *given: made.append(edges_of(*given)) or made[0])
+    rng = random.Random(5)
+    texts = [" ".join(f"own{i}x{k}" if k % 5 == 0 else rng.choice("abc") for k in range(200)) for i in range(50)]
+    assert {r.n_links for r in similar_documents(documents(spark, texts), n=3, similarity="0.9").collect()} == {0}
+    assert made[0].count() == 0
+
+
 def test_documents_without_id_take_no_part_and_an_empty_table_gives_no_rows(spark):
     text = prose(1, 50)
     docs = spark.createDataFrame([(None, text), (4, text), (7, text)], "doc_id long, text string")
