@@ -6,7 +6,8 @@ finds every link:
 1. Documents with equal sets collapse into one vertex.
 2. Under one global order of n-grams, common ones last, two linked sets share an n-gram among their
    first few. Vertices that share such a *lead* n-gram often enough to link at all form candidate
-   families; most documents share too few and drop out here.
+   families; most documents share too few and drop out here. An n-gram that turns out to lead many vertices moves
+   back in the order first, so that unrelated documents do not meet in ever larger families as a corpus grows.
 3. Each family's ordered sets go into a prefix tree. Every set descends the tree, adds up its
    overlap once per shared path, and leaves a subtree when the words left cannot reach the threshold.
 
@@ -17,8 +18,8 @@ sizes can link at all, so no task holds an unbounded group.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -34,6 +35,8 @@ from playerpulse.session import broadcast_if_small, cut
 COMMON_NGRAMS, COMMON_WORDS = 1 << 20, 1 << 18
 #: Up to so many vertices under one lead n-gram are compared pair by pair before the tree join.
 PAIRED = 32
+#: How often n-grams that lead more vertices than that move back in the global order.
+REORDERED = 2
 #: Vertices of one family in one block, and n-grams of all their sets; two blocks meet in one task.
 BLOCK, BLOCK_NGRAMS = 2048, 1 << 21
 #: Bytes of text in which repeated n-grams are counted together; with less, fewer common ones are noticed.
@@ -100,6 +103,13 @@ class Frequencies:
             expected += np.where(row[first + k] == row[first], share[first + k], 0)
         return np.maximum(expected, levels_of(self.gram, self.gram_level, gram))
 
+    def raised(self, gram: np.ndarray, level: np.ndarray) -> Frequencies:
+        """These frequencies with further n-grams. No n-gram falls to a lower level."""
+        gram, level = np.concatenate([self.gram, gram]), np.concatenate([self.gram_level, level])
+        order = np.lexsort((-level, gram))
+        known, first = np.unique(gram[order], return_index=True)
+        return replace(self, gram=known, gram_level=level[order][first])
+
 
 def common_ngrams(docs: DataFrame, n: int) -> Frequencies:
     """The most frequent n-grams and words of the corpus, from what repeats within the partitions. They steer
@@ -291,41 +301,61 @@ def meetings(families: DataFrame, top: int, bottom: int) -> DataFrame:
         "vertex", "copies", "component", "block", F.least("block", "k").alias("one"), F.greatest("block", "k").alias("other"))
 
 
-def family_links(docs: DataFrame, families: DataFrame, n: int, common, top: int, bottom: int) -> DataFrame:
-    """``(a, b, links)`` from the tree join of every family ``(node, component, copies, n)``."""
+def map_chosen(docs: DataFrame, ids: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``work`` applied to the rows of ``docs`` whose id is among ``ids``, and to a few others. Texts are not shuffled."""
 
     def slot(column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(SLOTS)).cast("int")
 
-    filled = families.select(slot("node").alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(
+    filled = ids.select(slot("id").alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")).toArrow()
     members = np.zeros(SLOTS // 64, dtype=np.int64)
     members[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     members = docs.sparkSession.sparkContext.broadcast(members)
 
-    def ordered_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def chosen(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         at = batch.column("slot").to_numpy()
-        for part in chunks(batch.filter(pa.array(members.value[at // 64] >> at % 64 & 1 == 1))):
+        return work(batch.filter(pa.array(members.value[at // 64] >> at % 64 & 1 == 1)))
+
+    return map_arrow(docs.where("id is not null").withColumn("slot", slot("id")), chosen, schema)
+
+
+def family_links(docs: DataFrame, families: DataFrame, n: int, common, top: int, bottom: int) -> DataFrame:
+    """``(a, b, links)`` from the tree join of every family ``(node, component, copies, n)``."""
+
+    def ordered_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batch):
             row, gram, order = ordered_ngrams(part, n, common.value)
             grams = lists(gram[order], np.cumsum(np.bincount(row, minlength=part.num_rows)))
             yield pa.RecordBatch.from_arrays([part.column("id"), grams], ["vertex", "grams"])
 
-    sets = map_arrow(docs.where("id is not null").withColumn("slot", slot("id")), ordered_sets, "vertex long, grams array<long>")
+    sets = map_chosen(docs, families.select(F.col("node").alias("id")), ordered_sets, "vertex long, grams array<long>")
     met = sets.join(broadcast_if_small(cut(meetings(families, top, bottom))), "vertex")
     return met.groupBy("component", "one", "other").applyInArrow(
         lambda table: join_block(table, top, bottom), "a long, b long, links long")
 
 
-def vertex_leads(sets: DataFrame, vertices: DataFrame) -> DataFrame:
-    """``(vertex, n, gram)`` for the lead n-grams of one document of every vertex. Only the other copies are looked up, so the
-    leads stay where they are."""
+def other_copies(sets: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(id, mark1)`` of the documents that a vertex of another id stands for."""
     mark = ["n", "mark1", "mark2"]
     others = sets.where("id is not null and n > 0").select("id", *mark).join(vertices.where("copies > 1"), mark).where("id <> vertex")
-    others = broadcast_if_small(cut(others.select("id", "mark1").distinct()))
+    return broadcast_if_small(cut(others.select("id", "mark1").distinct()))
+
+
+def vertex_leads(sets: DataFrame, others: DataFrame) -> DataFrame:
+    """``(vertex, n, gram)`` for the lead n-grams of one document of every vertex. Only the ``others`` are looked up, so the
+    leads stay where they are."""
     return sets.where("id is not null and n > 0").join(others, ["id", "mark1"], "left_anti").select(
         F.col("id").alias("vertex"), "n", F.explode("lead").alias("gram"))
 
 
+def crowded_ngrams(leads: DataFrame) -> DataFrame:
+    """``(gram, level)`` of the n-grams that lead more vertices than are compared pair by pair, the most frequent ones if there
+    are very many."""
+    counts = leads.groupBy("gram").count().where(f"count > {PAIRED}")
+    return cut(counts.orderBy(F.desc("count")).limit(COMMON_NGRAMS).select("gram", F.ceil(F.log2("count") * 8).alias("level")))
+
+
 def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id, n_shingles, component_id, n_links``.
@@ -345,30 +375,47 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: str = "0.8", id_c
     # Two different sets can only link if their union has at least this many n-grams.
     least = -(-bottom // (bottom - top)) - 1 if top < bottom else 1 << 62
 
-    def leads(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batch):
-            row, gram, order = ordered_ngrams(part, n, common.value)
-            size = np.bincount(row, minlength=part.num_rows)
-            begin = np.concatenate([[0], np.cumsum(size)[:-1]])
-            filled = np.flatnonzero(size)
-            mark = []
-            for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F):
-                total = np.zeros(part.num_rows, dtype=np.uint64)
-                mixed = gram.view(np.uint64) ^ np.uint64(odd)
-                mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(odd)
-                total[filled] = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), begin[filled]) if len(filled) else 0
-                mark.append(pa.array(total.view(np.int64)))
-            ordered = gram[order]
-            lead = np.where(size >= least, size - -(-top * size // bottom) + 1, 0)
-            taken = np.arange(len(gram)) - begin[row] < lead[row]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(size), *mark, lists(ordered[taken], np.cumsum(lead))],
-                ["id", "n", "mark1", "mark2", "lead"])
-
-    sets = cut(map_arrow(docs, leads, "id long, n long, mark1 long, mark2 long, lead array<long>"))
+    def leads_by(common) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+        def leads(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for part in chunks(batch):
+                row, gram, order = ordered_ngrams(part, n, common.value)
+                size = np.bincount(row, minlength=part.num_rows)
+                begin = np.concatenate([[0], np.cumsum(size)[:-1]])
+                filled = np.flatnonzero(size)
+                mark = []
+                for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F):
+                    total = np.zeros(part.num_rows, dtype=np.uint64)
+                    mixed = gram.view(np.uint64) ^ np.uint64(odd)
+                    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(odd)
+                    total[filled] = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), begin[filled]) if len(filled) else 0
+                    mark.append(pa.array(total.view(np.int64)))
+                ordered = gram[order]
+                lead = np.where(size >= least, size - -(-top * size // bottom) + 1, 0)
+                taken = np.arange(len(gram)) - begin[row] < lead[row]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(size), *mark, lists(ordered[taken], np.cumsum(lead))],
+                    ["id", "n", "mark1", "mark2", "lead"])
+
+        return leads
+
+    schema = "id long, n long, mark1 long, mark2 long, lead array<long>"
+    sets = cut(map_arrow(docs, leads_by(common), schema))
     vertices = cut(sets.where("id is not null and n > 0").groupBy("n", "mark1", "mark2").agg(
         F.min("id").alias("vertex"), F.count("*").alias("copies")))
-    edges = candidate_edges(vertex_leads(sets, vertices), top, bottom)
+    others = other_copies(sets, vertices)
+    led = sets
+    for _ in range(REORDERED):
+        crowded = crowded_ngrams(vertex_leads(led, others))
+        found = crowded.toArrow()
+        if not found.num_rows:
+            break
+        # Only sets led by a crowded n-gram get other leads when it moves back.
+        common = docs.sparkSession.sparkContext.broadcast(common.value.raised(found["gram"].to_numpy(), found["level"].to_numpy()))
+        moved = cut(vertex_leads(led, others).join(F.broadcast(crowded), "gram", "left_semi").select(F.col("vertex").alias("id")).distinct())
+        again = map_chosen(docs, moved, leads_by(common), schema)
+        moved = broadcast_if_small(moved)
+        led = cut(led.join(moved, "id", "left_anti").unionByName(again.join(moved, "id", "left_semi")))
+    edges = candidate_edges(vertex_leads(led, others), top, bottom)
     families = cut(connected_components(edges))
     families = families.join(vertices.select(F.col("vertex").alias("node"), "copies", "n"), "node")
     links = cut(family_links(docs, families, n, common, top, bottom))

@@ -88,6 +88,18 @@ def test_common_words_make_no_candidates_when_ngrams_are_too_many_to_list(spark,
     assert made[0].count() == 0
 
 
+def test_phrases_that_many_texts_share_make_no_candidates_even_if_no_count_noticed_them(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COUNTED_BYTES", 1)
+    monkeypatch.setattr(ngram_join, "PAIRED", 3)
+    made, edges_of = [], ngram_join.candidate_edges
+    monkeypatch.setattr(ngram_join, "candidate_edges", lambda *given: made.append(edges_of(*given)) or made[0])
+    rng = random.Random(6)
+    phrases = [f"p{i} q{i} r{i}" for i in range(20)]
+    texts = [" ".join(f"own{i}x{k} " + phrase for k, phrase in enumerate(rng.sample(phrases, 8))) + " " + prose(i, 80) for i in range(60)]
+    assert {r.n_links for r in similar_documents(documents(spark, texts), n=3, similarity="0.9").collect()} == {0}
+    assert made[0].count() == 0
+
+
 def test_documents_without_id_take_no_part_and_an_empty_table_gives_no_rows(spark):
     text = prose(1, 50)
     docs = spark.createDataFrame([(None, text), (4, text), (7, text)], "doc_id long, text string")
