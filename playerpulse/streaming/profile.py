@@ -3,8 +3,8 @@
 Registrations, sessions and teams are read as tables; the three click logs as streams. The
 logs are tagged and unioned into one stream and aggregated per player in Spark's state
 store, so each micro-batch yields the current log rollups of the players it touched. For
-those players the batch rebuilds their profile rows from the static tables and appends
-them to the stored profile under its number, so a replayed batch is skipped. Team totals are
+those players the batch joins them to what the static tables say of each player, which is put together once, and appends
+the profile rows to the stored profile under its number, so a replayed batch is skipped. Team totals are
 an aggregate of every player's newest row, stored anew after each batch.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.expressions import AS_OF_YEAR
 from playerpulse.operators import rollups
-from playerpulse.plans.profile import PROFILE_COLUMNS, assemble_profile
+from playerpulse.plans.profile import PROFILE_COLUMNS, add_engagement_columns, assemble_profile
 from playerpulse.plans.teams import build_team_click_totals
 from playerpulse.session import cut
 from playerpulse.sources.store import TableStore
@@ -34,24 +34,21 @@ class ProfileStream:
         self.spark = spark
         self.tables = load_game_tables(spark, data_dir)
         self.store = store
-        self.as_of_year = as_of_year
         self.team_totals = team_totals
-        # Every micro-batch looks players up here, so the sessions are aggregated once.
-        self.first = cut(rollups.first_session_per_user(self.tables.user_sessions).select("user_id", "team_id", "platform_type"))
-        self.schema = self._base().schema
+        # The rows of every registered or session player, with no log activity yet. Every micro-batch looks players up here.
+        self.players = cut(self._players(as_of_year))
+        self.schema = self.players.schema
 
-    def _profile_rows(self, activity: DataFrame, users: DataFrame) -> DataFrame:
-        return assemble_profile(users, activity, self.tables.teams, self.as_of_year)
-
-    def _base(self) -> DataFrame:
+    def _players(self, as_of_year: int) -> DataFrame:
+        first = rollups.first_session_per_user(self.tables.user_sessions).select("user_id", "team_id", "platform_type")
         empty = {c: F.lit(None).cast(t) for c, t in (
             ("price_sum", "double"), ("buy_clicks_count", "long"), ("hit_count", "long"),
             ("game_clicks_count", "long"), ("ad_clicks_count", "long"))}
-        return self._profile_rows(self.first.withColumns(empty), self.tables.users)
+        return assemble_profile(self.tables.users, first.withColumns(empty), self.tables.teams, as_of_year)
 
     def initialise(self) -> None:
         """Part 0: every registered or session player with no log activity yet."""
-        self.put(self._base(), 0)
+        self.put(self.players, 0)
 
     def put(self, rows: DataFrame, number: int) -> None:
         upsert(self.store, PROFILE_TABLE, rows.select(*PROFILE_COLUMNS), number)
@@ -63,11 +60,9 @@ class ProfileStream:
 
     def apply(self, measures: DataFrame, batch_id: int) -> None:
         measures = materialise(measures)
-        touched = rollups.measures_to_rollups(measures)
-        keys = measures.select("user_id")
-        activity = self.first.join(keys, "user_id", "right").join(touched, "user_id")
-        users = self.tables.users.join(keys, "user_id", "left_semi")
-        self.put(self._profile_rows(activity, users), batch_id + 1)
+        known = self.players.drop(*rollups.ROLLUP_COLUMNS)
+        rows = known.join(rollups.measures_to_rollups(measures), "user_id", "right")
+        self.put(add_engagement_columns(rows), batch_id + 1)
         measures.unpersist()
 
     def run(self, source_folders: dict[str, str], checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:

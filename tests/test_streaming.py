@@ -95,6 +95,16 @@ def test_profile_totals_and_threshold_resume_after_a_stop(spark, sf001, scratch,
     assert sorted(map(_rounded, run().collect())) == sorted(map(_rounded, expected.collect()))
 
 
+def test_a_batch_joins_its_players_once(spark, sf001, scratch, monkeypatch):
+    stream = profile_stream.ProfileStream(spark, sf001, TableStore(spark, tempfile.mkdtemp(prefix="joins-", dir=scratch)))
+    logs = [spark.read.parquet(f"{sf001}/{log}.parquet") for log in profile_stream.LOGS]
+    measures = rollups.tagged_logs(*logs).groupBy("user_id").agg(*rollups.log_measures())
+    plans = []
+    monkeypatch.setattr(stream, "put", lambda rows, number: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()))
+    stream.apply(measures, 0)
+    assert [plan.count("Join ") for plan in plans] == [1]
+
+
 def _rounded(row):
     return str([round(v, 9) if isinstance(v, float) else v for v in row])
 
