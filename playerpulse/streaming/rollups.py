@@ -3,7 +3,8 @@
 The rollup is a streaming aggregation on ``user_id``: Spark keeps the running sums and
 counts in the checkpoint's state store, and in update mode each micro-batch emits the new
 totals of the players it touched. Those rows are appended to the stored table as one part, numbered
-after the batch, so a replayed batch is skipped. Readers take each player's newest row.
+after the batch, so a replayed batch is skipped. Readers take each player's newest row. Parts that have
+outgrown the table are merged into a snapshot, so that what readers sort grows with the players, not with the batches.
 """
 
 from __future__ import annotations
@@ -25,20 +26,28 @@ ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def upsert(store: TableStore, table: str, updates: DataFrame, batch_id: int) -> None:
+#: Parts are merged once they hold this many times the bytes of the last snapshot.
+MOST_GROWTH = 2
+
+
+def upsert(store: TableStore, table: str, updates: DataFrame, batch_id: int, key: str = "user_id") -> None:
     """Append the new rows of the players in ``updates``; a batch already appended is left alone."""
     updates = materialise(updates)
     store.append(table, updates.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
     updates.unpersist()
+    if store.growth(table) > MOST_GROWTH:
+        store.snapshot(table, _newest(store.read_parts(table), key))
+
+
+def _newest(parts: DataFrame, key: str) -> DataFrame:
+    newest = F.max("batch").over(Window.partitionBy(key))
+    return parts.withColumn("newest", newest).where("batch = newest").drop("newest")
 
 
 def newest_rows(store: TableStore, table: str, schema: T.StructType, key: str = "user_id") -> DataFrame:
     """Every player's rows (a repeated registration has several) from the last batch that touched the player."""
     parts = store.read_parts(table)
-    if parts is None:
-        return store.spark.createDataFrame([], schema)
-    newest = F.max("batch").over(Window.partitionBy(key))
-    return parts.withColumn("newest", newest).where("batch = newest").select(*schema.names)
+    return store.spark.createDataFrame([], schema) if parts is None else _newest(parts, key).select(*schema.names)
 
 
 def stream_rollup(

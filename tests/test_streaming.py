@@ -16,7 +16,7 @@ from playerpulse.sources.store import TableStore
 from playerpulse.streaming import chat as chat_stream
 from playerpulse.streaming import profile as profile_stream
 from playerpulse.streaming import threshold
-from playerpulse.streaming.rollups import stream_rollup
+from playerpulse.streaming.rollups import newest_rows, stream_rollup, upsert
 
 GAME_SCHEMA = pa.schema([
     ("click_id", pa.int64()), ("click_ts", pa.timestamp("us", tz="UTC")), ("user_id", pa.int64()),
@@ -109,6 +109,20 @@ def _rounded(row):
     return str([round(v, 9) if isinstance(v, float) else v for v in row])
 
 
+def test_stored_rows_grow_with_players_not_with_batches(spark, scratch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="upserts-", dir=scratch))
+    players = spark.range(2000).selectExpr("id AS user_id")
+    for batch in range(9):
+        # The first batch has every player, two rows of player 7 among them; later ones leave out the first 100.
+        touched = players.union(players.where("user_id = 7")) if batch == 0 else players.where("user_id >= 100")
+        rows = touched.selectExpr("user_id", f"user_id * 10 + {batch} AS clicks")
+        for _ in range(2):  # a replayed batch changes nothing
+            upsert(store, "rows", rows, batch)
+        assert store.read_parts("rows").count() <= 4 * 2001
+    found = sorted(map(tuple, newest_rows(store, "rows", rows.schema).collect()))
+    assert found == sorted([(7, 70)] + [(i, i * 10 + (8 if i >= 100 else 0)) for i in range(2000)])
+
+
 @contextmanager
 def stopped_after_a_part(monkeypatch, table=None, part=None):
     """The sink stops right after a part is written, before the stream records the batch as done."""
